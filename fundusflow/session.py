@@ -22,6 +22,7 @@ DEFAULT_CONF = {
     # Image rows are wide (a few KB to a few hundred KB); keep Arrow batches small.
     "spark.sql.execution.arrow.maxRecordsPerBatch": "512",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
