@@ -103,7 +103,7 @@ def dense_softmax_gradients(rows: DataFrame, weight: np.ndarray, bias: np.ndarra
         for batch in batches:
             if batch.num_rows == 0:
                 continue
-            x = np.asarray(batch.column(features).to_pylist(), dtype=np.float64)
+            x = batch.column(features).flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, d)
             y = np.asarray(batch.column(label).to_pylist(), dtype=np.int64)
             sw = (np.asarray(batch.column(sample_weight).to_pylist(), dtype=np.float64)
                   if sample_weight else np.ones(len(y)))

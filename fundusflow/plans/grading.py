@@ -199,3 +199,11 @@ def sort_images_by_grade(spark: SparkSession, tables_dir: str, out_dir: str | No
     (manifest.join(rows.select("id_code"), "id_code", "left_anti").select("id_code", "diagnosis")
      .write.mode("overwrite").parquet(f"{out}/_listed_without_file"))
     return rows
+
+
+def incremental_manifest_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stream the grading rows table into the upserted manifest (see streaming.manifest_ingest)."""
+    from fundusflow.streaming.manifest_ingest import ingest_manifest
+
+    out = out_dir or work_dir(spark, "manifest-stream")
+    return ingest_manifest(spark, tables_dir, out, glob="grading_rows.parquet")
