@@ -207,3 +207,76 @@ def incremental_manifest_ingest(spark: SparkSession, tables_dir: str, out_dir: s
 
     out = out_dir or work_dir(spark, "manifest-stream")
     return ingest_manifest(spark, tables_dir, out, glob="grading_rows.parquet")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_NORMALISED_ID = r"regexp_replace(lower(regexp_replace(id_code, '^\s+|\s+$', '', 'g')), '\.png$', '')"
+
+CLEAN_GRADING_MANIFEST_SQL = f"""
+WITH n AS (SELECT {_NORMALISED_ID} AS id_code, diagnosis, graded_at, delivered_at FROM grading_rows),
+v AS (SELECT * FROM n WHERE regexp_full_match(id_code, '[0-9a-f]{{12}}') AND diagnosis BETWEEN 0 AND 4),
+r AS (SELECT *, rank() OVER (PARTITION BY id_code
+        ORDER BY (graded_at IS NOT NULL) DESC, graded_at DESC, delivered_at DESC) AS rk FROM v),
+t AS (SELECT id_code, min(diagnosis) AS lo, max(diagnosis) AS hi, max(graded_at) AS g, max(delivered_at) AS d
+      FROM r WHERE rk = 1 GROUP BY id_code)
+SELECT id_code, hi AS diagnosis, g AS graded_at, d AS delivered_at FROM t WHERE lo = hi
+"""
+
+BAD_MANIFEST_ROWS_SQL = f"""
+WITH raw AS (SELECT *, {_NORMALISED_ID} AS nid FROM grading_rows),
+tagged AS (
+  SELECT *, CASE WHEN NOT coalesce(regexp_full_match(nid, '[0-9a-f]{{12}}'), false) THEN 'bad_id'
+                 WHEN diagnosis IS NULL THEN 'no_grade'
+                 WHEN diagnosis NOT BETWEEN 0 AND 4 THEN 'grade_out_of_range' END AS reason
+  FROM raw),
+v AS (SELECT * FROM tagged WHERE reason IS NULL),
+r AS (SELECT nid, diagnosis, rank() OVER (PARTITION BY nid
+        ORDER BY (graded_at IS NOT NULL) DESC, graded_at DESC, delivered_at DESC) AS rk FROM v),
+c AS (SELECT nid FROM r WHERE rk = 1 GROUP BY nid HAVING min(diagnosis) <> max(diagnosis))
+SELECT id_code, diagnosis, source_file, graded_at, delivered_at, reason FROM tagged WHERE reason IS NOT NULL
+UNION ALL
+SELECT id_code, diagnosis, source_file, graded_at, delivered_at, 'conflict' FROM v WHERE nid IN (SELECT nid FROM c)
+"""
+
+CLEAN_SCREENING_QUEUE_SQL = f"""
+SELECT id_code, min(queued_at) AS first_queued_at
+FROM (SELECT {_NORMALISED_ID} AS id_code, queued_at FROM screening_queue)
+WHERE regexp_full_match(id_code, '[0-9a-f]{{12}}') GROUP BY id_code
+"""
+
+_MANIFEST_CTE = f"WITH m AS ({CLEAN_GRADING_MANIFEST_SQL})"
+
+GRADE_COUNTS_SQL = _MANIFEST_CTE + """
+SELECT g.diagnosis, coalesce(c.n, 0)::BIGINT AS n,
+       coalesce(c.n, 0) / nullif((SELECT count(*) FROM m), 0) AS share
+FROM (SELECT unnest([0, 1, 2, 3, 4]) AS diagnosis) g
+LEFT JOIN (SELECT diagnosis, count(*) AS n FROM m GROUP BY diagnosis) c USING (diagnosis)
+"""
+
+CLASS_WEIGHTS_SQL = _MANIFEST_CTE + """
+SELECT diagnosis, count(*)::BIGINT AS n, (SELECT count(*) FROM m) / count(*) AS weight
+FROM m WHERE diagnosis BETWEEN 0 AND 4 GROUP BY diagnosis
+"""
+
+SAMPLE_WEIGHTS_SQL = _MANIFEST_CTE + """
+SELECT id_code, diagnosis, (SELECT count(*) FROM m) / count(*) OVER (PARTITION BY diagnosis) AS weight FROM m
+"""
+
+IDS_OF_GRADE_SQL = _MANIFEST_CTE + "SELECT id_code FROM m WHERE diagnosis = 4"
+
+IMAGE_FILE_PATHS_SQL = _MANIFEST_CTE + """
+SELECT id_code, diagnosis,
+       'file:/data/retina/train_images/' || id_code || '.png' AS flat_path,
+       'file:/data/retina/train_by_grade/' || CAST(diagnosis AS VARCHAR) || '/' || id_code || '.png' AS class_path
+FROM m
+"""
+
+UNLISTED_IMAGE_FILES_SQL = _MANIFEST_CTE + r"""
+SELECT path, regexp_replace(regexp_extract(path, '([^/]*)$', 1), '(?i)\.png$', '') AS id_code
+FROM fundus_files
+WHERE starts_with(path, 'file:/data/retina/train_images/')
+  AND NOT contains(substr(path, length('file:/data/retina/train_images/') + 1), '/')
+  AND lower(path) LIKE '%.png'
+  AND regexp_replace(regexp_extract(path, '([^/]*)$', 1), '(?i)\.png$', '') NOT IN (SELECT id_code FROM m)
+"""

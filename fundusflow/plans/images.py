@@ -224,3 +224,30 @@ def flip_crop_jitter_augment(spark: SparkSession, tables_dir: str, seed: int = S
     schema = ("path string, height int, width int, hflip boolean, vflip boolean, brightness double, "
               "contrast double, saturation double, data binary")
     return map_rows(spread(params), fn, schema)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+LIST_IMAGE_FILES_SQL = r"""
+SELECT path, regexp_extract(path, '^file:/data/retina/(.*)/[^/]*$', 1) AS folder,
+       regexp_extract(path, '([^/]*)$', 1) AS file_name, length, modification_time
+FROM fundus_files
+"""
+
+READ_CLASS_FOLDERS_SQL = r"""
+WITH f AS (
+  SELECT path, regexp_extract(path, '^file:/data/retina/graded/([^/]+)/[^/]+$', 1) AS class_name
+  FROM fundus_files WHERE starts_with(path, 'file:/data/retina/graded/')),
+p AS (SELECT * FROM f WHERE class_name <> '' AND lower(regexp_extract(path, '([^/]*)$', 1)) LIKE '%.png'),
+c AS (SELECT class_name, (dense_rank() OVER (ORDER BY class_name) - 1)::INT AS label FROM (SELECT DISTINCT class_name FROM p))
+SELECT regexp_replace(regexp_extract(path, '([^/]*)$', 1), '(?i)\.png$', '') AS id_code, class_name, label
+FROM p JOIN c USING (class_name)
+"""
+
+READ_ONE_GRADE_SQL = r"""
+SELECT path, regexp_replace(substr(path, length('file:/data/retina/graded/4/') + 1), '\.png$', '') AS id_code
+FROM fundus_files
+WHERE starts_with(path, 'file:/data/retina/graded/4/')
+  AND NOT contains(substr(path, length('file:/data/retina/graded/4/') + 1), '/')
+  AND ends_with(path, '.png')
+"""

@@ -188,3 +188,76 @@ def fold_validation_history(spark: SparkSession, tables_dir: str, k: int = 5, ep
     train.unpersist()
     spark.createDataFrame(history, HISTORY_SCHEMA).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_TAGGED_TOKENS = """
+SELECT qid, split, tokens, label,
+  CASE WHEN split IS NULL OR split NOT IN ('train', 'test') THEN 'bad_split'
+       WHEN tokens IS NULL OR len(tokens) = 0 THEN 'no_tokens'
+       WHEN NOT coalesce(list_bool_and(list_transform(tokens, lambda t: t BETWEEN 1 AND 4999)), false) THEN 'bad_token'
+       WHEN split = 'train' AND (label IS NULL OR label NOT IN (0.0, 1.0)) THEN 'bad_label' END AS reason
+FROM question_rows
+"""
+
+TOKEN_TABLE_SQL = f"""
+WITH t AS ({_TAGGED_TOKENS}),
+v AS (SELECT DISTINCT qid, split, tokens, label FROM t WHERE reason IS NULL),
+ok AS (SELECT qid FROM v GROUP BY qid HAVING count(*) = 1)
+SELECT qid, split, list_resize(tokens[1:64], 64, 0) AS tokens,
+       CASE WHEN split = 'train' THEN label END AS label
+FROM v WHERE qid IN (SELECT qid FROM ok)
+"""
+
+BAD_TOKEN_ROWS_SQL = f"""
+WITH t AS ({_TAGGED_TOKENS}),
+v AS (SELECT DISTINCT qid, split, tokens, label FROM t WHERE reason IS NULL),
+c AS (SELECT qid FROM v GROUP BY qid HAVING count(*) > 1)
+SELECT qid, split, tokens, label, reason FROM t WHERE reason IS NOT NULL
+UNION ALL
+SELECT qid, split, tokens, label, 'conflict' FROM t WHERE reason IS NULL AND qid IN (SELECT qid FROM c)
+"""
+
+_LATEST_CTE = """
+ok AS (
+  SELECT * FROM checkpoints
+  WHERE name IN ('weight', 'bias') AND len(param_values) = list_reduce(shape, lambda a, b: a * b)),
+per_epoch AS (
+  SELECT run_id, fold, epoch, sum(len(param_values))::BIGINT AS n_values FROM ok
+  GROUP BY run_id, fold, epoch HAVING count(DISTINCT name) = 2),
+lat AS (SELECT run_id, fold, max(epoch) AS epoch, arg_max(n_values, epoch) AS n_values FROM per_epoch GROUP BY run_id, fold)
+"""
+
+LATEST_CHECKPOINT_SQL = "WITH " + _LATEST_CTE + "SELECT run_id, fold, epoch, n_values FROM lat"
+
+SAVE_HEAD_CHECKPOINT_SQL = "WITH " + _LATEST_CTE + """
+SELECT ok.run_id, ok.fold, ok.epoch, ok.name, ok.shape, ok.param_values FROM ok
+JOIN lat ON ok.run_id = lat.run_id AND ok.fold IS NOT DISTINCT FROM lat.fold AND ok.epoch = lat.epoch
+"""
+
+_TEXT_SCORE_CTE = f"""
+WITH tt AS ({TOKEN_TABLE_SQL}), {_LATEST_CTE},
+run AS (SELECT min(run_id) AS r FROM checkpoints WHERE name = 'weight' AND shape = [1, 5000]),
+p AS (
+  SELECT ok.fold, ok.name, ok.param_values FROM ok
+  JOIN lat ON ok.run_id = lat.run_id AND ok.fold IS NOT DISTINCT FROM lat.fold AND ok.epoch = lat.epoch
+  WHERE ok.run_id = (SELECT r FROM run)),
+w AS (SELECT fold, param_values AS w FROM p WHERE name = 'weight'),
+b AS (SELECT fold, param_values[1] AS b FROM p WHERE name = 'bias'),
+z AS (
+  SELECT tt.qid, tt.split, tt.label, w.fold,
+         b.b + coalesce(list_sum(list_transform(list_filter(tt.tokens, lambda t: t > 0), lambda t: w.w[t + 1])), 0) AS z
+  FROM tt CROSS JOIN w JOIN b ON b.fold = w.fold)
+"""
+
+SCORE_TEXT_HEAD_SQL = _TEXT_SCORE_CTE + "SELECT qid, fold, z, 1 / (1 + exp(-z)) AS prob FROM z WHERE split = 'test'"
+
+TEXT_HEAD_BCE_LOSS_SQL = _TEXT_SCORE_CTE + """
+SELECT fold, count(*)::BIGINT AS n, avg(greatest(z, 0) - z * label + ln(1 + exp(-abs(z)))) AS mean_loss
+FROM z WHERE split = 'train' GROUP BY fold
+"""
+
+SCORE_TEST_QUESTIONS_SQL = _TEXT_SCORE_CTE + """
+SELECT qid, (avg(1 / (1 + exp(-z))) > 0.5)::INT AS prediction FROM z WHERE split = 'test' GROUP BY qid
+"""
