@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from fundusflow.operators import pixels as px
 from fundusflow.operators.heads import dense_logits
 from fundusflow.operators.images import PIXEL_FIELDS, affine_parameters
-from fundusflow.session import spread
 
 
 def _vector(row_h, row_w, row_c, data, size, applied=None, angle=None, shear=None):
@@ -57,7 +56,7 @@ def image_features(images: DataFrame, keep: list[str], size: int = 16, augment_k
             out["x"] = xs
             yield pa.RecordBatch.from_pydict(out, schema=out_schema)
 
-    return spread(src.select(*cols)).mapInArrow(run, ddl)
+    return src.select(*cols).mapInArrow(run, ddl)
 
 
 def score_images(images: DataFrame, keep: list[str], weight: np.ndarray, bias: np.ndarray, size: int = 16) -> DataFrame:
@@ -83,4 +82,4 @@ def score_images(images: DataFrame, keep: list[str], weight: np.ndarray, bias: n
             out["logits"] = z.tolist()
             yield pa.RecordBatch.from_pydict(out, schema=out_schema)
 
-    return spread(images.select(*cols)).mapInArrow(run, ddl)
+    return images.select(*cols).mapInArrow(run, ddl)

@@ -1,7 +1,8 @@
 """Image-table jobs: each maps a table of pixel rows to another, distributed by row.
 
 A pixel row is ``height int, width int, channels int, data binary`` (uint8, row-major, channels
-interleaved) plus whatever key columns the caller keeps. The work per image is a numpy kernel
+interleaved) plus whatever key columns the caller keeps. These jobs keep the partitioning of
+their input (the decode job spreads a scan over the cluster once). The work per image is a numpy kernel
 from ``pixels``; Spark spreads the rows over tasks through Arrow batches. Keys and random
 parameters (seeded hashes) are computed as Spark columns before the Python stage, so the Python
 side only does pixel arithmetic.
@@ -16,7 +17,6 @@ from pyspark.sql import types as T
 from fundusflow.functions.keys import seeded_uniform
 from fundusflow.operators import pixels as px
 from fundusflow.operators.arrow_rows import map_rows
-from fundusflow.session import spread
 
 PIXEL_FIELDS = ["height", "width", "channels", "data"]
 
@@ -53,7 +53,7 @@ def _map_images(images: DataFrame, keep: list[str], kernel, extra_in: list[str]
             img, extras = res, {}
         return [_pixel_row(keep, row, img, **extras)]
 
-    return map_rows(spread(images.select(*cols)), fn, schema)
+    return map_rows(images.select(*cols), fn, schema)
 
 
 def _keys(images: DataFrame, keep) -> list[str]:
@@ -108,7 +108,7 @@ def crop_then_resize(images: DataFrame, tol: int = 7, size: int = 320, keep: lis
 
     cols = list(dict.fromkeys(keep + PIXEL_FIELDS))
     schema = _schema_with(images, keep, "height int, width int, channels int, data binary")
-    return map_rows(spread(images.select(*cols)), fn, schema)
+    return map_rows(images.select(*cols), fn, schema)
 
 
 def affine_parameters(key: Column, seed: int, epoch: int = 0, p: float = 0.5,
@@ -151,7 +151,7 @@ def image_tensors(images: DataFrame, keep: list[str] | None = None, mean=px.NORM
         out.update(shape=list(t.shape), tensor=t.reshape(-1).tolist())
         return [out]
 
-    return map_rows(spread(images.select(*cols)), fn, schema)
+    return map_rows(images.select(*cols), fn, schema)
 
 
 def denormalize_tensors(tensors: DataFrame, mean=px.NORM_MEAN, std=px.NORM_STD,
@@ -169,7 +169,7 @@ def denormalize_tensors(tensors: DataFrame, mean=px.NORM_MEAN, std=px.NORM_STD,
         out.update(shape=[shape[1], shape[2], shape[0]], pixels=hwc.reshape(-1).tolist())
         return [out]
 
-    return map_rows(spread(tensors.select(*keep, "shape", "tensor")), fn, schema)
+    return map_rows(tensors.select(*keep, "shape", "tensor"), fn, schema)
 
 
 def channel_moments(images: DataFrame, group_cols: list[str] = (), size: tuple[int, int] | None = None,
@@ -191,7 +191,7 @@ def channel_moments(images: DataFrame, group_cols: list[str] = (), size: tuple[i
         base = {k: row[k] for k in group_cols}
         return [dict(base, channel=c, n=n, s=s, ss=ss) for c, (n, s, ss) in enumerate(px.channel_moments(img))]
 
-    return map_rows(spread(images.select(*cols)), fn, schema)
+    return map_rows(images.select(*cols), fn, schema)
 
 
 def moments_to_stats(moments: DataFrame, group_cols: list[str], scale: float = 1.0) -> DataFrame:

@@ -37,7 +37,7 @@ def attach_images(manifest: DataFrame, png_files: DataFrame) -> DataFrame:
     decodable files (e.g. '.png' and '.PNG'), the smallest path wins.
     """
     listed = png_files.join(manifest.select("id_code", "diagnosis"), "id_code")
-    decoded = fl.decode_attempts(listed, keep=["id_code", "diagnosis"]).where("ok")
+    decoded = fl.decode_attempts(listed, keep=["id_code", "diagnosis"], from_scan=False).where("ok")
     first = Window.partitionBy("id_code").orderBy("path")
     return (decoded.withColumn("_n", F.row_number().over(first)).where(F.col("_n") == 1)
             .select("id_code", "diagnosis", "path", "height", "width", "channels", "data"))
@@ -119,7 +119,7 @@ def listed_without_image(spark: SparkSession, tables_dir: str) -> DataFrame:
     manifest = grading_manifest(spark, tables_dir)
     pngs = flat_png_files(spark, tables_dir)
     listed = pngs.join(manifest.select("id_code"), "id_code")
-    attempts = fl.decode_attempts(listed, keep=["id_code"]).select("id_code", "ok")
+    attempts = fl.decode_attempts(listed, keep=["id_code"], from_scan=False).select("id_code", "ok")
     per_id = attempts.groupBy("id_code").agg(F.max(F.col("ok").cast("int")).alias("any_ok"))
     return (manifest.join(per_id, "id_code", "left")
             .where(F.coalesce(F.col("any_ok"), F.lit(0)) == 0)

@@ -14,8 +14,13 @@ from fundusflow.session import work_dir
 from fundusflow.sources.tables import read_table
 
 
-def _log(spark, tables_dir):
-    return hs.clean_batch_log(read_table(spark, tables_dir, "batch_losses"))
+def _log(spark, tables_dir, per_epoch: bool = False):
+    raw = read_table(spark, tables_dir, "batch_losses")
+    if per_epoch:
+        # One shuffle by (run, fold, epoch): both the de-duplication and the per-epoch
+        # aggregate that follows then run without another exchange.
+        raw = raw.repartition("run_id", "fold", "epoch")
+    return hs.clean_batch_log(raw)
 
 
 def _val(spark, tables_dir):
@@ -31,11 +36,11 @@ def clean_batch_log(spark: SparkSession, tables_dir: str, out_dir: str | None =
 
 
 def epoch_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return hs.epoch_loss(_log(spark, tables_dir))
+    return hs.epoch_loss(_log(spark, tables_dir, per_epoch=True))
 
 
 def loss_report(spark: SparkSession, tables_dir: str, every: int = 20) -> DataFrame:
-    return hs.loss_report(_log(spark, tables_dir), every)
+    return hs.loss_report(_log(spark, tables_dir, per_epoch=True), every)
 
 
 def mark_improvements(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -51,7 +56,7 @@ def best_epoch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def training_history_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return hs.training_history_report(_val(spark, tables_dir), hs.epoch_loss(_log(spark, tables_dir)))
+    return hs.training_history_report(_val(spark, tables_dir), hs.epoch_loss(_log(spark, tables_dir, per_epoch=True)))
 
 
 def format_metric_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

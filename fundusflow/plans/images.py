@@ -13,7 +13,7 @@ from fundusflow.operators import pixels as px
 from fundusflow.operators import sampling
 from fundusflow.operators.arrow_rows import map_rows
 from fundusflow.plans import grading
-from fundusflow.session import spread, work_dir
+from fundusflow.session import work_dir
 from fundusflow.sources import files as fl
 from fundusflow.sources.tables import read_table
 
@@ -223,7 +223,7 @@ def flip_crop_jitter_augment(spark: SparkSession, tables_dir: str, seed: int = S
 
     schema = ("path string, height int, width int, hflip boolean, vflip boolean, brightness double, "
               "contrast double, saturation double, data binary")
-    return map_rows(spread(params), fn, schema)
+    return map_rows(params, fn, schema)
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

@@ -44,7 +44,7 @@ def queue_images(spark: SparkSession, tables_dir: str, queue: DataFrame | None =
     queue = queue if queue is not None else mf.clean_screening_queue(read_table(spark, tables_dir, "screening_queue"))
     pngs = grading.flat_png_files(spark, tables_dir, fl.FLAT_TEST)
     listed = pngs.join(queue.select("id_code"), "id_code")
-    attempts = fl.decode_attempts(listed, keep=["id_code"])
+    attempts = fl.decode_attempts(listed, keep=["id_code"], from_scan=False)
     decoded = attempts.where("ok")
     first = F.row_number().over(__import__("pyspark.sql.window", fromlist=["Window"]).Window
                                 .partitionBy("id_code").orderBy("path"))

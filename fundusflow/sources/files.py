@@ -90,8 +90,13 @@ def read_one_grade(files: DataFrame, grade_folder: str = "4", root: str = DEFAUL
             .select("path", F.regexp_replace(rest, r"\.png$", "").alias("id_code")))
 
 
-def decode_attempts(files: DataFrame, keep: list[str] = ()) -> DataFrame:
-    """Try to decode every '.png' file; ``ok`` tells whether it worked. Extra columns are kept."""
+def decode_attempts(files: DataFrame, keep: list[str] = (), from_scan: bool = True) -> DataFrame:
+    """Try to decode every '.png' file; ``ok`` tells whether it worked. Extra columns are kept.
+
+    ``from_scan`` says the input comes straight from a file scan; then a tiny number of input
+    splits is spread over the cluster first. Inputs that come out of a join are already spread
+    by the shuffle and are left as they are.
+    """
     keep = [c for c in keep if c not in ("path", "length")]
     extra = [f"{f.name} {f.dataType.simpleString()}" for f in files.schema.fields if f.name in keep]
     schema = ", ".join(["path string", "length bigint"] + extra
@@ -107,7 +112,9 @@ def decode_attempts(files: DataFrame, keep: list[str] = ()) -> DataFrame:
             out["height"], out["width"], out["channels"], out["data"] = decoded
         return [out]
 
-    pngs = spread(files.where(is_png_name(F.col("path"))).select("path", "length", *keep, "content"))
+    pngs = files.where(is_png_name(F.col("path"))).select("path", "length", *keep, "content")
+    if from_scan:
+        pngs = spread(pngs)
     return map_rows(pngs, fn, schema)
 
 
