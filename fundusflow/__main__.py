@@ -55,25 +55,12 @@ def main(argv=None) -> int:
     kwargs = {k: _value(v) for k, v in kwargs.items()}
     if "out_dir" in inspect.signature(fn).parameters:
         kwargs["out_dir"] = args.out.rstrip("/") + "/job"
-    spark = build_session(args.master or "local[*]") if args.master or not _in_submit() else build_session_from_submit()
+    # Without --master, spark-submit (or the local default) decides where the job runs.
+    spark = build_session(args.master, shuffle_partitions=None)
     result = fn(spark, args.tables, **kwargs)
     result.write.mode("overwrite").parquet(args.out.rstrip("/") + "/result")
     return 0
 
 
-def _in_submit() -> bool:
-    from pyspark import SparkContext
-    return SparkContext._active_spark_context is not None
-
-
-def build_session_from_submit():
-    from pyspark.sql import SparkSession
-
-    from fundusflow.session import ensure_checkpoint_dir
-    spark = SparkSession.builder.getOrCreate()
-    ensure_checkpoint_dir(spark)
-    return spark
-
-
 if __name__ == "__main__":
     sys.exit(main())

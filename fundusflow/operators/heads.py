@@ -13,7 +13,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundusflow.operators.arrow_rows import map_rows
 
 
 def token_logits(tokens: np.ndarray, weight: np.ndarray, bias: float) -> np.ndarray:

@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from fundusflow.functions.keys import seeded_uniform
 from fundusflow.operators import pixels as px

@@ -75,9 +75,10 @@ def resize(img: np.ndarray, out_h: int, out_w: int, antialias: bool = True) -> n
     """Separable resize: rows then columns, no rounding between, round half up once, clip."""
     wy = resize_weights(img.shape[0], out_h, antialias)
     wx = resize_weights(img.shape[1], out_w, antialias)
-    x = img.astype(np.float64)
-    tmp = np.einsum("ij,jkc->ikc", wy, x)
-    out = np.einsum("lk,ikc->ilc", wx, tmp)
+    h, w, c = img.shape
+    rows = wy @ img.reshape(h, w * c).astype(np.float64)            # (out_h, w*c)
+    cols = rows.reshape(out_h, w, c).transpose(0, 2, 1) @ wx.T       # (out_h, c, out_w)
+    out = cols.transpose(0, 2, 1)
     return np.clip(np.floor(out + 0.5), 0, 255).astype(np.uint8)
 
 

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from fundusflow.functions.keys import seeded_hash
 from fundusflow.functions.scalar import bce_with_logits, strict_threshold
 from fundusflow.operators import heads as hd
-from fundusflow.operators import history as hs
 from fundusflow.operators import sampling
 from fundusflow.session import work_dir
 from fundusflow.sources import checkpoints as ck

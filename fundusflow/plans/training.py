@@ -10,12 +10,12 @@ driver, where Adam updates the parameters.
 from __future__ import annotations
 
 import json
-import os
 
 import numpy as np
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from fundusflow.functions.scalar import argmax
 from fundusflow.operators import features as ft
@@ -24,7 +24,7 @@ from fundusflow.operators import history as hs
 from fundusflow.operators import sampling
 from fundusflow.operators.images import PIXEL_FIELDS
 from fundusflow.plans import grading
-from fundusflow.session import work_dir
+from fundusflow.session import parquet_exists, work_dir
 from fundusflow.sources import checkpoints as ck
 from fundusflow.sources import files as fl
 from fundusflow.sources import manifest as mf
@@ -46,8 +46,7 @@ def queue_images(spark: SparkSession, tables_dir: str, queue: DataFrame | None =
     listed = pngs.join(queue.select("id_code"), "id_code")
     attempts = fl.decode_attempts(listed, keep=["id_code"], from_scan=False)
     decoded = attempts.where("ok")
-    first = F.row_number().over(__import__("pyspark.sql.window", fromlist=["Window"]).Window
-                                .partitionBy("id_code").orderBy("path"))
+    first = F.row_number().over(Window.partitionBy("id_code").orderBy("path"))
     decoded = decoded.withColumn("_n", first).where(F.col("_n") == 1).drop("_n")
     missing = queue.join(decoded.select("id_code"), "id_code", "left_anti").select("id_code")
     return decoded.select("id_code", *PIXEL_FIELDS), missing
@@ -161,13 +160,12 @@ def fit_weighted_image_head(spark: SparkSession, tables_dir: str, iterations: in
 
 
 def _predict(feats: DataFrame, w: np.ndarray, b: np.ndarray) -> DataFrame:
-    wl = [F.lit(float(v)) for v in b]
-    import pyspark.sql.functions as Fn
-    weight_cols = w.tolist()
-    logits = Fn.array(*[
-        Fn.aggregate(Fn.zip_with(F.col("x"), Fn.array(*[F.lit(float(v)) for v in weight_cols[k]]), lambda a, c: a * c),
-                     F.lit(0.0), lambda acc, v: acc + v) + wl[k]
-        for k in range(len(weight_cols))])
+    """Predicted grade as a column expression: logits are dot products with literal rows of w."""
+    def dot(row):
+        coeffs = F.array(*[F.lit(float(v)) for v in row])
+        return F.aggregate(F.zip_with(F.col("x"), coeffs, lambda a, c: a * c), F.lit(0.0), lambda acc, v: acc + v)
+
+    logits = F.array(*[dot(w[k]) + F.lit(float(b[k])) for k in range(w.shape[0])])
     return feats.withColumn("predicted", argmax(logits))
 
 
@@ -293,7 +291,7 @@ def train_image_head(spark: SparkSession, tables_dir: str, out_dir: str, epochs:
             break
         if early_stop and _stopped(history, lookback):
             break
-    if early_stop and os.path.exists(_local(f"{out}/batch_log")):
+    if early_stop and parquet_exists(spark, f"{out}/batch_log"):
         reports = hs.loss_report(spark.read.parquet(f"{out}/batch_log").withColumn("run_id", F.lit(0).cast("bigint"))
                                  .withColumn("fold", F.lit(None).cast("int")), report_every)
         reports.write.mode("overwrite").parquet(f"{out}/loss_reports")
@@ -305,10 +303,6 @@ def train_image_head(spark: SparkSession, tables_dir: str, out_dir: str, epochs:
     return spark.read.parquet(f"{out}/history")
 
 
-def _local(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 def _stopped(history, lookback=4) -> bool:
     accs = [a for _, phase, _, a in history if phase == "val" and a is not None]
     if len(accs) <= lookback:
@@ -326,7 +320,7 @@ def _write_state(spark, path, w, b, opt_state, history, best_acc, epoch):
 
 
 def _read_state(spark, path):
-    if not os.path.exists(_local(path)):
+    if not parquet_exists(spark, path):
         return None
     df = spark.read.parquet(path)
     rows = df.orderBy(F.col("epoch").desc()).limit(1).collect()

@@ -7,7 +7,6 @@ create a folder of our own.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -26,12 +25,18 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app: str = "fundusflow", shuffle_partitions: int = 8,
+def build_session(master: str | None = "local[*]", app: str = "fundusflow", shuffle_partitions: int | None = 8,
                   extra: dict | None = None) -> SparkSession:
-    """A session with the settings these jobs assume (UTC, AQE, Arrow, no web UI)."""
-    builder = SparkSession.builder.master(master).appName(app)
+    """A session with the settings these jobs assume (UTC, AQE, Arrow, no web UI).
+
+    With ``master=None`` the master and partition count come from spark-submit or the cluster.
+    """
+    builder = SparkSession.builder.appName(app)
+    if master:
+        builder = builder.master(master)
     conf = dict(DEFAULT_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for k, v in conf.items():
         builder = builder.config(k, v)
@@ -76,14 +81,12 @@ def spread(df, spark: SparkSession | None = None, min_partitions: int | None = N
     return df
 
 
-def local_path(path: str) -> str:
-    """Strip a file: scheme for libraries that want plain local paths."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
+def parquet_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a Parquet table exists at ``path`` (any file system Spark can read)."""
+    from pyspark.errors import AnalysisException
 
-def is_local(path: str) -> bool:
-    return path.startswith("file:") or "://" not in path and os.path.isabs(path)
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except AnalysisException:
+        return False

@@ -12,13 +12,12 @@ buckets its ids fall in (dynamic partition overwrite), which is the upsert.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundusflow.functions.keys import is_valid_id, normalise_id
 from fundusflow.sources import manifest as mf
+from fundusflow.session import parquet_exists
 from fundusflow.sources.tables import SCHEMAS
 
 BUCKETS = 64
@@ -29,11 +28,6 @@ def _bucket(col="id_code", buckets=BUCKETS):
     return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
 
 
-def _exists(path: str) -> bool:
-    p = path[len("file:"):] if path.startswith("file:") else path
-    return os.path.exists(p)
-
-
 def merge_candidates(candidates: DataFrame) -> DataFrame:
     """Keep, per id, the distinct rows tied at the latest (graded_at, delivered_at)."""
     key = F.struct(F.col("graded_at").isNotNull().alias("has_time"), F.col("graded_at"), F.col("delivered_at"))
@@ -75,7 +69,7 @@ def upsert_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
         return
     state_path = f"{out}/state"
     merged = valid.drop("bucket")
-    if _exists(state_path):
+    if parquet_exists(spark, state_path):
         old = spark.read.parquet(state_path).where(F.col("bucket").isin(touched)).select(*STATE_COLS)
         merged = merged.unionByName(old)
     # Cut the lineage to the state files before overwriting them.
@@ -103,7 +97,7 @@ def start_manifest_stream(spark: SparkSession, source: str, out_dir: str, max_fi
 
 def read_manifest(spark: SparkSession, out_dir: str) -> DataFrame:
     path = f"{out_dir.rstrip('/')}/manifest"
-    if not _exists(path):
+    if not parquet_exists(spark, path):
         return spark.createDataFrame([], "id_code string, diagnosis int, graded_at timestamp, delivered_at timestamp")
     return spark.read.parquet(path).select(*STATE_COLS)
 

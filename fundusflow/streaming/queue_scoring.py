@@ -8,21 +8,15 @@ so no id is lost or scored twice.
 
 from __future__ import annotations
 
-import os
-
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundusflow.functions.keys import is_valid_id, normalise_id
+from fundusflow.session import parquet_exists
 from fundusflow.sources.tables import SCHEMAS
 
 
-def _exists(path: str) -> bool:
-    p = path[len("file:"):] if path.startswith("file:") else path
-    return os.path.exists(p)
-
-
 def score_batch(batch: DataFrame, batch_id: int, out_dir: str, tables_dir: str, weight: np.ndarray,
                 bias: np.ndarray) -> None:
     from fundusflow.plans.training import queue_images, score_queue_rows
@@ -34,7 +28,7 @@ def score_batch(batch: DataFrame, batch_id: int, out_dir: str, tables_dir: str,
     queued.write.mode("overwrite").parquet(f"{out}/queued/batch_id={batch_id}")
     ids = queued.select("id_code").distinct()
     scored_path = f"{out}/scored"
-    if _exists(scored_path):
+    if parquet_exists(spark, scored_path):
         earlier = spark.read.parquet(scored_path).where(F.col("batch_id") < batch_id).select("id_code")
         ids = ids.join(earlier, "id_code", "left_anti")
     ids = ids.checkpoint(eager=True)
@@ -59,7 +53,7 @@ def start_queue_stream(spark: SparkSession, source: str, tables_dir: str, out_di
 def scored_queue(spark: SparkSession, out_dir: str) -> DataFrame:
     """Final predictions: one row per scored id with its first queued time."""
     out = out_dir.rstrip("/")
-    if not _exists(f"{out}/scored"):
+    if not parquet_exists(spark, f"{out}/scored"):
         return spark.createDataFrame([], "id_code string, diagnosis int, first_queued_at timestamp")
     scored = spark.read.parquet(f"{out}/scored").select("id_code", "diagnosis")
     first = spark.read.parquet(f"{out}/queued").groupBy("id_code").agg(F.min("queued_at").alias("first_queued_at"))
