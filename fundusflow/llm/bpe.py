@@ -11,17 +11,24 @@ The cuts are derived from the vocabulary:
   together exactly as it encodes them one by one (which excludes pairs whose sides share a word end).
 * White space is a cut on both sides: these tokenizers drop it, and no token contains it.
 * No other cut is made beside a non-ASCII byte, as normalisation may join it with its neighbour.
+
+Most new fragments are plain words. They take a short way through the same merges, many in one call; all
+others go through the tokenizer itself.
 """
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import struct
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
@@ -44,6 +51,42 @@ def _byte_alphabet() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+class WordEncoder:
+    """Byte-pair encoding of plain Latin words, many at a time.
+
+    The merges are applied to the lower-cased word's bytes with a zero byte for the word's end, in order of the merged
+    bytes' rank. This gives the tokenizer's own result because every token, encoded alone, is itself: whenever two
+    parts add up to a token's bytes, they are the two that the token was merged from.
+    """
+
+    PLAIN = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
+
+    def __init__(self, merges: list, vocabulary: dict[str, int]):
+        alphabet = _byte_alphabet()
+
+        def as_bytes(token: str) -> bytes:
+            return bytes(alphabet[c] for c in token.removesuffix(WORD_END)) + b"\0" * token.endswith(WORD_END)
+
+        merged = ["".join(pair.split(" ") if isinstance(pair, str) else pair) for pair in merges]
+        order = [*alphabet, *(c + WORD_END for c in alphabet), *merged]
+        ranks: dict[bytes, int] = {}
+        for token in order:
+            ranks.setdefault(as_bytes(token), len(ranks))
+        self.ids = np.zeros(len(ranks), "<u4")
+        self.last = np.zeros(len(ranks), bool)
+        for token in reversed(order):
+            rank = ranks[as_bytes(token)]
+            self.ids[rank], self.last[rank] = vocabulary[token], token.endswith(WORD_END)
+        self.coding = tiktoken.Encoding("words", pat_str=r"[^\x00]+\x00", mergeable_ranks=ranks, special_tokens={})
+
+    def encode(self, words: list[str]) -> list[bytes]:
+        """Each word's ids, as little-endian unsigned 32-bit integers."""
+        ranks = np.array(self.coding.encode_ordinary("\0".join(words).lower() + "\0"))
+        ends = (4 * np.flatnonzero(self.last[ranks]) + 4).tolist()
+        ids = self.ids[ranks].tobytes()
+        return [ids[start:end] for start, end in zip([0, *ends], ends, strict=False)]
+
+
 class FragmentEncoder:
     """Encodes texts as the given tokenizer does (without special tokens added), by fragments."""
 
@@ -57,6 +100,7 @@ class FragmentEncoder:
         self.cut = self._certain_cuts()
         self.known: dict[bytes, bytes] = {}
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
+        self.words = WordEncoder(json.loads(tokenizer_json)["model"]["merges"], vocabulary)
         self.tokens = [""] * (max(vocabulary.values()) + 1)
         for token, number in vocabulary.items():
             self.tokens[number] = token
@@ -93,15 +137,22 @@ class FragmentEncoder:
         """The ids of each text (UTF-8), as little-endian unsigned 32-bit integers."""
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        return [np.frombuffer(b"".join(self._encoded(self.fragments(text))), "<u4") for text in texts]
+        cut = [self.fragments(text) for text in texts]
+        ids = iter(self._encoded([f for fragments in cut for f in fragments]))
+        return [np.frombuffer(b"".join(islice(ids, len(fragments))), "<u4") for fragments in cut]
 
     def _encoded(self, fragments: list[bytes]) -> list[bytes]:
         found = list(map(self.known.get, fragments))
-        if None in found:
-            new = list({f for f, ids in zip(fragments, found, strict=True) if ids is None})
-            for fragment, ids in zip(new, self._library([f.decode() for f in new]), strict=True):
+        if missing := [at for at, ids in enumerate(found) if ids is None]:
+            new = {fragments[at]: fragments[at].decode() for at in missing}
+            words = {f: text for f, text in new.items() if self.words.PLAIN.fullmatch(text)}
+            if words:
+                self.known.update(zip(words, self.words.encode(list(words.values())), strict=True))
+            others = {f: text for f, text in new.items() if f not in words}
+            for fragment, ids in zip(others, self._library(list(others.values())), strict=True):
                 self.known[fragment] = struct.pack(f"<{len(ids)}I", *ids)
-            found = list(map(self.known.__getitem__, fragments))
+            for at in missing:
+                found[at] = self.known[fragments[at]]
         return found
 
     def decode(self, ids: np.ndarray) -> str:
@@ -134,7 +185,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id
 
     def encoded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         worker = encoder(vocabulary.value)
-        for batch in in_slices(batches, 1000):
+        for batch in in_slices(batches, 500):
             found = worker.encode(column_bytes(batch, "text"))
             offsets = np.concatenate([[0], np.cumsum([len(ids) for ids in found])]).astype(np.int32)
             ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(found).astype(np.int32)))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundusflow.llm import bpe, chat, exact_dedup, neighbours, packing, sharding, simhash, toxicity, warc, wavelet
@@ -73,18 +73,11 @@ def archive_pages(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-def _ids_crc32(ids: Column) -> Column:
-    """CRC-32 of ids as little-endian unsigned 32-bit integers."""
-    digits = F.transform(ids, lambda i: F.lpad(F.hex(i.cast("long")), 8, "0"))
-    swapped = F.transform(digits, lambda d: F.concat(*[F.substring(d, at, 2) for at in (7, 5, 3, 1)]))
-    return F.crc32(F.unhex(F.array_join(swapped, "")))
-
-
 def write_token_shards(spark: SparkSession, tables: str, tokenizer_path: str | None = None) -> DataFrame:
     """Write all documents' tokens to shard files in order of their ids, and read them back."""
     shards = wavelet.write_shards(_table(spark, tables, "documents"), _tokenizer(tokenizer_path))
     return wavelet.read_shards(shards).select(
-        "doc_id", "start", F.size("ids").cast("long").alias("n_tokens"), _ids_crc32(F.col("ids")).alias("ids_crc32")
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
     )
 
 

@@ -184,7 +184,10 @@ def write_shards(
 
 
 def read_shards(shards: DataFrame) -> DataFrame:
-    """Read every document back from the shard files: ``doc_id``, ``start`` (place among all ids), ``ids array<int>``."""
+    """Read every document back from the shard files: ``doc_id``, ``start`` (place among all ids) and ``ids``.
+
+    ``ids`` is binary: little-endian unsigned 32-bit integers.
+    """
     kind = shards.schema["doc_ids"].dataType.elementType.simpleString()
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -192,10 +195,12 @@ def read_shards(shards: DataFrame) -> DataFrame:
             files, path = open_filesystem(row.column("path")[0].as_py())
             with files.open_input_stream(path) as source:
                 matrix = WaveletMatrix.from_bytes(source.read())
-            ids = pa.ListArray.from_arrays(pa.array(matrix.starts.astype(np.int32)), pa.array(matrix.tokens().view(np.int32)))
+            offsets = pa.py_buffer((4 * matrix.starts).astype(np.int32))
+            ids = pa.Array.from_buffers(pa.binary(), len(matrix.starts) - 1, [None, offsets, pa.py_buffer(matrix.tokens())])
             start = pa.array(matrix.starts[:-1].astype(np.int64) + row.column("start")[0].as_py())
-            yield from in_slices([pa.RecordBatch.from_arrays([row.column("doc_ids").flatten(), start, ids], ["doc_id", "start", "ids"])], 1000)
+            columns = [row.column("doc_ids").flatten(), start, ids]
+            yield from in_slices([pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "ids"])], 1000)
 
     # One shard is a task's worth of work.
     spread = shards.select("path", "doc_ids", "start").repartition(max(1, min(shards.count(), 10_000)))
-    return spread.mapInArrow(read, f"doc_id {kind}, start long, ids array<int>")
+    return spread.mapInArrow(read, f"doc_id {kind}, start long, ids binary")
