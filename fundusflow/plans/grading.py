@@ -205,7 +205,7 @@ def incremental_manifest_ingest(spark: SparkSession, tables_dir: str, out_dir: s
     from fundusflow.streaming.manifest_ingest import ingest_manifest
 
     out = out_dir or work_dir(spark, "manifest-stream")
-    return ingest_manifest(spark, tables_dir, out, glob="grading_rows.parquet")
+    return ingest_manifest(spark, f"{tables_dir}/grading_rows.parquet", out)
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

@@ -354,4 +354,4 @@ def incremental_queue_scoring(spark: SparkSession, tables_dir: str, run_id: int
     from fundusflow.streaming.queue_scoring import score_queue_incrementally
 
     out = out_dir or work_dir(spark, "queue-stream")
-    return score_queue_incrementally(spark, tables_dir, tables_dir, out, run_id, glob="screening_queue.parquet")
+    return score_queue_incrementally(spark, f"{tables_dir}/screening_queue.parquet", tables_dir, out, run_id)

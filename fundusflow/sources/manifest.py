@@ -62,22 +62,30 @@ def clean_grading_manifest(rows: DataFrame, grades=GRADES) -> DataFrame:
             .select("id_code", "diagnosis", "graded_at", "delivered_at"))
 
 
+RAW_COLUMNS = ["id_code", "diagnosis", "source_file", "graded_at", "delivered_at"]
+
+
+def with_problems(rows: DataFrame, grades=GRADES) -> DataFrame:
+    """Raw rows with their normalised id (_nid) and why they are invalid on their own (reason, or null)."""
+    tagged = rows.select(*RAW_COLUMNS, normalise_id(F.col("id_code")).alias("_nid"))
+    return tagged.withColumn("reason", _row_problem(F.col("_nid"), F.col("diagnosis"), grades))
+
+
+def rejected(tagged: DataFrame, conflicting_ids: DataFrame) -> DataFrame:
+    """The invalid rows, and as conflicts all valid rows of the given ids (_nid)."""
+    conflicts = tagged.where(F.col("reason").isNull()).join(conflicting_ids, "_nid", "left_semi")
+    return (tagged.where(F.col("reason").isNotNull()).select(*RAW_COLUMNS, "reason")
+            .unionByName(conflicts.select(*RAW_COLUMNS, F.lit("conflict").alias("reason"))))
+
+
 def bad_manifest_rows(rows: DataFrame, grades=GRADES) -> DataFrame:
     """Raw rows that cannot be used, with the first reason that applies.
 
     Reasons: bad_id, no_grade, grade_out_of_range, and conflict for every valid row of an id
     whose tied current rows disagree on the grade. Superseded valid rows are not rejected.
     """
-    raw_cols = ["id_code", "diagnosis", "source_file", "graded_at", "delivered_at"]
-    tagged = rows.select(*raw_cols, normalise_id(F.col("id_code")).alias("_nid"))
-    tagged = tagged.withColumn("reason", _row_problem(F.col("_nid"), F.col("diagnosis"), grades))
-    invalid = tagged.where(F.col("reason").isNotNull()).select(*raw_cols, "reason")
-    conflicts = (current_grades(rows, grades).where(F.col("conflict"))
-                 .select(F.col("id_code").alias("_nid")))
-    conflicted = (tagged.where(F.col("reason").isNull())
-                  .join(conflicts, "_nid", "left_semi")
-                  .select(*raw_cols, F.lit("conflict").alias("reason")))
-    return invalid.unionByName(conflicted)
+    conflicts = current_grades(rows, grades).where(F.col("conflict")).select(F.col("id_code").alias("_nid"))
+    return rejected(with_problems(rows, grades), conflicts)
 
 
 def clean_screening_queue(rows: DataFrame) -> DataFrame:

@@ -82,3 +82,13 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one input table with its declared schema (column pruning and pushdown stay intact)."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
+
+
+def stream_rows(spark: SparkSession, name: str, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read a table as a stream from ``source``: one Parquet file, or a folder of part files that may grow."""
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    # A stream takes a single file only as a pattern; this one matches exactly the given path.
+    source = source.rstrip("/")
+    return reader.parquet(f"{source[:-1]}[{source[-1]}]")

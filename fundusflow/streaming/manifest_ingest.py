@@ -7,7 +7,12 @@ never dropped by age: there is no watermark, because a row graded long ago can s
 current grade.
 
 Both tables are partitioned by a hash bucket of id_code; a micro-batch rewrites only the
-buckets its ids fall in (dynamic partition overwrite), which is the upsert.
+buckets its ids fall in (dynamic partition overwrite), which is the upsert. The manifest table also
+holds the ids whose current rows disagree, marked as conflicts, so that an id that leaves the
+manifest is overwritten like any other. Readers see the rows without a conflict.
+
+All delivered rows are kept by batch, since a later batch can turn an id's earlier rows into
+conflicts; the quarantine is read from them.
 """
 
 from __future__ import annotations
@@ -15,10 +20,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundusflow.functions.keys import is_valid_id, normalise_id
 from fundusflow.sources import manifest as mf
 from fundusflow.session import parquet_exists
-from fundusflow.sources.tables import SCHEMAS
+from fundusflow.sources.tables import stream_rows
 
 BUCKETS = 64
 STATE_COLS = ["id_code", "diagnosis", "graded_at", "delivered_at"]
@@ -40,8 +44,8 @@ def manifest_from_candidates(candidates: DataFrame) -> DataFrame:
     agg = candidates.groupBy("id_code").agg(
         F.min("diagnosis").alias("lo"), F.max("diagnosis").alias("hi"),
         F.max("graded_at").alias("graded_at"), F.max("delivered_at").alias("delivered_at"))
-    return agg.where(F.col("lo") == F.col("hi")).select(
-        "id_code", F.col("hi").alias("diagnosis"), "graded_at", "delivered_at")
+    return agg.select("id_code", F.col("hi").alias("diagnosis"), "graded_at", "delivered_at",
+                      (F.col("lo") != F.col("hi")).alias("conflict"))
 
 
 def _overwrite_buckets(df: DataFrame, path: str) -> None:
@@ -58,12 +62,10 @@ def upsert_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
     """Merge one micro-batch of raw grading rows into the state and the manifest tables."""
     spark = batch.sparkSession
     out = out_dir.rstrip("/")
-    bad = mf.bad_manifest_rows(batch).where(F.col("reason") != "conflict")
-    bad.write.mode("overwrite").parquet(f"{out}/quarantine/batch_id={batch_id}")
-    valid = (batch.select(normalise_id(F.col("id_code")).alias("id_code"), "diagnosis", "graded_at", "delivered_at")
-             .where(is_valid_id(F.col("id_code")) & F.col("diagnosis").isin(*mf.GRADES))
+    mf.with_problems(batch).write.mode("overwrite").parquet(f"{out}/deliveries/batch_id={batch_id}")
+    delivered = spark.read.parquet(f"{out}/deliveries/batch_id={batch_id}").where(F.col("reason").isNull())
+    valid = (delivered.select(F.col("_nid").alias("id_code"), "diagnosis", "graded_at", "delivered_at")
              .withColumn("bucket", _bucket()))
-    valid = valid.checkpoint(eager=True)
     touched = [r.bucket for r in valid.select("bucket").distinct().collect()]  # at most BUCKETS values
     if not touched:
         return
@@ -80,14 +82,9 @@ def upsert_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
 
 
 def start_manifest_stream(spark: SparkSession, source: str, out_dir: str, max_files_per_trigger: int | None = None,
-                          available_now: bool = True, glob: str | None = None):
-    """Start the streaming upsert of grading rows from the Parquet files in folder ``source``."""
-    reader = spark.readStream.schema(SCHEMAS["grading_rows"])
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(source)
+                          available_now: bool = True):
+    """Start the streaming upsert of grading rows from ``source``: a Parquet file, or a folder of them."""
+    stream = stream_rows(spark, "grading_rows", source, max_files_per_trigger)
     out = out_dir.rstrip("/")
     writer = (stream.writeStream.option("checkpointLocation", f"{out}/_progress")
               .foreachBatch(lambda df, bid: upsert_batch(df, bid, out)))
@@ -99,12 +96,21 @@ def read_manifest(spark: SparkSession, out_dir: str) -> DataFrame:
     path = f"{out_dir.rstrip('/')}/manifest"
     if not parquet_exists(spark, path):
         return spark.createDataFrame([], "id_code string, diagnosis int, graded_at timestamp, delivered_at timestamp")
-    return spark.read.parquet(path).select(*STATE_COLS)
+    return spark.read.parquet(path).where(~F.col("conflict")).select(*STATE_COLS)
+
+
+def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The delivered rows that cannot be used so far, with the reason, as bad_manifest_rows gives them."""
+    out = out_dir.rstrip("/")
+    tagged = spark.read.parquet(f"{out}/deliveries")
+    if not parquet_exists(spark, f"{out}/manifest"):
+        return tagged.where(F.col("reason").isNotNull()).select(*mf.RAW_COLUMNS, "reason")
+    conflicts = spark.read.parquet(f"{out}/manifest").where("conflict").select(F.col("id_code").alias("_nid"))
+    return mf.rejected(tagged, conflicts)
 
 
-def ingest_manifest(spark: SparkSession, source: str, out_dir: str, max_files_per_trigger: int | None = None,
-                    glob: str | None = None) -> DataFrame:
+def ingest_manifest(spark: SparkSession, source: str, out_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the stream until every available file is processed; return the current manifest."""
-    query = start_manifest_stream(spark, source, out_dir, max_files_per_trigger, glob=glob)
+    query = start_manifest_stream(spark, source, out_dir, max_files_per_trigger)
     query.awaitTermination()
     return read_manifest(spark, out_dir)

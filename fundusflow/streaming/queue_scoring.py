@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fundusflow.functions.keys import is_valid_id, normalise_id
 from fundusflow.session import parquet_exists
-from fundusflow.sources.tables import SCHEMAS
+from fundusflow.sources.tables import stream_rows
 
 
 def score_batch(batch: DataFrame, batch_id: int, out_dir: str, tables_dir: str, weight: np.ndarray,
@@ -38,14 +38,11 @@ def score_batch(batch: DataFrame, batch_id: int, out_dir: str, tables_dir: str,
 
 
 def start_queue_stream(spark: SparkSession, source: str, tables_dir: str, out_dir: str, weight, bias,
-                       max_files_per_trigger: int | None = None, glob: str | None = None):
-    reader = spark.readStream.schema(SCHEMAS["screening_queue"])
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+                       max_files_per_trigger: int | None = None):
+    """Start scoring queue rows from ``source``: a Parquet file, or a folder of them."""
+    stream = stream_rows(spark, "screening_queue", source, max_files_per_trigger)
     out = out_dir.rstrip("/")
-    return (reader.parquet(source).writeStream.option("checkpointLocation", f"{out}/_progress")
+    return (stream.writeStream.option("checkpointLocation", f"{out}/_progress")
             .foreachBatch(lambda df, bid: score_batch(df, bid, out, tables_dir, weight, bias))
             .trigger(availableNow=True).start())
 
@@ -61,11 +58,9 @@ def scored_queue(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def score_queue_incrementally(spark: SparkSession, source: str, tables_dir: str, out_dir: str,
-                              run_id: int | None = None, max_files_per_trigger: int | None = None,
-                              glob: str | None = None) -> DataFrame:
+                              run_id: int | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     from fundusflow.plans.training import load_image_head
 
     weight, bias = load_image_head(spark, tables_dir, run_id)
-    start_queue_stream(spark, source, tables_dir, out_dir, weight, bias, max_files_per_trigger,
-                       glob).awaitTermination()
+    start_queue_stream(spark, source, tables_dir, out_dir, weight, bias, max_files_per_trigger).awaitTermination()
     return scored_queue(spark, out_dir)

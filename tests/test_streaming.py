@@ -1,31 +1,44 @@
+import datetime as dt
 import os
 
-from pyspark.sql import functions as F
+from fundusflow.plans import grading, training
+from fundusflow.sources import manifest as mf
+from fundusflow.sources.tables import SCHEMAS, read_table
+from fundusflow.streaming.manifest_ingest import ingest_manifest, read_quarantine
+from fundusflow.streaming.queue_scoring import score_queue_incrementally
 
-from fundusflow.plans import grading
-from fundusflow.sources.tables import read_table
-from fundusflow.streaming.manifest_ingest import ingest_manifest
 
+def same(a, b):
+    return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
-def test_manifest_stream_in_batches_equals_batch_job_and_survives_restart(spark, odd, scratch):
+
+def test_manifest_follows_rows_in_any_batches_and_survives_restart(spark, odd, scratch):
     rows = read_table(spark, odd, "grading_rows")
-    src = os.path.join(scratch, "deliveries")
-    # Deliver the rows newest-first in several files, so regrades can arrive before what they replace.
-    ordered = rows.withColumn("_part", F.pmod(F.xxhash64("id_code", "delivered_at"), F.lit(4)))
-    for part in range(4):
-        ordered.where(F.col("_part") == part).drop("_part").write.parquet(os.path.join(src, f"batch{part}"))
-    files = []
-    for d in sorted(os.listdir(src)):
-        for f in os.listdir(os.path.join(src, d)):
-            if f.endswith(".parquet"):
-                files.append(os.path.join(src, d, f))
-    flat = os.path.join(scratch, "flat")
-    os.makedirs(flat)
-    for i, f in enumerate(files):
-        os.link(f, os.path.join(flat, f"part-{i:03d}.parquet"))
-    out = os.path.join(scratch, "manifest")
-    first = ingest_manifest(spark, flat, out, max_files_per_trigger=1)
-    expected = grading.grading_manifest(spark, odd)
-    assert first.exceptAll(expected).count() == 0 and expected.exceptAll(first).count() == 0
-    again = ingest_manifest(spark, flat, out, max_files_per_trigger=1)
-    assert again.exceptAll(expected).count() == 0 and expected.exceptAll(again).count() == 0
+    source, out = os.path.join(scratch, "rows"), os.path.join(scratch, "manifest")
+    # Whole rows are dealt at random, so tied rows of an id and regrades arrive in different batches.
+    first, second = rows.randomSplit([0.5, 0.5], seed=3)
+    first.repartition(2).write.parquet(source)
+    ingest_manifest(spark, source, out, max_files_per_trigger=1)
+    second.repartition(2).write.mode("append").parquet(source)
+    found = ingest_manifest(spark, source, out, max_files_per_trigger=1)
+    assert same(found, grading.grading_manifest(spark, odd))
+    assert same(read_quarantine(spark, out), mf.bad_manifest_rows(rows))
+
+
+def test_an_id_leaves_and_returns(spark, scratch):
+    source, out = os.path.join(scratch, "rows"), os.path.join(scratch, "manifest")
+    day = [dt.datetime(2026, 1, n) for n in range(1, 4)]
+    batches = [("a" * 12, 1, "f", day[0], day[0])], [("a" * 12, 2, "f", day[0], day[0])], [("a" * 12, 3, "f", day[1], day[2])]
+    grades = []
+    for batch in batches:
+        spark.createDataFrame(batch, SCHEMAS["grading_rows"]).coalesce(1).write.mode("append").parquet(source)
+        grades.append([r["diagnosis"] for r in ingest_manifest(spark, source, out).collect()])
+    assert grades == [[1], [], [3]]
+
+
+def test_queue_table_in_part_files_is_scored_once_per_id(spark, sf001, scratch):
+    source, out = os.path.join(scratch, "queue"), os.path.join(scratch, "scored")
+    read_table(spark, sf001, "screening_queue").repartition(3).write.parquet(source)
+    found = score_queue_incrementally(spark, source, sf001, out, max_files_per_trigger=2)
+    want = training.score_screening_queue(spark, sf001)
+    assert found.count() > 0 and same(found.select("id_code", "diagnosis"), want.select("id_code", "diagnosis"))
