@@ -37,7 +37,7 @@ from fundusflow.llm.common import column_bytes, in_slices
 WORD_END = "</w>"
 WHITE_SPACE = b" \t\n\r\x0b\x0c"
 #: Fragments that a worker remembers; beyond that it starts afresh.
-REMEMBERED = 1_000_000
+REMEMBERED = 250_000
 
 
 def _byte_alphabet() -> dict[str, int]:

@@ -29,6 +29,8 @@ WORD = re.compile(r"\w+")
 SHORTEST = 4
 STEMS = range(4, 8)
 WINDOW = 6
+#: Words that a worker remembers the match of; beyond that it starts afresh.
+REMEMBERED = 250_000
 QUOTES = re.compile(r"[\"“”„«»‹›]")
 #: Words that report what others said, in English, German, French and Spanish.
 REPORTING = frozenset(
@@ -104,7 +106,7 @@ class Lexicon:
             best = min(best, self.reached[state])
         else:
             best = min(best, self.at_end[state])
-        if len(self.known) > 1_000_000:
+        if len(self.known) > REMEMBERED:
             self.known.clear()
         self.known[word] = best
         return best
