@@ -20,7 +20,7 @@ from pyspark.sql.window import Window
 
 TURN, END = "<|turn|>", "<|end|>"
 #: What may follow "<" or "[" in a control string, such as <|end|>, </s>, [INST] and <<SYS>>.
-CONTROL_REST = r"(?=\||/?s>|/?INST\]|<?/?SYS>)"
+CONTROL_REST = r"(?=\||/?s>|/?INST\]|/?SYS>)"
 #: Tokens that the template adds to a turn.
 TURN_TOKENS = 4
 
