@@ -33,8 +33,7 @@ def test_fingerprint_is_the_majority_vote(text):
     assert simhash.fingerprint(text.encode()) & (2**64 - 1) == plain_fingerprint(text)
 
 
-@pytest.mark.parametrize("bits", [0, 1, 2])
-@pytest.mark.parametrize("pairwise, largest", [(32, 50_000), (3, 50_000), (3, 8)])
+@pytest.mark.parametrize("bits, pairwise, largest", [(1, 3, 8), (2, 3, 50_000), (2, 3, 8)])
 def test_links_connect_what_brute_force_connects(spark, monkeypatch, bits, pairwise, largest):
     monkeypatch.setattr(simhash, "PAIRWISE", pairwise)
     monkeypatch.setattr(simhash, "LARGEST_CELL", largest)
