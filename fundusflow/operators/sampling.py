@@ -132,7 +132,7 @@ def balanced_sample(train: DataFrame, n: int | None = None, seed: int = DEFAULT_
     epochs = list(epochs)
     classes = [c for c, _ in sizes]
     counts = [c for _, c in sizes]
-    salts = [max(1, math.ceil(n / (k * c * DRAWS_PER_KEY))) for c in counts]
+    salts = [max(1, math.ceil(n * len(epochs) / (k * c * DRAWS_PER_KEY))) for c in counts]
 
     h_rank = seeded_hash(seed, "rank", F.col(key))
     ranked = global_rank(train.select(key, label).withColumn("_h", h_rank), [F.col("_h"), F.col(key)],
@@ -143,7 +143,7 @@ def balanced_sample(train: DataFrame, n: int | None = None, seed: int = DEFAULT_
 
     spark = train.sparkSession
     total = n * len(epochs)
-    n_parts = max(1, min(4096, total // 200_000 + 1))
+    n_parts = total // 200_000 + 1
     draws = spark.range(0, total, 1, n_parts)
     epoch_arr = F.array(*[F.lit(e) for e in epochs])
     draws = draws.select(

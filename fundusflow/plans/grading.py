@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from fundusflow.operators import sampling
-from fundusflow.session import work_dir
+from fundusflow.session import ensure_checkpoint_dir, work_dir
 from fundusflow.sources import files as fl
 from fundusflow.sources import manifest as mf
 from fundusflow.sources.tables import read_table
@@ -29,32 +29,43 @@ def flat_png_files(spark: SparkSession, tables_dir: str, folder: str = fl.FLAT_T
     return files.where(fl.is_png_name(F.col("path"))).withColumn("id_code", fl.id_of(F.col("path")))
 
 
-def attach_images(manifest: DataFrame, png_files: DataFrame) -> DataFrame:
-    """Manifest rows with their decoded image, by id (files with no manifest row are never decoded).
+def usable_images(listed: DataFrame, png_files: DataFrame) -> DataFrame:
+    """The listed ids that have a decodable file, with that file's path, height, width and channels.
 
-    Returns id_code, diagnosis, path, height, width, channels, data. When an id has several
-    decodable files (e.g. '.png' and '.PNG'), the smallest path wins.
+    Files are checked where they are scanned and only their names and sizes move on. When an id has
+    several decodable files (e.g. '.png' and '.PNG'), the smallest path wins.
     """
-    listed = png_files.join(manifest.select("id_code", "diagnosis"), "id_code")
-    decoded = fl.decode_attempts(listed, keep=["id_code", "diagnosis"], from_scan=False).where("ok")
-    first = Window.partitionBy("id_code").orderBy("path")
-    return (decoded.withColumn("_n", F.row_number().over(first)).where(F.col("_n") == 1)
-            .select("id_code", "diagnosis", "path", "height", "width", "channels", "data"))
+    checked = fl.decode_attempts(png_files, keep=["id_code"], pixels=False).where("ok")
+    first = checked.groupBy("id_code").agg(F.min(F.struct("path", "height", "width", "channels")).alias("f"))
+    return listed.join(first.select("id_code", "f.*"), "id_code")
+
+
+def with_pixels(chosen: DataFrame, png_files: DataFrame) -> DataFrame:
+    """Decode the files of chosen images. The compressed files meet them by path; pixels are never shuffled."""
+    keys = chosen.drop("height", "width", "channels")
+    listed = png_files.select("path", "length", "content").join(keys, "path")
+    return fl.decode_attempts(listed, keep=keys.columns, from_scan=False).where("ok").drop("ok", "length")
+
+
+def usable_labelled(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every manifest id with a decodable training image, without its pixels."""
+    manifest = grading_manifest(spark, tables_dir).select("id_code", "diagnosis")
+    return usable_images(manifest, flat_png_files(spark, tables_dir))
 
 
 def attached_images(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return attach_images(grading_manifest(spark, tables_dir), flat_png_files(spark, tables_dir))
+    """Manifest rows with their decoded image: id_code, diagnosis, path, height, width, channels, data."""
+    return with_pixels(usable_labelled(spark, tables_dir), flat_png_files(spark, tables_dir))
 
 
 def usable_labelled_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """(id_code, diagnosis) of every manifest id with a decodable training image, checkpointed.
+    """(id_code, diagnosis, path) of every manifest id with a decodable training image, checkpointed.
 
     The keys are what the split and the sampler rank; checkpointing them cuts the lineage (the
-    decode) so that counting and ranking do not decode twice, and a lost executor does not
-    re-run it.
+    file check) so that counting and ranking do not repeat it, and a lost executor does not either.
     """
-    keys = attached_images(spark, tables_dir).select("id_code", "diagnosis")
-    return keys.checkpoint(eager=True)
+    ensure_checkpoint_dir(spark)
+    return usable_labelled(spark, tables_dir).select("id_code", "diagnosis", "path").checkpoint(eager=True)
 
 
 def split_rows(spark: SparkSession, tables_dir: str, fraction: float = 0.8, seed: int = SEED) -> DataFrame:
@@ -95,6 +106,7 @@ def class_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sample_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ensure_checkpoint_dir(spark)
     manifest = grading_manifest(spark, tables_dir).select("id_code", "diagnosis").checkpoint(eager=True)
     weights = sampling.class_weights(manifest)
     return sampling.with_sample_weights(manifest, weights).select("id_code", "diagnosis", "weight")
@@ -110,15 +122,14 @@ def image_file_paths(spark: SparkSession, tables_dir: str, root: str = fl.DEFAUL
 
 
 def attach_images_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return attached_images(spark, tables_dir).drop("data")
+    """Each manifest id with its decodable training image and the image's size."""
+    return usable_labelled(spark, tables_dir).select("id_code", "diagnosis", "path", "height", "width", "channels")
 
 
 def listed_without_image(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Manifest ids with no decoded training image: 'unreadable' if a file exists, else 'no_file'."""
     manifest = grading_manifest(spark, tables_dir)
-    pngs = flat_png_files(spark, tables_dir)
-    listed = pngs.join(manifest.select("id_code"), "id_code")
-    attempts = fl.decode_attempts(listed, keep=["id_code"], from_scan=False).select("id_code", "ok")
+    attempts = fl.decode_attempts(flat_png_files(spark, tables_dir), keep=["id_code"], pixels=False)
     per_id = attempts.groupBy("id_code").agg(F.max(F.col("ok").cast("int")).alias("any_ok"))
     return (manifest.join(per_id, "id_code", "left")
             .where(F.coalesce(F.col("any_ok"), F.lit(0)) == 0)

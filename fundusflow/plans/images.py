@@ -112,11 +112,11 @@ def contact_sheets(spark: SparkSession, tables_dir: str, per_grade: int = 16, pe
     The first ids are chosen on keys alone (bucketed ranking, so no grade is sorted in one task)
     before any pixel work; each sheet then gathers at most ``per_grade`` images.
     """
-    att = grading.attached_images(spark, tables_dir)
-    first = sampling.global_rank(att.select("id_code", "diagnosis", *im.PIXEL_FIELDS), [F.col("id_code")],
-                                 sampling.hex_prefix_bucket(F.col("id_code")), partition_by=["diagnosis"],
-                                 rank_col="slot", limit=per_grade)
-    resized = im.resize(first, size, size, True, keep=["id_code", "diagnosis", "slot"])
+    usable = grading.usable_labelled_keys(spark, tables_dir)
+    first = sampling.global_rank(usable, [F.col("id_code")], sampling.hex_prefix_bucket(F.col("id_code")),
+                                 partition_by=["diagnosis"], rank_col="slot", limit=per_grade)
+    images = grading.with_pixels(first, grading.flat_png_files(spark, tables_dir))
+    resized = im.resize(images, size, size, True, keep=["id_code", "diagnosis", "slot"])
 
     def sheet(pdf):
         import pandas as pd
@@ -147,15 +147,14 @@ def grade_channel_stats(spark: SparkSession, tables_dir: str, grade_folder: str
     Files that do not decode are skipped and counted; the count is written beside the result.
     """
     files = fl.files_in_folder(_files(spark, tables_dir), f"{fl.SORTED_SET}/{grade_folder}")
-    attempts = fl.decode_attempts(files).checkpoint(eager=True)
-    ok = attempts.where("ok").select(*im.PIXEL_FIELDS)
+    ok = fl.decode_attempts(files).where("ok").select(*im.PIXEL_FIELDS)
     moments = im.channel_moments(ok, [], size=(size, size), antialias=False)
     sums = moments.groupBy("channel").agg(
         F.count(F.lit(1)).alias("n_images"), F.sum("n").alias("n_values"), F.sum("s").alias("s"), F.sum("ss").alias("ss"))
     result = im.moments_to_stats(sums, ["channel"]).select("channel", "n_images", "n_values", "mean", "std")
     out = (out_dir or work_dir(spark, "grade-stats")).rstrip("/")
-    attempts.groupBy().agg(F.sum((~F.col("ok")).cast("int")).alias("not_decoded"),
-                           F.count(F.lit(1)).alias("png_files")).write.mode("overwrite").parquet(f"{out}/skipped")
+    skipped = fl.unreadable_image_files(files).groupBy("reason").agg(F.count(F.lit(1)).alias("files"))
+    skipped.write.mode("overwrite").parquet(f"{out}/skipped")
     result.write.mode("overwrite").parquet(f"{out}/stats")
     return spark.read.parquet(f"{out}/stats")
 
@@ -163,9 +162,10 @@ def grade_channel_stats(spark: SparkSession, tables_dir: str, grade_folder: str
 def estimate_normalization_constants(spark: SparkSession, tables_dir: str, fraction: float = 0.1,
                                      seed: int = SEED, size: int = 320) -> DataFrame:
     """Per-channel mean and std of v/255 over a seeded sample of resized training images."""
-    att = grading.attached_images(spark, tables_dir)
-    sample = att.where(seeded_uniform(seed, "norm-sample", F.col("id_code")) < F.lit(fraction))
-    moments = im.channel_moments(sample.select(*im.PIXEL_FIELDS), [], size=(size, size), antialias=True)
+    usable = grading.usable_labelled(spark, tables_dir)
+    sample = usable.where(seeded_uniform(seed, "norm-sample", F.col("id_code")) < F.lit(fraction))
+    images = grading.with_pixels(sample, grading.flat_png_files(spark, tables_dir))
+    moments = im.channel_moments(images.select(*im.PIXEL_FIELDS), [], size=(size, size), antialias=True)
     sums = moments.groupBy("channel").agg(
         F.count(F.lit(1)).alias("n_images"), F.sum("n").alias("n_values"), F.sum("s").alias("s"), F.sum("ss").alias("ss"))
     return im.moments_to_stats(sums, ["channel"], scale=255.0).select("channel", "n_images", "mean", "std")

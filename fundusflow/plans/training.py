@@ -15,7 +15,6 @@ import numpy as np
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from fundusflow.functions.scalar import argmax
 from fundusflow.operators import features as ft
@@ -24,7 +23,7 @@ from fundusflow.operators import history as hs
 from fundusflow.operators import sampling
 from fundusflow.operators.images import PIXEL_FIELDS
 from fundusflow.plans import grading
-from fundusflow.session import parquet_exists, work_dir
+from fundusflow.session import ensure_checkpoint_dir, parquet_exists, work_dir
 from fundusflow.sources import checkpoints as ck
 from fundusflow.sources import files as fl
 from fundusflow.sources import manifest as mf
@@ -43,13 +42,13 @@ def queue_images(spark: SparkSession, tables_dir: str, queue: DataFrame | None =
     """(queued ids with a decodable test image and its pixels, queued ids without one)."""
     queue = queue if queue is not None else mf.clean_screening_queue(read_table(spark, tables_dir, "screening_queue"))
     pngs = grading.flat_png_files(spark, tables_dir, fl.FLAT_TEST)
-    listed = pngs.join(queue.select("id_code"), "id_code")
-    attempts = fl.decode_attempts(listed, keep=["id_code"], from_scan=False)
-    decoded = attempts.where("ok")
-    first = F.row_number().over(Window.partitionBy("id_code").orderBy("path"))
-    decoded = decoded.withColumn("_n", first).where(F.col("_n") == 1).drop("_n")
-    missing = queue.join(decoded.select("id_code"), "id_code", "left_anti").select("id_code")
-    return decoded.select("id_code", *PIXEL_FIELDS), missing
+    # Queued files are found by name first, so that a small queue does not check a whole folder.
+    pngs = pngs.join(queue.select("id_code"), "id_code", "left_semi")
+    usable = grading.usable_images(queue.select("id_code"), pngs)
+    ensure_checkpoint_dir(spark)
+    usable = usable.checkpoint(eager=True)
+    missing = queue.join(usable, "id_code", "left_anti").select("id_code")
+    return grading.with_pixels(usable, pngs).select("id_code", *PIXEL_FIELDS), missing
 
 
 def load_image_head(spark: SparkSession, tables_dir: str, run_id: int | None = None):

@@ -47,10 +47,15 @@ def build_session(master: str | None = "local[*]", app: str = "fundusflow", shuf
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder, creating a private one only when none is configured."""
+    """Return the shared checkpoint folder; a local session without one gets a private folder.
+
+    On a cluster a missing folder is an error, as each machine would write to a folder of its own.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not current:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         current = tempfile.mkdtemp(prefix="fundusflow-ckpt-")
         spark.conf.set("spark.checkpoint.dir", current)
     if not sc.getCheckpointDir():

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from fundusflow.operators.arrow_rows import map_rows
-from fundusflow.operators.png import decode_png
+from fundusflow.operators.png import decode_png, png_shape
 from fundusflow.session import spread
 
 DEFAULT_ROOT = "file:/data/retina"
@@ -90,26 +90,26 @@ def read_one_grade(files: DataFrame, grade_folder: str = "4", root: str = DEFAUL
             .select("path", F.regexp_replace(rest, r"\.png$", "").alias("id_code")))
 
 
-def decode_attempts(files: DataFrame, keep: list[str] = (), from_scan: bool = True) -> DataFrame:
+def decode_attempts(files: DataFrame, keep: list[str] = (), from_scan: bool = True, pixels: bool = True) -> DataFrame:
     """Try to decode every '.png' file; ``ok`` tells whether it worked. Extra columns are kept.
 
-    ``from_scan`` says the input comes straight from a file scan; then a tiny number of input
+    Without ``pixels``, files are only checked: the same ``ok``, height, width and channels, but no
+    data. ``from_scan`` says the input comes straight from a file scan; then a tiny number of input
     splits is spread over the cluster first. Inputs that come out of a join are already spread
     by the shuffle and are left as they are.
     """
     keep = [c for c in keep if c not in ("path", "length")]
     extra = [f"{f.name} {f.dataType.simpleString()}" for f in files.schema.fields if f.name in keep]
+    found = ["height", "width", "channels"] + (["data"] if pixels else [])
     schema = ", ".join(["path string", "length bigint"] + extra
-                       + ["ok boolean", "height int", "width int", "channels int", "data binary"])
+                       + ["ok boolean", "height int", "width int", "channels int"] + (["data binary"] if pixels else []))
+    read = decode_png if pixels else png_shape
 
     def fn(row):
         out = {k: row[k] for k in ["path", "length"] + keep}
-        decoded = decode_png(row["content"])
-        if decoded is None:
-            out["ok"] = False
-        else:
-            out["ok"] = True
-            out["height"], out["width"], out["channels"], out["data"] = decoded
+        decoded = read(row["content"])
+        out["ok"] = decoded is not None
+        out.update(zip(found, decoded or ()))
         return [out]
 
     pngs = files.where(is_png_name(F.col("path"))).select("path", "length", *keep, "content")
@@ -133,6 +133,6 @@ def unreadable_image_files(files: DataFrame) -> DataFrame:
     """Files that do not decode: 'not_png' by name, else 'corrupt'."""
     not_png = (files.where(~is_png_name(F.col("path")))
                .select("path", "length", F.lit("not_png").alias("reason")))
-    corrupt = (decode_attempts(files).where(~F.col("ok"))
+    corrupt = (decode_attempts(files, pixels=False).where(~F.col("ok"))
                .select("path", "length", F.lit("corrupt").alias("reason")))
     return not_png.unionByName(corrupt)
