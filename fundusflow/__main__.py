@@ -13,10 +13,10 @@ import ast
 import inspect
 import sys
 
-from fundusflow.plans import grading, history, images, scores, text, training
+from fundusflow.plans import grading, history, image_heads, images, scores, text, training
 from fundusflow.session import build_session
 
-MODULES = (grading, images, history, scores, text, training)
+MODULES = (grading, images, history, scores, text, training, image_heads)
 
 
 def jobs() -> dict:

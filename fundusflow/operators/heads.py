@@ -21,8 +21,8 @@ def token_logits(tokens: np.ndarray, weight: np.ndarray, bias: float) -> np.ndar
     return bias + w[tokens].sum(axis=1)
 
 
-def score_token_rows(rows: DataFrame, heads: dict, key: str = "qid") -> DataFrame:
-    """One row per (row, fold head): key, fold, z and prob = sigmoid(z)."""
+def score_token_rows(rows: DataFrame, heads: dict, key: str = "qid", label: str | None = None) -> DataFrame:
+    """One row per (row, fold head): key, the label column if named, fold, z and prob = sigmoid(z)."""
     sc = rows.sparkSession.sparkContext
     folds = sorted(heads)
     packed = sc.broadcast({f: (heads[f][0].reshape(-1), float(heads[f][1].reshape(-1)[0])) for f in folds})
@@ -45,11 +45,14 @@ def score_token_rows(rows: DataFrame, heads: dict, key: str = "qid") -> DataFram
                 out_ids.extend(ids)
                 out_fold.extend([f] * len(ids))
                 out_z.extend(z.tolist())
-            yield pa.RecordBatch.from_pydict(
-                {key: out_ids, "fold": out_fold, "z": out_z},
-                schema=pa.schema([(key, pa.string()), ("fold", pa.int32()), ("z", pa.float64())]))
-
-    scored = rows.select(key, "tokens").mapInArrow(run, f"{key} string, fold int, z double")
+            columns = {key: pa.array(out_ids, pa.string()), "fold": pa.array(out_fold, pa.int32()), "z": pa.array(out_z)}
+            if label:
+                columns[label] = pa.array(batch.column(label).to_pylist() * len(folds), pa.float64())
+            yield pa.RecordBatch.from_pydict(columns)
+
+    kept = [label] if label else []
+    schema = f"{key} string, fold int, z double" + "".join(f", {c} double" for c in kept)
+    scored = rows.select(key, "tokens", *kept).mapInArrow(run, schema)
     return scored.withColumn("prob", F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("z"))))
 
 
@@ -57,6 +60,30 @@ def dense_logits(x: np.ndarray, weight: np.ndarray, bias: np.ndarray) -> np.ndar
     return x @ weight.T + bias
 
 
+def predict_with_heads(features: DataFrame, heads: list) -> DataFrame:
+    """One row per head and image: run_id, epoch, id_code, diagnosis, predicted (first largest logit).
+
+    ``heads`` are rows of run_id, epoch, weight and bias; they are sent to every task.
+    """
+    sent = features.sparkSession.sparkContext.broadcast(
+        [(h.run_id, h.epoch, np.reshape(h.weight, (len(h.bias), -1)), np.asarray(h.bias)) for h in heads])
+
+    def run(batches):
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            x = batch.column("x").flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)
+            for run_id, epoch, weight, bias in sent.value:
+                predicted = dense_logits(x, weight, bias).argmax(axis=1)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.repeat(pa.scalar(run_id, pa.int64()), len(x)), pa.repeat(pa.scalar(epoch, pa.int32()), len(x)),
+                     batch.column("id_code"), batch.column("diagnosis"), pa.array(predicted, pa.int32())],
+                    ["run_id", "epoch", "id_code", "diagnosis", "predicted"])
+
+    schema = "run_id bigint, epoch int, id_code string, diagnosis int, predicted int"
+    return features.select("id_code", "diagnosis", "x").mapInArrow(run, schema)
+
+
 def softmax(z: np.ndarray) -> np.ndarray:
     m = z.max(axis=1, keepdims=True)
     e = np.exp(z - m)

@@ -42,6 +42,8 @@ def epoch_loss(clean_log: DataFrame) -> DataFrame:
 def loss_report(clean_log: DataFrame, every: int = 20, phase: str = "train") -> DataFrame:
     """Running-loss reports at every logged iteration i with i mod p = 0, covering i-p+1 .. i.
 
+    ``loss`` is that of the reporting batch itself.
+
     Each batch belongs to exactly one report window (the next multiple of p at or after it), so
     this is one aggregate by report, not a sliding window.
     """
@@ -50,9 +52,10 @@ def loss_report(clean_log: DataFrame, every: int = 20, phase: str = "train") ->
     rows = clean_log.where(F.col("phase") == phase).withColumn("report", report_at)
     return (rows.groupBy("run_id", "fold", "epoch", "report")
             .agg(F.max((F.col("iteration") == F.col("report")).cast("int")).alias("_logged"),
-                 F.count("loss").cast("int").alias("n_batches"), F.avg("loss").alias("mean_loss"))
+                 F.count("loss").cast("int").alias("n_batches"), F.avg("loss").alias("mean_loss"),
+                 F.max(F.when(F.col("iteration") == F.col("report"), F.col("loss"))).alias("loss"))
             .where(F.col("_logged") == 1)
-            .select("run_id", "fold", "epoch", F.col("report").alias("iteration"), "n_batches", "mean_loss"))
+            .select("run_id", "fold", "epoch", F.col("report").alias("iteration"), "n_batches", "mean_loss", "loss"))
 
 
 def validation_rows(metrics: DataFrame, phase: str = "val") -> DataFrame:
@@ -137,3 +140,46 @@ def format_metric_lines(val: DataFrame) -> DataFrame:
     line = F.concat(F.lit("Epoch: "), zero_pad(F.col("epoch") + 1), F.lit("/"), zero_pad(F.col("_n")),
                     F.lit(" | Validation "), F.col("metric_name"), F.lit(": "), value)
     return val.withColumn("_n", n).select(*RUN_KEY, "epoch", line.alias("line"))
+
+
+def _number(value, decimals: int):
+    """Fixed decimals, halves away from zero; 'nan' for null."""
+    text = F.format_string(f"%.{decimals}f", F.round(value, decimals))
+    return F.when(value.isNull() | F.isnan(value), F.lit("nan")).otherwise(text)
+
+
+def log_lines(raw_log: DataFrame, metrics: DataFrame, every: int = 20) -> DataFrame:
+    """The lines that unfolded runs print: run_id, kind ('batch', 'epoch' or 'end'), epoch, iteration, line."""
+    raw = raw_log.where(F.col("fold").isNull())
+    log = clean_batch_log(raw)
+    seconds = F.max("logged_at").cast("double") - F.min("logged_at").cast("double")
+    runs = raw.groupBy("run_id").agg((F.max("epoch") + 1).alias("epochs"), seconds.alias("seconds"))
+    sizes = log.where(F.col("phase") == "train").groupBy("run_id", "epoch").agg((F.max("iteration") + 1).alias("batches"))
+
+    def counter(column):
+        return F.coalesce(zero_pad(column), F.lit("nan"))
+
+    def of_total(value, total):
+        return F.concat(counter(F.col(value) + 1), F.lit("/"), counter(F.col(total)))
+
+    batch = F.concat(F.lit("Epoch "), of_total("epoch", "epochs"), F.lit(" | Batch: "), of_total("iteration", "batches"),
+                     F.lit(" | Cost: "), _number(F.col("loss"), 4), F.lit(" | Avg Loss: "), _number(F.col("mean_loss"), 4))
+    batches = (loss_report(log, every).join(sizes, ["run_id", "epoch"]).join(runs, "run_id")
+               .select("run_id", F.lit("batch").alias("kind"), "epoch", "iteration", batch.alias("line")))
+
+    def best(phase):
+        return F.max(F.when(F.col("phase") == phase, F.col("metric") * 100)).alias(phase)
+
+    both = (metrics.where(F.col("fold").isNull() & (F.col("metric_name") == "accuracy") & F.col("phase").isin("train", "val"))
+            .groupBy("run_id", "epoch").agg(best("train"), best("val"), F.count_distinct("phase").alias("phases"))
+            .where("phases = 2").join(runs, "run_id", "left"))
+    epoch = F.concat(F.lit("Epoch: "), of_total("epoch", "epochs"), F.lit(" Train Acc.: "), _number(F.col("train"), 2),
+                     F.lit(" | Validation Acc.: "), _number(F.col("val"), 2))
+    none = F.lit(None).cast("int")
+    epochs = both.select("run_id", F.lit("epoch").alias("kind"), "epoch", none.alias("iteration"), epoch.alias("line"))
+
+    minutes = F.floor(F.col("seconds") / 60)
+    rest = F.round(F.col("seconds") - minutes * 60).cast("int")
+    end = F.format_string("Training complete in %dm %ds", minutes, rest)
+    ends = runs.select("run_id", F.lit("end").alias("kind"), none.alias("epoch"), none.alias("iteration"), end.alias("line"))
+    return batches.unionByName(epochs).unionByName(ends)

@@ -10,6 +10,9 @@ side only does pixel arithmetic.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -153,6 +156,35 @@ def image_tensors(images: DataFrame, keep: list[str] | None = None, mean=px.NORM
     return map_rows(images.select(*cols), fn, schema)
 
 
+def resize_to(height: int, width: int, antialias: bool = True) -> Callable:
+    """A step for ``apply_steps`` that resizes an RGB image."""
+    return lambda img: px.resize(img, height, width, antialias)
+
+
+MODEL_INPUT_STEPS = (px.to_rgb, resize_to(320, 320), px.to_tensor)
+
+
+def apply_steps(images: DataFrame, steps: Sequence[Callable], keep: list[str] | None = None) -> DataFrame:
+    """Run any image steps in order, in one pass, and return ``shape`` and ``tensor`` (channel-first).
+
+    A step takes and returns a numpy array: an image (height, width, channels) of bytes, or, from
+    ``pixels.to_tensor`` on, a channel-first float tensor. An image that no step turns into a tensor
+    is returned as its bytes / 255.
+    """
+    keep = _keys(images, keep)
+
+    def fn(row):
+        img = _img(row)
+        for step in steps:
+            img = step(img)
+        if img.dtype == np.uint8:
+            img = img.transpose(2, 0, 1) / np.float32(255)
+        return [{**{k: row[k] for k in keep}, "shape": list(img.shape), "tensor": img.reshape(-1).tolist()}]
+
+    schema = _schema_with(images, keep, "shape array<int>, tensor array<float>")
+    return map_rows(images.select(*keep, *PIXEL_FIELDS), fn, schema)
+
+
 def denormalize_tensors(tensors: DataFrame, mean=px.NORM_MEAN, std=px.NORM_STD,
                         keep: list[str] | None = None) -> DataFrame:
     """Back to height-width-channel values in [0, 1]: min(1, max(0, std[c] t + mean[c]))."""

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from fundusflow.functions.scalar import argmax, cross_entropy, strict_threshold
 
@@ -86,3 +87,28 @@ def threshold_ensemble(means: DataFrame, t: float = 0.5) -> DataFrame:
 def preview(df: DataFrame, order: list[str], n: int = 5) -> DataFrame:
     """The n rows with the smallest key (a top-k, not a full sort)."""
     return df.orderBy(*order).limit(n)
+
+
+def threshold_scores(probs: DataFrame, steps: int = 100) -> DataFrame:
+    """Macro F1 at every threshold 1/steps, 2/steps .. below 1, from rows of mean_prob and label (0 or 1).
+
+    Rows are first counted by the number of thresholds they exceed, so that only ``steps`` counts per
+    label are sorted. Classes without any label or prediction do not enter the mean.
+    """
+    passed = F.greatest(F.ceil(F.col("mean_prob") * steps) - 1, F.lit(0)).cast("bigint")
+    counts = probs.groupBy(passed.alias("id")).agg(
+        F.count_if(F.col("label") == 1).alias("ones"), F.count_if(F.col("label") == 0).alias("zeros"))
+    above, everything = Window.orderBy(F.desc("id")), Window.partitionBy()
+    sums = probs.sparkSession.range(steps).join(counts, "id", "left").select(
+        "id", F.coalesce(F.sum("ones").over(above), F.lit(0)).alias("tp"),
+        F.coalesce(F.sum("zeros").over(above), F.lit(0)).alias("fp"),
+        F.sum("ones").over(everything).alias("p"), F.sum("zeros").over(everything).alias("n"))
+    errors = F.col("fp") + F.col("p") - F.col("tp")
+    hits = [F.col("tp"), F.col("n") - F.col("fp")]
+    f1 = [F.when(2 * hit + errors > 0, 2 * hit / (2 * hit + errors)) for hit in hits]
+    seen = sum(f.isNotNull().cast("int") for f in f1)
+    scores = sums.where("id > 0 and p + n > 0").select(
+        (F.col("id") / steps).alias("threshold"), (F.col("tp") + F.col("fp")).alias("n_flagged"),
+        (sum(F.coalesce(f, F.lit(0.0)) for f in f1) / seen).alias("macro_f1"))
+    best = F.row_number().over(Window.orderBy(F.desc("macro_f1"), "threshold"))
+    return scores.withColumn("chosen", best == 1)

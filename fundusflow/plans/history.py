@@ -35,7 +35,7 @@ def epoch_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def loss_report(spark: SparkSession, tables_dir: str, every: int = 20) -> DataFrame:
-    return hs.loss_report(_log(spark, tables_dir), every)
+    return hs.loss_report(_log(spark, tables_dir), every).drop("loss")
 
 
 def mark_improvements(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -58,6 +58,11 @@ def format_metric_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hs.format_metric_lines(_val(spark, tables_dir))
 
 
+def training_log_lines(spark: SparkSession, tables_dir: str, every: int = 20) -> DataFrame:
+    """The lines an image training run prints: loss reports, accuracies per epoch, elapsed time."""
+    return hs.log_lines(read_table(spark, tables_dir, "batch_losses"), read_table(spark, tables_dir, "epoch_metrics"), every)
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 CLEAN_BATCH_LOG_SQL = """

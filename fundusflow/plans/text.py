@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from fundusflow.functions.keys import seeded_hash
 from fundusflow.functions.scalar import bce_with_logits, strict_threshold
 from fundusflow.operators import heads as hd
+from fundusflow.operators import metrics as mt
 from fundusflow.operators import sampling
 from fundusflow.session import work_dir
 from fundusflow.sources import checkpoints as ck
@@ -74,9 +75,20 @@ def text_head_bce_loss(spark: SparkSession, tables_dir: str, run_id: int | None
     """Mean binary cross-entropy on logits of each fold head over the labelled questions."""
     heads = _text_run(spark, tables_dir, run_id)
     train = tokens(spark, tables_dir).where(F.col("split") == "train")
-    scored = hd.score_token_rows(train, heads).join(train.select("qid", "label"), "qid")
+    scored = hd.score_token_rows(train, heads, label="label")
     return scored.groupBy("fold").agg(
-        F.count(F.lit(1)).alias("n"), F.avg(bce_with_logits(F.col("z"), F.col("label").cast("double"))).alias("mean_loss"))
+        F.count(F.lit(1)).alias("n"), F.avg(bce_with_logits(F.col("z"), F.col("label"))).alias("mean_loss"))
+
+
+def choose_text_threshold(spark: SparkSession, tables_dir: str, run_id: int | None = None) -> DataFrame:
+    """Macro F1 of the averaged saved heads on the labelled questions at thresholds 0.01 to 0.99.
+
+    ``chosen`` marks the best threshold, the smallest one on ties.
+    """
+    train = tokens(spark, tables_dir).where(F.col("split") == "train")
+    scored = hd.score_token_rows(train, _text_run(spark, tables_dir, run_id), label="label")
+    mean_probs = scored.groupBy("qid").agg(F.avg("prob").alias("mean_prob"), F.first("label").alias("label"))
+    return mt.threshold_scores(mean_probs)
 
 
 def score_test_questions(spark: SparkSession, tables_dir: str, run_id: int | None = None, k: int = 5,

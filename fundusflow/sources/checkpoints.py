@@ -47,6 +47,23 @@ def runs_with_weight_shape(ckpts: DataFrame, shape: list[int]) -> DataFrame:
             .select("run_id").distinct())
 
 
+def complete_heads(ckpts: DataFrame, weight_shape: list[int]) -> DataFrame:
+    """run_id, epoch, weight and bias values of every head with exactly one complete row of each.
+
+    A head whose weight or bias was saved twice is ambiguous and left out. Folds are ignored.
+    """
+    def shaped(name, shape):
+        fits = F.col("shape") == F.array(*map(F.lit, shape))
+        return (F.col("name") == name) & fits & _well_formed()
+
+    named = [F.count_if(F.col("name") == name).alias(f"n_{name}") for name in PARAM_NAMES]
+    values = [F.first(F.when(shaped(name, shape), F.col("param_values")), ignorenulls=True).alias(name)
+              for name, shape in (("weight", weight_shape), ("bias", weight_shape[:1]))]
+    return (ckpts.groupBy("run_id", "epoch").agg(*named, *values)
+            .where("n_weight = 1 and n_bias = 1 and weight is not null and bias is not null")
+            .select("run_id", "epoch", "weight", "bias"))
+
+
 def default_run(ckpts: DataFrame, weight_shape: list[int]) -> int:
     """The smallest run id whose weight has the given shape (the head family to score with)."""
     row = runs_with_weight_shape(ckpts, weight_shape).agg(F.min("run_id")).collect()[0][0]

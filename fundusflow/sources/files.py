@@ -66,13 +66,17 @@ def files_in_folder(files: DataFrame, folder: str, root: str = DEFAULT_ROOT) ->
     return files.where(F.col("path").startswith(prefix) & ~rest.contains("/"))
 
 
-def read_class_folders(files: DataFrame, root: str = DEFAULT_ROOT, sorted_set: str = SORTED_SET) -> DataFrame:
-    """Index the sorted image set: label = position of the class folder name in sorted order."""
+def files_in_class_folders(files: DataFrame, root: str = DEFAULT_ROOT, sorted_set: str = SORTED_SET) -> DataFrame:
+    """'.png' files directly in the class folders of the sorted set, with their folder as ``class_name``."""
     prefix = f"{root.rstrip('/')}/{sorted_set}/"
-    pattern = "^" + re.escape(prefix) + r"([^/]+)/[^/]+$"
-    pngs = (files.where(F.col("path").startswith(prefix))
-            .select("path", F.regexp_extract("path", pattern, 1).alias("class_name"))
+    class_name = F.regexp_extract("path", "^" + re.escape(prefix) + r"([^/]+)/[^/]+$", 1)
+    return (files.where(F.col("path").startswith(prefix)).withColumn("class_name", class_name)
             .where((F.col("class_name") != "") & is_png_name(F.col("path"))))
+
+
+def read_class_folders(files: DataFrame, root: str = DEFAULT_ROOT, sorted_set: str = SORTED_SET) -> DataFrame:
+    """Index the sorted image set: label = position of the class folder name in sorted order."""
+    pngs = files_in_class_folders(files, root, sorted_set).select("path", "class_name")
     # One row per class folder present: a tiny table, ranked in one task.
     classes = (pngs.select("class_name").distinct()
                .withColumn("label", (F.dense_rank().over(Window.orderBy("class_name")) - 1).cast("int")))
