@@ -81,15 +81,6 @@ def score_screening_queue(spark: SparkSession, tables_dir: str, run_id: int | No
 
 # ---------------------------------------------------------------- gradient steps
 
-def _labelled_features(spark, tables_dir, seed=SEED):
-    """Exact split of the attached images with their unaugmented features, persisted."""
-    att = grading.attached_images(spark, tables_dir).select("id_code", "diagnosis", *PIXEL_FIELDS)
-    att = att.persist(StorageLevel.MEMORY_AND_DISK)
-    keys = att.select("id_code", "diagnosis").checkpoint(eager=True)
-    split = sampling.exact_split(keys, seed=seed).select("id_code", "split")
-    return att, split
-
-
 def _params_rows(weight: np.ndarray, bias: np.ndarray):
     rows = [("weight", i, float(v)) for i, v in enumerate(weight.reshape(-1))]
     rows += [("bias", i, float(v)) for i, v in enumerate(bias.reshape(-1))]
@@ -141,8 +132,8 @@ def fit_weighted_image_head(spark: SparkSession, tables_dir: str, iterations: in
     """Full-batch Adam on the class-weighted mean cross-entropy of the training split (weights
     N / n_class over the training rows; no resampling), then the validation predictions."""
     out = (out_dir or work_dir(spark, "weighted-head")).rstrip("/")
-    att, split = _labelled_features(spark, tables_dir, seed)
-    feats = ft.image_features(att.join(split, "id_code"), ["id_code", "diagnosis", "split"], SIZE)
+    images = grading.with_pixels(grading.split_rows(spark, tables_dir, seed=seed), grading.flat_png_files(spark, tables_dir))
+    feats = ft.image_features(images, ["id_code", "diagnosis", "split"], SIZE)
     feats = feats.persist(StorageLevel.MEMORY_AND_DISK)
     train = feats.where(F.col("split") == "train")
     weights = sampling.class_weights(train.select("diagnosis"))
@@ -154,7 +145,6 @@ def fit_weighted_image_head(spark: SparkSession, tables_dir: str, iterations: in
     result = pred.select("id_code", "diagnosis", "predicted")
     result.write.mode("overwrite").parquet(f"{out}/predictions")
     feats.unpersist()
-    att.unpersist()
     return spark.read.parquet(f"{out}/predictions")
 
 
@@ -220,7 +210,7 @@ def train_image_head(spark: SparkSession, tables_dir: str, out_dir: str, epochs:
 
     Per epoch: balanced draws of n_train rows (seeded by epoch), seeded affine augmentation of
     each draw, 16 x 16 features, ``steps_per_epoch`` Adam steps over consecutive blocks of
-    draws, then validation. Parameters are saved under out_dir on each strict improvement of
+    draws, then both the draws and the validation split are scored. Parameters are saved under out_dir on each strict improvement of
     validation accuracy; with ``early_stop`` the four-epoch rule is tested after saving and a
     16-row batch log with loss reports is written. The full state (parameters, Adam moments,
     history) is written after every epoch, and a run restarted with the same out_dir continues
@@ -229,11 +219,11 @@ def train_image_head(spark: SparkSession, tables_dir: str, out_dir: str, epochs:
     out = out_dir.rstrip("/")
     state_path = f"{out}/state"
     k, d = IMAGE_HEAD_SHAPE
-    att, split = _labelled_features(spark, tables_dir, seed)
-    images = att.join(split, "id_code").repartition("id_code").persist(StorageLevel.MEMORY_AND_DISK)
-    val = ft.image_features(images.where(F.col("split") == "val"), ["id_code", "diagnosis"], SIZE)
+    pngs = grading.flat_png_files(spark, tables_dir)
+    split = grading.split_rows(spark, tables_dir, seed=seed).checkpoint(eager=True)
+    val = ft.image_features(grading.with_pixels(split.where(F.col("split") == "val"), pngs), ["id_code", "diagnosis"], SIZE)
     val = val.withColumnRenamed("diagnosis", "y").persist(StorageLevel.MEMORY_AND_DISK)
-    train_keys = images.where(F.col("split") == "train").select("id_code", "diagnosis").checkpoint(eager=True)
+    train_keys = split.where(F.col("split") == "train").select("id_code", "diagnosis", "path")
     n_train = train_keys.count()
 
     w, b = np.zeros((k, d)), np.zeros(k)
@@ -250,15 +240,16 @@ def train_image_head(spark: SparkSession, tables_dir: str, out_dir: str, epochs:
     for epoch in range(start, epochs):
         draws = sampling.balanced_sample(train_keys, n=n_train, seed=seed, epochs=[epoch])
         per_step = -(-n_train // steps_per_epoch)
-        drawn = (draws.select("draw", "id_code")
-                 .join(images.select("id_code", "diagnosis", *PIXEL_FIELDS), "id_code")
+        drawn = (draws.select("draw", "id_code").join(train_keys, "id_code")
                  .withColumn("_aug", F.concat_ws(":", F.col("draw").cast("string"), F.col("id_code"))))
+        # Compressed files are spread by draw and then decoded: an image drawn often keeps no task busy.
+        drawn = pngs.select("path", "length", "content").join(drawn, "path").repartition("draw")
+        drawn = fl.decode_attempts(drawn, keep=["draw", "diagnosis", "_aug"], from_scan=False).where("ok")
         feats = ft.image_features(drawn, ["draw", "diagnosis"], SIZE, augment_key="_aug", seed=seed, epoch=epoch)
         feats = (feats.withColumnRenamed("diagnosis", "y")
                  .withColumn("step", (F.col("draw") / F.lit(per_step)).cast("int"))
                  .withColumn("batch", (F.col("draw") / F.lit(batch_size)).cast("bigint"))
                  .persist(StorageLevel.MEMORY_AND_DISK))
-        loss_sum = correct = seen = 0.0
         step_params = []
         for step in range(steps_per_epoch):
             step_params.append((w.copy(), b.copy()))
@@ -266,9 +257,6 @@ def train_image_head(spark: SparkSession, tables_dir: str, out_dir: str, epochs:
             n = sums[k * d + k + 2]
             if n == 0:
                 continue
-            loss_sum += sums[k * d + k]
-            correct += sums[k * d + k + 1]
-            seen += n
             theta = opt.step(_pack(w, b), sums[:k * d + k] / n)
             w, b = _unpack(theta)
         if early_stop:
@@ -276,12 +264,11 @@ def train_image_head(spark: SparkSession, tables_dir: str, out_dir: str, epochs:
                 F.lit(epoch).alias("epoch"), F.lit("train").alias("phase"),
                 F.col("batch").cast("int").alias("iteration"), "n", "loss")
             log.write.mode("overwrite").parquet(f"{out}/batch_log/epoch={epoch}")
+        for phase, rows in (("train", feats), ("val", val)):
+            scores = _evaluate(rows, w, b)
+            history.append((epoch, phase, *(None if s is None else float(s) for s in scores)))
+        val_acc = history[-1][3]
         feats.unpersist()
-        val_loss, val_acc = _evaluate(val, w, b)
-        history.append((epoch, "train", float(loss_sum / seen) if seen else None,
-                        float(correct / seen) if seen else None))
-        history.append((epoch, "val", None if val_loss is None else float(val_loss),
-                        None if val_acc is None else float(val_acc)))
         if val_acc is not None and val_acc > best_acc:
             best_acc = val_acc
             sinks.write_parameter_table(_params_table(spark, 0, epoch, w, b), f"{out}/checkpoints")
@@ -296,9 +283,7 @@ def train_image_head(spark: SparkSession, tables_dir: str, out_dir: str, epochs:
         reports.write.mode("overwrite").parquet(f"{out}/loss_reports")
     hist = spark.createDataFrame(history, "epoch int, phase string, loss double, accuracy double")
     hist.write.mode("overwrite").parquet(f"{out}/history")
-    images.unpersist()
     val.unpersist()
-    att.unpersist()
     return spark.read.parquet(f"{out}/history")
 
 
