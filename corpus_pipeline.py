@@ -2,13 +2,16 @@
 
 Every stage takes ``(spark, docs, tables)`` and returns a DataFrame, which is stored before the next stage reads it. All
 but the last return documents with all their columns. ``tables`` is the folder of Parquet tables.
+
+Rows are judged one by one, also where ids are missing or repeated. A null text counts as empty. Of rows that repeat
+both id and text, one stays. An empty table passes through all stages and gives no sequences.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundusflow.llm import exact_dedup, packing, simhash, toxicity
@@ -17,21 +20,26 @@ from fundusflow.llm.common import stored
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str, threshold: float = 0.3) -> DataFrame:
     """Keep documents that score below the threshold; the model learns from all labels but the held-out ones."""
-    texts = docs.select("doc_id", "text")
     labels = spark.read.parquet(f"{tables}/labels.parquet").where(~toxicity.held_out(F.col("doc_id")))
-    scored = toxicity.score_documents(texts, toxicity.fit(labels, texts))
+    scored = toxicity.score_documents(_by_row(docs), toxicity.fit(labels, docs.select("doc_id", "text")))
     return _without(docs, scored.where(F.col("score") >= threshold))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Of documents with identical texts, keep the one with the smallest id."""
-    return _without(docs, exact_dedup.mark_copies(docs, keep="smallest").where(~F.col("kept")))
+    """Of documents with identical texts, keep the one with the smallest id (none counts as smallest), once."""
+    rows = stored(exact_dedup.mark_copies(_by_row(docs), keep="smallest").select("doc_id", "kept"), "copies")
+    single = _without(docs, rows.where(~F.col("kept")))
+    repeated = stored(rows.where("kept").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated")
+    if repeated.isEmpty():
+        return single
+    again = single.join(repeated, _row(single) == repeated["doc_id"], "left_semi")
+    return _without(single, repeated).union(again.dropDuplicates(["doc_id", "text"]))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Of each group of near copies, keep the document with the smallest id."""
-    grouped = simhash.near_duplicates(docs, words=3, max_bits=2)
-    return _without(docs, grouped.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))))
+    grouped = simhash.near_duplicates(_by_row(docs), words=3, max_bits=2)
+    return _without(docs, grouped.where(F.col("doc_id") != F.col("component_id")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -40,8 +48,19 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, tables: str) -> DataFra
     return packing.pack(packing.token_pieces(docs, tokenizer))
 
 
+def _row(docs: DataFrame) -> Column:
+    """What tells rows apart: the id with a hash of the text, as ids may be missing or stand for several texts."""
+    return F.struct(docs["doc_id"], F.xxhash64(docs["text"]).alias("text_hash"))
+
+
+def _by_row(docs: DataFrame) -> DataFrame:
+    return docs.select(_row(docs).alias("doc_id"), "text")
+
+
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    return docs.join(stored(dropped.select("doc_id"), "dropped"), "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` but for the rows named in the ``doc_id`` of ``dropped``, which comes from ``_by_row``."""
+    dropped = stored(dropped.select("doc_id"), "dropped")
+    return docs.join(dropped, _row(docs) == dropped["doc_id"], "left_anti")
 
 
 STAGES = [
