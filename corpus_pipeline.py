@@ -21,8 +21,7 @@ from fundusflow.llm.common import stored
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str, threshold: float = 0.3) -> DataFrame:
     """Keep documents that score below the threshold; the model learns from all labels but the held-out ones."""
     labels = spark.read.parquet(f"{tables}/labels.parquet").where(~toxicity.held_out(F.col("doc_id")))
-    scored = toxicity.score_documents(_by_row(docs), toxicity.fit(labels, docs.select("doc_id", "text")))
-    return _without(docs, scored.where(F.col("score") >= threshold))
+    return toxicity.clean_documents(docs, toxicity.fit(labels, docs.select("doc_id", "text")), threshold)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -50,7 +49,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, tables: str) -> DataFra
 
 def _row(docs: DataFrame) -> Column:
     """What tells rows apart: the id with a hash of the text, as ids may be missing or stand for several texts."""
-    return F.struct(docs["doc_id"], F.xxhash64(docs["text"]).alias("text_hash"))
+    return F.struct(docs["doc_id"], F.hash(docs["text"]).alias("text_hash"))
 
 
 def _by_row(docs: DataFrame) -> DataFrame:

@@ -188,20 +188,27 @@ def fit(labelled: DataFrame, docs: DataFrame, sample_rows: int = 10_000, most_te
     terms = tuple(
         sorted(r["term"] for r in found if not any(r["term"][:n] + "*" in stems for n in STEMS if n < len(r["term"].removesuffix("*"))))
     )
-    rows = _measure(sample, terms, "toxic").collect()
-    return ToxicityModel(terms, _logistic(np.array([r["values"] for r in rows]), np.array([r["key"] for r in rows])))
+    rows = _sample_features(sample, terms).collect()
+    return ToxicityModel(terms, _logistic(np.array([r["values"] for r in rows]), np.array([r["toxic"] for r in rows])))
 
 
-def _measure(docs: DataFrame, terms: tuple[str, ...], key: str) -> DataFrame:
-    kind = docs.schema[key].dataType.simpleString()
-
+def _sample_features(sample: DataFrame, terms: tuple[str, ...]) -> DataFrame:
     def measured(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lexicon = Lexicon(terms)
         for batch in in_slices(batches, 1000):
-            values = [features(text or "", lexicon) for text in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(values, pa.list_(pa.float64()))], ["key", "values"])
+            values = _measure(batch.column("text").to_pylist(), lexicon).tolist()
+            yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array(values, pa.list_(pa.float64()))], ["toxic", "values"])
+
+    return sample.select("toxic", "text").mapInArrow(measured, "toxic int, values array<double>")
+
+
+def _measure(texts: Iterable[str | None], lexicon: Lexicon) -> np.ndarray:
+    return np.array([features(text or "", lexicon) for text in texts]).reshape(-1, 4)
 
-    return docs.select(docs[key].alias("key"), "text").mapInArrow(measured, f"key {kind}, values array<double>")
+
+def _scores(texts: pa.Array, lexicon: Lexicon, model: ToxicityModel) -> np.ndarray:
+    """Scores from 0 to 1 by the whole texts only; null counts as empty."""
+    return 1 / (1 + np.exp(-(_measure(texts.to_pylist(), lexicon) @ np.array(model.weights[:-1]) + model.weights[-1])))
 
 
 def _logistic(x: np.ndarray, y: np.ndarray, penalty: float = 0.1) -> tuple[float, ...]:
@@ -225,8 +232,25 @@ def held_out(doc_id: Column) -> Column:
 
 def score_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id`` and ``score`` (0 to 1) of every row, from its whole text only; null counts as empty."""
-    weights = F.array(*[F.lit(w) for w in model.weights[:-1]])
-    total = F.aggregate(
-        F.zip_with("values", weights, lambda v, w: v * w), F.lit(model.weights[-1]), lambda total, value: total + value
-    )
-    return _measure(docs, model.terms, "doc_id").select(F.col("key").alias("doc_id"), (1 / (1 + F.exp(-total))).alias("score"))
+
+    def scored(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lexicon = Lexicon(model.terms)
+        for batch in in_slices(batches, 1000):
+            scores = pa.array(_scores(batch.column("text"), lexicon, model), pa.float64())
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), scores], ["doc_id", "score"])
+
+    return docs.select("doc_id", "text").mapInArrow(scored, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, score double")
+
+
+def clean_documents(docs: DataFrame, model: ToxicityModel, threshold: float) -> DataFrame:
+    """The rows that score below ``threshold``, with all their columns.
+
+    Each row is judged where it is read, so that nothing is joined or shuffled and ids play no part.
+    """
+
+    def clean(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lexicon = Lexicon(model.terms)
+        for batch in in_slices(batches, 1000):
+            yield batch.filter(pa.array(_scores(batch.column("text"), lexicon, model) < threshold))
+
+    return docs.mapInArrow(clean, docs.schema)
