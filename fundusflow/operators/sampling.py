@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from fundusflow.functions.keys import hash_bucket, seeded_hash
+from fundusflow.session import ensure_checkpoint_dir
 
 DEFAULT_SEED = 42
 RANK_BUCKET_BITS = 12
@@ -24,11 +25,6 @@ RANK_BUCKET_BITS = 12
 DRAWS_PER_KEY = 1 << 14
 
 
-def hex_prefix_bucket(key: Column, digits: int = 3) -> Column:
-    """Bucket of a lower-case hex key that is monotone in the key's code-point order."""
-    return F.conv(F.rpad(F.substring(key, 1, digits), digits, "0"), 16, 10).cast("bigint")
-
-
 def global_rank(df: DataFrame, order: list[Column], bucket: Column, partition_by: list[str] = (),
                 rank_col: str = "rank", limit: int | None = None) -> DataFrame:
     """0-based rank of each row within ``partition_by`` by ``order`` (no ties allowed).
@@ -56,6 +52,22 @@ def global_rank(df: DataFrame, order: list[Column], bucket: Column, partition_by
     return out.drop("_bucket", "_offset")
 
 
+def rank_by_key(df: DataFrame, key: str, rank_col: str = "rank") -> DataFrame:
+    """0-based rank of each row by ``key``, whatever its values have in common.
+
+    Rows are cut into sorted ranges of about equal size; a row's rank is its range's offset plus its
+    place there. The ranges are checkpointed, so that both are taken from the same cut.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    placed = df.repartitionByRange(key).sortWithinPartitions(key).withColumn("_at", F.monotonically_increasing_id())
+    placed = placed.checkpoint(eager=True).withColumn("_range", F.shiftright("_at", 33))
+    counts = placed.groupBy("_range").agg(F.count("*").alias("_n"), F.min("_at").alias("_first"))
+    # One row per range, i.e. per shuffle partition.
+    before = F.sum("_n").over(Window.orderBy("_range")) - F.col("_n")
+    offsets = F.broadcast(counts.select("_range", (before - F.col("_first")).alias("_shift")))
+    return placed.join(offsets, "_range").withColumn(rank_col, F.col("_at") + F.col("_shift")).drop("_at", "_range", "_shift")
+
+
 def split_train_size(n: int, fraction: float = 0.8) -> int:
     return int(math.floor(fraction * n + 0.5))
 
@@ -170,7 +182,7 @@ def assign_batches(rows: DataFrame, size: int = 16, key: str = "id_code", shuffl
         ranked = global_rank(rows.withColumn("_h", h), [F.col("_h"), F.col(key)],
                              hash_bucket(F.col("_h"), RANK_BUCKET_BITS), rank_col="_rank").drop("_h")
     else:
-        ranked = global_rank(rows, [F.col(key)], hex_prefix_bucket(F.col(key)), rank_col="_rank")
+        ranked = rank_by_key(rows, key, rank_col="_rank")
     return ranked.select(key, (F.col("_rank") / F.lit(size)).cast("bigint").alias("batch"),
                          (F.col("_rank") % F.lit(size)).cast("int").alias("slot"))
 

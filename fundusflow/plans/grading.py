@@ -89,6 +89,17 @@ def clean_grading_manifest(spark: SparkSession, tables_dir: str, out_dir: str |
     return spark.read.parquet(f"{out}/manifest")
 
 
+def ingest_manifest_csv(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The current manifest from CSV files (``tables_dir`` is their folder, or one file).
+
+    Lines that cannot be read are written to ``<out>/rejected_lines`` with their text.
+    """
+    out = (out_dir or work_dir(spark, "csv-manifest")).rstrip("/")
+    rows, unread = mf.read_manifest_csv(spark, tables_dir)
+    unread.write.mode("overwrite").parquet(f"{out}/rejected_lines")
+    return mf.clean_grading_manifest(rows)
+
+
 def bad_manifest_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mf.bad_manifest_rows(read_table(spark, tables_dir, "grading_rows"))
 
@@ -187,11 +198,12 @@ def split_weight_draw_summary(spark: SparkSession, tables_dir: str, seed: int =
 
 def sort_images_by_grade(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                          classes=mf.GRADES) -> DataFrame:
-    """Copy each listed training image into <out>/<grade>/<id_code>.png; inputs stay in place.
+    """Copy each listed training image into <out>/<version>/<grade>/<id_code>.png; inputs stay in place.
 
     Returns the rows written (id_code, diagnosis, source_path, content). Listed ids without a
-    file are written to <out>/_listed_without_file. Writing the same rows again gives the same
-    folders, so a second run changes nothing.
+    file are written to <out>/_listed_without_file. The version depends on the rows alone: a second
+    run changes nothing, and after a regrade no old copy stands beside the new ones. The table
+    <out>/_current names the folder of the latest run.
     """
     from fundusflow.sources.sinks import write_files_by_class
 
@@ -205,7 +217,11 @@ def sort_images_by_grade(spark: SparkSession, tables_dir: str, out_dir: str | No
             .withColumn("_n", F.row_number().over(first)).where(F.col("_n") == 1).drop("_n")
             .select("id_code", "diagnosis", "source_path", "content"))
     rows = rows.checkpoint(eager=True)
-    write_files_by_class(rows, out, "diagnosis", "id_code", "content", suffix=".png")
+    digest = F.hex(F.bit_xor(F.xxhash64("id_code", "diagnosis", "content")))
+    version = rows.agg(F.concat(F.lit("v"), F.lower(F.coalesce(digest, F.lit("0")))).alias("version"))
+    folder = f"{out}/{version.first()['version']}"
+    write_files_by_class(rows, folder, "diagnosis", "id_code", "content", suffix=".png")
+    spark.createDataFrame([(folder,)], "folder string").write.mode("overwrite").parquet(f"{out}/_current")
     (manifest.join(rows.select("id_code"), "id_code", "left_anti").select("id_code", "diagnosis")
      .write.mode("overwrite").parquet(f"{out}/_listed_without_file"))
     return rows

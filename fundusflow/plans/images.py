@@ -6,6 +6,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from fundusflow.functions.keys import seeded_uniform
 from fundusflow.operators import images as im
@@ -109,12 +110,12 @@ def contact_sheets(spark: SparkSession, tables_dir: str, per_grade: int = 16, pe
                    size: int = 320) -> DataFrame:
     """One sheet per grade from its first ``per_grade`` images by id.
 
-    The first ids are chosen on keys alone (bucketed ranking, so no grade is sorted in one task)
-    before any pixel work; each sheet then gathers at most ``per_grade`` images.
+    The first ids are chosen on keys alone before any pixel work, and each task passes on only its own
+    first ``per_grade`` ids of a grade; each sheet then gathers at most that many images.
     """
     usable = grading.usable_labelled_keys(spark, tables_dir)
-    first = sampling.global_rank(usable, [F.col("id_code")], sampling.hex_prefix_bucket(F.col("id_code")),
-                                 partition_by=["diagnosis"], rank_col="slot", limit=per_grade)
+    place = F.row_number().over(Window.partitionBy("diagnosis").orderBy("id_code"))
+    first = usable.withColumn("slot", place - 1).where(F.col("slot") < per_grade)
     images = grading.with_pixels(first, grading.flat_png_files(spark, tables_dir))
     resized = im.resize(images, size, size, True, keep=["id_code", "diagnosis", "slot"])
 

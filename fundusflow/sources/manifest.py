@@ -7,20 +7,51 @@ with all its rows.
 
 from __future__ import annotations
 
+import csv
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 from pyspark.sql.window import Window
 
 from fundusflow.functions.keys import is_valid_id, normalise_id
+from fundusflow.session import ensure_checkpoint_dir
 from fundusflow.sources.tables import SCHEMAS
 
 GRADES = (0, 1, 2, 3, 4)
 
 
-def read_manifest_csv(spark: SparkSession, path: str, labelled: bool = True) -> DataFrame:
-    """Read a manifest CSV (header row) with an explicit schema; ids stay strings."""
-    schema = SCHEMAS["grading_rows"] if labelled else SCHEMAS["screening_queue"]
-    return spark.read.csv(path, header=True, schema=schema, mode="PERMISSIVE")
+def read_manifest_csv(spark: SparkSession, path: str, table: str = "grading_rows") -> tuple[DataFrame, DataFrame]:
+    """Manifest rows from one or more CSV files, and the lines that cannot be read (``file, line``).
+
+    Each file's header says which column is which; columns of the table that it lacks are null. A line with
+    too few or too many fields, or with a value that is not of its column's type, is rejected whole.
+    Times without a zone are UTC.
+    """
+    first = (spark.read.text(path).select("value", "_metadata.file_path", "_metadata.file_block_start")
+             .where("file_block_start = 0").withColumn("at", F.monotonically_increasing_id())
+             .groupBy("file_path").agg(F.min_by("value", "at").alias("header")))
+    layouts: dict[str, list[str]] = {}
+    for row in first.collect():  # one row per file
+        layouts.setdefault(row["header"], []).append(unquote(row["file_path"]))
+
+    table_schema = SCHEMAS[table]
+    reader = spark.read.options(header=True, escape='"', timeZone="UTC", columnNameOfCorruptRecord="_line")
+    parts = [spark.createDataFrame([], StructType([*table_schema, StructField("_line", StringType()), StructField("_file", StringType())]))]
+    for header, files in layouts.items():
+        names = [name.strip() for name in next(csv.reader([header.lstrip("\ufeff")]))]
+        kinds = [table_schema[n].dataType if n in table_schema.names else StringType() for n in names]
+        schema = StructType([*map(StructField, names, kinds), StructField("_line", StringType())])
+        part = reader.schema(schema).csv(files)
+        columns = [(F.col(f.name) if f.name in names else F.lit(None).cast(f.dataType)).alias(f.name) for f in table_schema]
+        parts.append(part.select(*columns, "_line", F.col("_metadata.file_path").alias("_file")))
+    # Checkpointed, as rejected lines are known only once all columns have been parsed.
+    ensure_checkpoint_dir(spark)
+    parsed = reduce(DataFrame.union, parts).checkpoint(eager=True)
+    unread = parsed.where(F.col("_line").isNotNull()).select(F.col("_file").alias("file"), F.col("_line").alias("line"))
+    return parsed.where(F.col("_line").isNull()).select(*table_schema.names), unread
 
 
 def _row_problem(nid: Column, diagnosis: Column, grades=GRADES) -> Column:

@@ -68,3 +68,10 @@ def test_batches_keep_the_short_last_batch(spark):
     assert len(sizes) == 184 and sizes[0] == 2 and sizes[-1] == 16
     first = b.where("batch = 0").orderBy("slot").collect()
     assert [r.id_code for r in first] == sorted(r.id_code for r in df.collect())[:16]
+
+
+def test_ranks_by_key_are_gapless_when_all_keys_share_a_prefix(spark):
+    rows = spark.range(5000).select(F.format_string("000000%06x", F.col("id") * 7 % 5000).alias("id_code")).repartition(7)
+    found = sampling.rank_by_key(rows, "id_code").collect()
+    assert sorted((r["id_code"], r["rank"]) for r in found) == [(f"000000{i:06x}", i) for i in range(5000)]
+    assert sampling.rank_by_key(rows.limit(0), "id_code").count() == 0
