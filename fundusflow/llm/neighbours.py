@@ -4,8 +4,8 @@ A table rotates every vector pseudo-randomly (three rounds of random signs and a
 transform) and files it under the signed axis nearest to it. A query looks into the cells of the
 axes nearest to it in each table, and what it finds there is ranked by the exact inner product.
 
-For inner products of vectors of different lengths, a further coordinate brings all candidates to the
-same length, after which the nearest direction is the largest product.
+Cells depend on directions alone. A vector much longer than most can have a large product with queries
+far from its direction, so every query is compared with all such vectors.
 
 Of equal vectors, a query can only need those with the smallest ids, so the others are set aside
 before anything is compared, and one vector shared by many rows makes no large cell.
@@ -26,6 +26,8 @@ from fundusflow.llm.common import stored
 
 #: Most candidates and queries that are compared at once.
 CANDIDATES, QUERIES = 20_000, 5_000
+#: Vectors longer than this many times the median length are compared with every query, in a cell of their own.
+LONG, LONG_CELL = 1.5, -1
 
 
 def _hadamard(x: np.ndarray) -> np.ndarray:
@@ -53,24 +55,20 @@ def nearest_axes(x: np.ndarray, tables: int, probes: int, seed: int = 7) -> np.n
     return np.concatenate(cells, axis=1).astype(np.int32)
 
 
-def _with_cells(rows: DataFrame, tables: int, probes: int, longest: float | None) -> DataFrame:
-    """One row per cell of each vector. ``longest``: the length to bring candidates to, 0 for queries, or None if all are equally long."""
+def _with_cells(rows: DataFrame, tables: int, probes: int) -> DataFrame:
+    """``id``, ``vector`` and ``cells``, the array of the cells of each vector."""
 
     def hashed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
                 vectors = batch.column("vector")
                 x = vectors.flatten().to_numpy(zero_copy_only=False).astype(float).reshape(batch.num_rows, -1)
-                if extra:
-                    missing = longest**2 - (x * x).sum(axis=1) if longest else np.zeros(len(x))
-                    x = np.column_stack([x, np.sqrt(np.maximum(missing, 0))])
                 cells = nearest_axes(x, tables, probes)
                 cells = pa.FixedSizeListArray.from_arrays(pa.array(cells.ravel()), cells.shape[1]).cast(pa.list_(pa.int32()))
                 yield pa.RecordBatch.from_arrays([batch.column("id"), vectors, cells], ["id", "vector", "cells"])
 
-    extra = longest is not None
     schema = f"id long, vector {rows.schema['vector'].dataType.simpleString()}, cells array<int>"
-    return rows.select("id", "vector").mapInArrow(hashed, schema).select("id", "vector", F.explode("cells").alias("cell"))
+    return rows.select("id", "vector").mapInArrow(hashed, schema)
 
 
 def best_of_cell(k: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
@@ -154,13 +152,14 @@ def nearest(
         usable.withColumn("copy", F.row_number().over(equal)).where(F.col("copy") <= k + 1).drop("copy", "asks"), "vectors"
     )
     queries = usable.where("asks").select("id", "vector")
-    squares = F.aggregate(vector, F.lit(0.0), lambda s, v: s + v.cast("double") * v.cast("double"))
-    low, high = candidates.select(F.min(F.sqrt(squares)), F.max(F.sqrt(squares))).first()
-    levelled = high > low * 1.001
+    length = F.sqrt(F.aggregate(vector, F.lit(0.0), lambda s, v: s + v.cast("double") * v.cast("double")))
+    median = candidates.select(F.percentile_approx(length, 0.5)).first()[0]
+    asked = F.array_append("cells", F.lit(LONG_CELL))
+    filed = F.when(length > LONG * median, F.array(F.lit(LONG_CELL))).otherwise(F.col("cells"))
     found = stored(
         _search(
-            _with_cells(queries, tables, probes, 0.0 if levelled else None),
-            _with_cells(candidates, tables, 1, high if levelled else None),
+            _with_cells(queries, tables, probes).select("id", "vector", F.explode(asked).alias("cell")),
+            _with_cells(candidates, tables, 1).select("id", "vector", F.explode(filed).alias("cell")),
             k,
         ),
         "neighbours",

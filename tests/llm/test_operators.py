@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 from itertools import accumulate
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from fundusflow.llm import chat, exact_dedup, neighbours, packing, sharding, toxicity, warc, wavelet
@@ -76,6 +77,21 @@ def test_neighbours_of_odd_vectors(spark):
     assert neighbours.nearest(vectors.limit(0), F.col("vec_id") == 0).count() == 0
 
 
+@pytest.mark.parametrize("long", [1, 40])
+def test_long_vectors_leave_the_search_sharp(spark, long):
+    x = np.random.default_rng(4).normal(size=(2000, 64))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    x[3 : 3 + long] *= 2 if long == 1 else 10
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = defaultdict(set)
+    for r in neighbours.nearest(vectors, F.col("vec_id") % 20 == 0).collect():
+        found[r["query_id"]].add(r["vec_id"])
+    scores = x[::20] @ x.T
+    scores[np.arange(100), np.arange(0, 2000, 20)] = -np.inf
+    want = np.argsort(-scores, axis=1)[:, :20]
+    assert sum(len(found[20 * i] & set(row.tolist())) for i, row in enumerate(want)) >= 0.95 * 2000
+
+
 def test_best_two_fit_replaces_the_shortest():
     # Greedy: 6 + 3 leaves a gap of 1, into which nothing fits; 2 + 2 fill the place of the 3 exactly.
     sequence, offset = packing.best_two_fit(np.array([6, 3, 2, 2]), 10)
