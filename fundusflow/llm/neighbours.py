@@ -148,9 +148,8 @@ def nearest(
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     usable = usable.where(F.size(vector) == widths[0]["width"])
     equal = Window.partitionBy("vector").orderBy("id")
-    candidates = stored(
-        usable.withColumn("copy", F.row_number().over(equal)).where(F.col("copy") <= k + 1).drop("copy", "asks"), "vectors"
-    )
+    distinct = usable.select("id", "vector").distinct()  # a repeated row takes no other id's place
+    candidates = stored(distinct.withColumn("copy", F.row_number().over(equal)).where(F.col("copy") <= k + 1).drop("copy"), "vectors")
     queries = usable.where("asks").select("id", "vector")
     length = F.sqrt(F.aggregate(vector, F.lit(0.0), lambda s, v: s + v.cast("double") * v.cast("double")))
     median = candidates.select(F.percentile_approx(length, 0.5)).first()[0]

@@ -92,6 +92,13 @@ def test_long_vectors_leave_the_search_sharp(spark, long):
     assert sum(len(found[20 * i] & set(row.tolist())) for i, row in enumerate(want)) >= 0.95 * 2000
 
 
+def test_repeated_rows_hide_no_equal_vectors(spark):
+    rows = [(1, [1.0, 0.0])] * 9 + [(i, [1.0, 0.0]) for i in range(2, 6)] + [(6, [0.0, 1.0])]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = neighbours.nearest(vectors.coalesce(1), F.col("vec_id") == 5, k=3).orderBy("rank").collect()
+    assert [(r["vec_id"], r["score"]) for r in found] == [(1, 1.0), (2, 1.0), (3, 1.0)]
+
+
 def test_best_two_fit_replaces_the_shortest():
     # Greedy: 6 + 3 leaves a gap of 1, into which nothing fits; 2 + 2 fill the place of the 3 exactly.
     sequence, offset = packing.best_two_fit(np.array([6, 3, 2, 2]), 10)
