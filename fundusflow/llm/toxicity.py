@@ -2,12 +2,16 @@
 
 The lexicon is learned from labelled documents: words, and stems that begin words, which occur in toxic
 documents far more often than chance allows. It forms a trie. A Levenshtein automaton runs along the
-trie, so that a word is matched in one walk even if it is misspelled by one letter. The walk's states
-are remembered, and most words leave the trie after two or three letters.
+trie, so that a word is matched in one walk even if it is misspelled by one letter, the first included. The
+walk's states are remembered, and most words leave the trie after a few letters.
+
+Words that clean documents share are no misspellings, such as "crash" beside "trash". Terms that rare clean
+words often come near to must be spelled right, and so must terms that few toxic documents hold.
 
 Around each match a window of words tells quotation from abuse: quotation marks and words of reporting
 count for a quotation; other matches and direct address count for abuse. A logistic regression weighs
-the matches of a document, exact and misspelled, direct and quoted.
+the matches of a document, exact and misspelled, direct and quoted, and those of rare terms by themselves: some
+are mere words of one toxic document that was copied often.
 """
 
 from __future__ import annotations
@@ -16,7 +20,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +30,12 @@ from pyspark.sql import functions as F
 from fundusflow.llm.common import in_slices, stored
 
 WORD = re.compile(r"\w+")
-SHORTEST = 4
+#: Terms with fewer letters than this must be spelled right: most short words are one letter apart.
+TOLERANT = 4
+#: So many toxic documents must hold a term for each rare clean word one letter away, or it must be spelled right.
+SUPPORT = 20
+#: Terms in less than this share of the toxic documents are rare.
+RARE = 0.02
 STEMS = range(4, 8)
 WINDOW = 6
 #: Words that a worker remembers the match of; beyond that it starts afresh.
@@ -41,21 +50,33 @@ ADDRESS = frozenset("you your du dich dein tu toi vous te eres tú usted".split(
 
 
 class Lexicon:
-    """A trie of terms with a Levenshtein automaton of distance 1. Terms that end in ``*`` are stems."""
+    """A trie of terms with a Levenshtein automaton of distance 1. Terms that end in ``*`` are stems.
+
+    Terms in ``exact`` match only if spelled right; words in ``plain`` are never taken for misspellings. ``rare``
+    holds further terms, which must be spelled right and are told apart.
+    """
 
-    def __init__(self, terms: Iterable[str]):
+    def __init__(self, terms: Iterable[str], exact: Iterable[str] = (), plain: Iterable[str] = (), rare: Iterable[str] = ()):
         self.children: list[dict[str, int]] = [{}]
-        self.word, self.stem = [False], [False]
+        self.prefix = [""]
+        # The edits allowed for the word and the stem that end at a node (-1: none ends there), and for any below it.
+        self.word, self.stem, self.below = [-1], [-1], [0]
+        exact, self.plain, self.rare = frozenset(exact), frozenset(plain), frozenset(rare)
         for term in terms:
-            node = 0
-            for letter in term.removesuffix("*"):
+            node, letters = 0, term.removesuffix("*")
+            allowed = int(len(letters) >= TOLERANT and term not in exact)
+            for letter in letters:
+                self.below[node] |= allowed
                 if letter not in self.children[node]:
                     self.children[node][letter] = len(self.children)
                     self.children.append({})
-                    self.word.append(False)
-                    self.stem.append(False)
+                    self.prefix.append(self.prefix[node] + letter)
+                    self.word.append(-1)
+                    self.stem.append(-1)
+                    self.below.append(0)
                 node = self.children[node][letter]
-            (self.stem if term.endswith("*") else self.word)[node] = True
+            self.below[node] |= allowed
+            (self.stem if term.endswith("*") else self.word)[node] = allowed
         self.states: dict[frozenset, int] = {}
         self.members: list[frozenset] = []
         self.steps: list[dict[str, int]] = []
@@ -67,34 +88,37 @@ class Lexicon:
     def _state(self, members: set[tuple[int, int]]) -> int:
         """The number of a set of (trie node, edits so far), made when it is first reached."""
         exact = {node for node, edits in members if edits == 0}
-        key = frozenset((node, edits) for node, edits in members if edits == 0 or node not in exact)
+        key = frozenset((node, edits) for node, edits in members if edits == 0 or node not in exact and self.below[node])
         if key not in self.states:
             self.states[key] = len(self.members)
             self.members.append(key)
             self.steps.append({})
-            # A letter may also be missing at the end.
-            near = {(child, 1) for node, edits in key if edits == 0 for child in self.children[node].values()}
-            self.at_end.append(min((edits for node, edits in key | near if self.word[node]), default=2))
-            self.reached.append(min((edits for node, edits in key if self.stem[node]), default=2))
+            self.at_end.append(min((edits for node, edits in self._ends(key) if edits <= self.word[node]), default=2))
+            self.reached.append(min((edits for node, edits in key if edits <= self.stem[node]), default=2))
         return self.states[key]
 
+    def _ends(self, members: frozenset) -> frozenset:
+        """The members at the end of a word, where a letter may also be missing."""
+        return members | {(child, 1) for node, edits in members if edits == 0 for child in self.children[node].values()}
+
     def _step(self, state: int, letter: str) -> int:
         reached = set()
         for node, edits in self.members[state]:
             children = self.children[node]
             if letter in children:
                 reached.add((children[letter], edits))
-            if edits == 0 and node:  # the first letter of a term must be right
+            if edits == 0:
                 reached.add((node, 1))  # a letter too many
                 for child in children.values():
                     reached.add((child, 1))  # another letter
                     if letter in self.children[child]:
                         reached.add((self.children[child][letter], 1))  # a letter too few
-        self.steps[state][letter] = found = self._state(reached) if reached else -1
+        found = self._state(reached) if reached else -1
+        self.steps[state][letter] = found = found if found >= 0 and self.members[found] else -1
         return found
 
     def match(self, word: str) -> int:
-        """The edits that turn a word into a term, 0 or 1; 2 if it takes more."""
+        """The edits that turn a word into a term, 0 or 1; 2 if it takes more; 3 if it only matches a rare term."""
         if (known := self.known.get(word)) is not None:
             return known
         state, best = self.start, 2
@@ -106,16 +130,31 @@ class Lexicon:
             best = min(best, self.reached[state])
         else:
             best = min(best, self.at_end[state])
+        if best == 1 and word in self.plain:
+            best = 2
+        if best == 2 and self.rare and not self.rare.isdisjoint([word, *(word[:n] + "*" for n in STEMS if len(word) >= n)]):
+            best = 3
         if len(self.known) > REMEMBERED:
             self.known.clear()
         self.known[word] = best
         return best
 
+    def near(self, word: str) -> set[str]:
+        """The terms that a word is one edit away from."""
+        state, found = self.start, set()
+        for letter in word:
+            following = self.steps[state].get(letter)
+            state = self._step(state, letter) if following is None else following
+            if state < 0:
+                return found
+            found.update(self.prefix[node] + "*" for node, edits in self.members[state] if edits == self.stem[node] == 1)
+        return found | {self.prefix[node] for node, edits in self._ends(self.members[state]) if edits == self.word[node] == 1}
+
 
 def features(text: str, lexicon: Lexicon) -> list[float]:
-    """Strength of the direct and quoted matches of a text, each exact and misspelled."""
+    """Strength of the direct and quoted matches of a text, each exact and misspelled, and of its rare terms."""
     lowered = text.lower()
-    edits = {word: lexicon.match(word) for word in set(WORD.findall(lowered)) if len(word) >= SHORTEST}
+    edits = {word: lexicon.match(word) for word in set(WORD.findall(lowered))}
     sums = [0.0] * 4
     if min(edits.values(), default=2) < 2:
         found = list(WORD.finditer(lowered))
@@ -128,15 +167,24 @@ def features(text: str, lexicon: Lexicon) -> list[float]:
                 reported = bool(QUOTES.search(before) and QUOTES.search(after)) or not REPORTING.isdisjoint(around)
                 abuse = 1 + 0.5 * sum(edits.get(w, 2) < 2 for w in around) + 0.5 * (not ADDRESS.isdisjoint(around))
                 sums[2 * reported + edit] += abuse
-    return [math.log1p(x) for x in sums]
+    return [math.log1p(x) for x in (*sums, list(edits.values()).count(3))]
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The lexicon's terms, and the weights of the features with the intercept last."""
+    """The lexicon's terms, and the weights of the features with the intercept last.
+
+    ``exact``, ``plain`` and ``rare`` are those of ``Lexicon``.
+    """
 
     terms: tuple[str, ...]
     weights: tuple[float, ...]
+    exact: tuple[str, ...] = ()
+    plain: tuple[str, ...] = ()
+    rare: tuple[str, ...] = ()
+
+    def lexicon(self) -> Lexicon:
+        return Lexicon(self.terms, self.exact, self.plain, self.rare)
 
 
 def _term_counts(sample: DataFrame) -> DataFrame:
@@ -146,7 +194,7 @@ def _term_counts(sample: DataFrame) -> DataFrame:
         for batch in in_slices(batches, 1000):
             counts: tuple[Counter, Counter] = Counter(), Counter()
             for row in batch.to_pylist():
-                words = {w for w in WORD.findall(row["text"].lower()) if len(w) >= SHORTEST}
+                words = set(WORD.findall(row["text"].lower()))
                 counts[row["toxic"]].update(words | {w[:n] + "*" for w in words for n in STEMS if len(w) >= n})
             terms = list(counts[0].keys() | counts[1].keys())
             columns = [pa.array(terms, pa.string()), *(pa.array([c[t] for t in terms], pa.int64()) for c in counts)]
@@ -169,7 +217,7 @@ def fit(labelled: DataFrame, docs: DataFrame, sample_rows: int = 10_000, most_te
     sizes = {row["toxic"]: row["count"] for row in sample.groupBy("toxic").count().collect()}
     total, toxic = sum(sizes.values()), sizes.get(1, 0)
     if toxic in (0, total):
-        return ToxicityModel((), (0.0, 0.0, 0.0, 0.0, math.log((toxic + 0.5) / (total - toxic + 0.5))))
+        return ToxicityModel((), (0.0, 0.0, 0.0, 0.0, 0.0, math.log((toxic + 0.5) / (total - toxic + 0.5))))
     counts = stored(_term_counts(sample), "terms")
     # How unlikely a term's share of toxic documents is by chance (Chernoff), against the number of terms tried.
     base = toxic / total
@@ -185,16 +233,48 @@ def fit(labelled: DataFrame, docs: DataFrame, sample_rows: int = 10_000, most_te
         .collect()
     )
     stems = {row["term"] for row in found if row["term"].endswith("*")}
+    # A stem covers longer stems. Whole words stay beside it, as they may allow a misspelling where the stem does not.
     terms = tuple(
-        sorted(r["term"] for r in found if not any(r["term"][:n] + "*" in stems for n in STEMS if n < len(r["term"].removesuffix("*"))))
+        sorted(
+            t for t in (r["term"] for r in found)
+            if not t.endswith("*") or not any(t[:n] + "*" in stems for n in STEMS if n < len(t) - 1)
+        )
     )
-    rows = _sample_features(sample, terms).collect()
-    return ToxicityModel(terms, _logistic(np.array([r["values"] for r in rows]), np.array([r["toxic"] for r in rows])))
+    held = {r["term"]: r["toxic"] for r in found}
+    rare = tuple(t for t in terms if held[t] < RARE * toxic)
+    terms = tuple(t for t in terms if held[t] >= RARE * toxic)
+    near = _near_words(counts, terms).collect()  # words of the sample close to a term
+    # Words of a single clean document stand for those that the sample has not seen.
+    unseen = Counter(term for row in near if row["clean"] == 1 for term in row["terms"])
+    exact = {t for t in terms if held[t] < SUPPORT * unseen[t]}
+    plain = sorted(row["term"] for row in near if row["clean"] > 1 and not exact.issuperset(row["terms"]))
+    model = ToxicityModel(terms, (), tuple(sorted(exact)), tuple(plain), rare)
+    rows = _sample_features(sample, model).collect()
+    x, y = np.array([r["values"] for r in rows]), np.array([r["toxic"] for r in rows])
+    # Misspelled insults are too few to learn from, so all documents count twice, the toxic ones once with all matches misspelled.
+    again = x.copy()
+    sums = np.expm1(x[y == 1, :4])
+    again[y == 1, :4] = np.log1p(np.column_stack([0 * sums[:, 0], sums[:, 0] + sums[:, 1], 0 * sums[:, 2], sums[:, 2] + sums[:, 3]]))
+    return replace(model, weights=_logistic(np.concatenate([x, again]), np.concatenate([y, y])))
+
+
+def _near_words(counts: DataFrame, terms: tuple[str, ...]) -> DataFrame:
+    """Words of clean documents that are one edit away from terms, with those terms."""
+
+    def compared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lexicon = Lexicon(terms)
+        for batch in batches:
+            rows = [r | {"terms": sorted(lexicon.near(r["term"]))} for r in batch.to_pylist() if lexicon.match(r["term"]) == 1]
+            schema = pa.schema([("term", pa.string()), ("clean", pa.int64()), ("terms", pa.list_(pa.string()))])
+            yield pa.RecordBatch.from_pylist(rows, schema)
+
+    words = counts.where((F.col("clean") > 0) & ~F.col("term").endswith("*")).select("term", "clean")
+    return words.mapInArrow(compared, "term string, clean long, terms array<string>")
 
 
-def _sample_features(sample: DataFrame, terms: tuple[str, ...]) -> DataFrame:
+def _sample_features(sample: DataFrame, model: ToxicityModel) -> DataFrame:
     def measured(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lexicon = Lexicon(terms)
+        lexicon = model.lexicon()
         for batch in in_slices(batches, 1000):
             values = _measure(batch.column("text").to_pylist(), lexicon).tolist()
             yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array(values, pa.list_(pa.float64()))], ["toxic", "values"])
@@ -203,7 +283,7 @@ def _sample_features(sample: DataFrame, terms: tuple[str, ...]) -> DataFrame:
 
 
 def _measure(texts: Iterable[str | None], lexicon: Lexicon) -> np.ndarray:
-    return np.array([features(text or "", lexicon) for text in texts]).reshape(-1, 4)
+    return np.array([features(text or "", lexicon) for text in texts]).reshape(-1, 5)
 
 
 def _scores(texts: pa.Array, lexicon: Lexicon, model: ToxicityModel) -> np.ndarray:
@@ -234,7 +314,7 @@ def score_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id`` and ``score`` (0 to 1) of every row, from its whole text only; null counts as empty."""
 
     def scored(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lexicon = Lexicon(model.terms)
+        lexicon = model.lexicon()
         for batch in in_slices(batches, 1000):
             scores = pa.array(_scores(batch.column("text"), lexicon, model), pa.float64())
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), scores], ["doc_id", "score"])
@@ -249,7 +329,7 @@ def clean_documents(docs: DataFrame, model: ToxicityModel, threshold: float) ->
     """
 
     def clean(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lexicon = Lexicon(model.terms)
+        lexicon = model.lexicon()
         for batch in in_slices(batches, 1000):
             yield batch.filter(pa.array(_scores(batch.column("text"), lexicon, model) < threshold))
 

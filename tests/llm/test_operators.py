@@ -162,8 +162,23 @@ def test_archives_read_back(spark, monkeypatch):
 
 def test_lexicon_tolerates_one_edit():
     lexicon = toxicity.Lexicon(["clown", "abcde*"])
-    for word, edits in {"clown": 0, "clwn": 1, "cloown": 1, "clowm": 1, "clow": 1, "clowns": 1, "klown": 2, "clo": 2, "abcdefgh": 0, "abxdefgh": 1, "abdefgh": 1}.items():
+    for word, edits in {"clown": 0, "clwn": 1, "cloown": 1, "clowm": 1, "clow": 1, "clowns": 1, "klown": 1, "lown": 1, "aclown": 1, "lowm": 2, "clo": 2, "abcdefgh": 0, "abxdefgh": 1, "abdefgh": 1}.items():
         assert lexicon.match(word) == edits, word
+    guarded = toxicity.Lexicon(["trash", "oaf", "dolt"], exact=["dolt"], plain=["crash"], rare=["churl*"])
+    for word, edits in {"trash": 0, "crash": 2, "rash": 1, "oaf": 0, "loaf": 2, "dolt": 0, "bolt": 2, "churlish": 3, "hurlish": 2}.items():
+        assert guarded.match(word) == edits, word
+
+
+def test_misspelled_first_letters_and_short_words_count(spark):
+    # Made-up texts: "zorgle" and "zog" stand for abusive words.
+    words = ["alpha", "bravo", "charlie", "delta", "echoes", "foxtrot", "of", "to", "fog"]
+    rng = np.random.default_rng(3)
+    texts = [" ".join(rng.choice(words, 12)) + ("", " zorgle", "", " zog", "")[i % 5] for i in range(400)]
+    tried = {900: "alpha 2orgle bravo", 901: "alpha orgle bravo", 902: "alpha zog bravo", 903: "alpha fog bravo"}
+    docs = spark.createDataFrame([*enumerate(texts), *tried.items()], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 5 in (1, 3))) for i in range(400)], "doc_id long, toxic int")
+    found = toxicity.score_documents(docs, toxicity.fit(labels, docs)).where("doc_id >= 900").collect()
+    assert {r["doc_id"]: r["score"] >= 0.3 for r in found} == {900: True, 901: True, 902: True, 903: False}
 
 
 def test_toxicity_learns_and_scores_odd_texts(spark):
