@@ -161,8 +161,11 @@ def links(distinct: DataFrame, max_bits: int = 2) -> DataFrame:
         .select("fp", F.explode(flips).alias("flip"))
         .select("fp", F.col("fp").bitwiseXOR(F.col("flip")).alias("at"))
     )
-    if max_bits < 2 or large.isEmpty():
+    if max_bits == 0 or large.isEmpty():  # distinct fingerprints differ
         return in_tasks.distinct()
+    if max_bits == 1:
+        members = around.where("flip = 0").select(F.col("fp").alias("b"))
+        return in_tasks.union(around.join(members, F.col("at") == F.col("b")).where("fp < b").select(F.col("fp").alias("a"), "b")).distinct()
     nearest = around.groupBy("at").agg(F.min("fp").alias("b"))
     across = around.join(nearest, "at").where("fp != b").select(F.col("fp").alias("a"), "b")
     return in_tasks.union(across).distinct()

@@ -50,6 +50,17 @@ def test_links_connect_what_brute_force_connects(spark, monkeypatch, bits, pairw
     assert [values.index(found.get(v, v)) for v in values] == want
 
 
+@pytest.mark.parametrize("bits", [1, 2])
+def test_large_cells_are_linked_across_tasks(spark, monkeypatch, bits):
+    monkeypatch.setattr(simhash, "LARGEST_CELL", 3)
+    # One bit in each 4-bit segment, so that moving it changes no bit count; base ^ 0x2 is one bit from two of them.
+    base = 0x1111111111111111
+    values = sorted({base, base ^ 0x3, base ^ 0x5, base ^ 0x9, base ^ 0x2, base ^ 0x30, base ^ 0x50})
+    edges = simhash.links(spark.createDataFrame([(v,) for v in values], "fp long"), bits)
+    found = {r["node"]: r["label"] for r in simhash.components(edges).collect()}
+    assert [values.index(found.get(v, v)) for v in values] == brute_groups(values, bits)
+
+
 def test_odd_rows(spark):
     rows = [(5, None, 1), (3, "", 1), (9, " ", 1), (None, "a b c", 2), (7, "A b\nc", 2), (7, "A b\nc", 2), (1, "x y z w", 3)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, fp int")
