@@ -7,12 +7,17 @@ that ``TOKENIZER_DIR`` names, unless a path is given.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundusflow.llm import bpe, chat, exact_dedup, neighbours, packing, sharding, simhash, toxicity, warc, wavelet
+from fundusflow.llm import (
+    bpe, centroids, chat, exact_dedup, neighbours, packing, sharding, simhash, toxicity, vector_codes, warc, wavelet,
+)
+from fundusflow.llm.common import stored
 
 TOKENIZER = "word_bpe_49k.json"
 
@@ -112,3 +117,37 @@ def chat_windows(conversations: DataFrame) -> DataFrame:
         F.sha2(target, 256).alias("loss_sha256"),
         "formatted_chars",
     )
+
+
+def _joined_sha256(values: np.ndarray) -> str:
+    return hashlib.sha256(",".join(map(str, values.ravel().tolist())).encode()).hexdigest()
+
+
+def cluster_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """All embeddings in 16 clusters, with the summed distances of each cluster and of all."""
+    assigned, found = centroids.cluster(_table(spark, tables, "embeddings"))
+    assigned = stored(assigned, "clusters")
+    sums = {row["cluster"]: row["sum"] for row in assigned.groupBy("cluster").agg(F.sum("distance").alias("sum")).collect()}
+    # One row per centroid.
+    of_cluster = spark.createDataFrame(
+        [(number, sums.get(number, 0), sum(sums.values()), _joined_sha256(values)) for number, values in enumerate(found)],
+        "cluster int, cluster_inertia long, inertia long, centroid_sha256 string",
+    )
+    return assigned.join(F.broadcast(of_cluster), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
+
+
+def compress_embeddings(spark: SparkSession, tables: str, salts: int = 32) -> DataFrame:
+    """All embeddings as codes of eight bytes, with each code's error and the summed error of its label.
+
+    A label that many rows share is joined in ``salts`` portions.
+    """
+    coded, codebooks = vector_codes.compress(_table(spark, tables, "embeddings"), keep=["label"])
+    coded = stored(coded, "vector-codes").withColumn("salt", F.pmod(F.xxhash64("vec_id"), F.lit(salts)).cast("int"))
+    sums = coded.groupBy("label").agg(F.sum("error").alias("label_error"))
+    sums = sums.select(F.col("label").alias("of_label"), "label_error", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("of_salt"))
+    same = coded["label"].eqNullSafe(sums["of_label"]) & (coded["salt"] == sums["of_salt"])
+    return coded.join(sums, same).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(_joined_sha256(codebooks)).alias("codebooks_sha256")
+    )
