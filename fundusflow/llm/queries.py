@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundusflow.llm import (
-    bpe, centroids, chat, exact_dedup, neighbours, packing, sharding, simhash, toxicity, vector_codes, warc, wavelet,
+    bpe, centroids, chat, exact_dedup, neighbours, packing, repeated_passages, sharding, simhash, toxicity, vector_codes, warc,
+    wavelet,
 )
 from fundusflow.llm.common import stored
 
@@ -138,6 +139,13 @@ def cluster_embeddings(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def remove_repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """All documents without the passages of 35 words and more that also occur elsewhere."""
+    return repeated_passages.remove_repeats(_table(spark, tables, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256")
+    )
+
+
 def compress_embeddings(spark: SparkSession, tables: str, salts: int = 32) -> DataFrame:
     """All embeddings as codes of eight bytes, with each code's error and the summed error of its label.
 
