@@ -155,6 +155,17 @@ class SuffixAutomaton:
         return found
 
 
+def _join_keys(rows: DataFrame, keys: DataFrame, on: list[str]) -> DataFrame:
+    """Join rows with a table that has one row per key and, as ``rows``, the number of rows with that key.
+
+    The at most 1000 keys that more than a thousandth of all rows share are sent to every task; only the others are shuffled.
+    """
+    least = rows.count() / 1000
+    common = F.broadcast(keys.where(F.col("rows") > least).drop("rows"))
+    others = keys.where(F.col("rows") <= least).drop("rows")
+    return rows.join(common, on).unionByName(rows.join(common, on, "left_anti").join(others, on))
+
+
 def _stretch_places(texts: DataFrame, length: int) -> DataFrame:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, names = _WordHashes(), ["anchor", "stretch", "row", "start", "windows"]
@@ -217,7 +228,8 @@ def _count_by_automata(stretches: DataFrame, length: int) -> DataFrame:
             automaton.add(words, times)
         automaton.add_up()
         found = [automaton.repeated(words, length) for _, _, words, _ in shard]
-        return pa.RecordBatch.from_pydict({"anchor": [s[0] for s in shard], "stretch": [s[1] for s in shard], "repeated": found})
+        anchors, stretches, _, rows = zip(*shard)
+        return pa.RecordBatch.from_pydict({"anchor": anchors, "stretch": stretches, "repeated": found, "rows": rows})
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, held = [], 0
@@ -233,7 +245,7 @@ def _count_by_automata(stretches: DataFrame, length: int) -> DataFrame:
             yield repeated(shard)
 
     together = stretches.repartition("anchor").sortWithinPartitions("anchor")
-    return together.mapInArrow(run, "anchor long, stretch long, repeated long")
+    return together.mapInArrow(run, "anchor long, stretch long, repeated long, rows long")
 
 
 def _count_by_window(stretches: DataFrame, length: int) -> DataFrame:
@@ -254,9 +266,10 @@ def _count_by_window(stretches: DataFrame, length: int) -> DataFrame:
             )
 
     windows = stored(stretches.mapInArrow(run, "anchor long, stretch long, times long, place int, digest binary"), "windows")
-    often = windows.groupBy("digest").agg(F.sum("times").alias("times")).where("times > 1").select("digest")
+    often = windows.groupBy("digest").agg(F.count("*").alias("rows"), F.sum("times").alias("all")).where("all > 1").drop("all")
     bits = F.bit_or(F.expr("shiftleft(1L, place)"))
-    return windows.join(often, "digest", "left_semi").groupBy("anchor", "stretch").agg(bits.alias("repeated"))
+    of_stretch = _join_keys(windows, stored(often, "repeated-windows"), ["digest"]).groupBy("anchor", "stretch")
+    return of_stretch.agg(bits.alias("repeated"), F.max("times").alias("rows"))
 
 
 def _stretch_words(batch: pa.RecordBatch, findings: list[pa.Table], length: int) -> pa.RecordBatch:
@@ -303,15 +316,16 @@ def remove_repeats(docs: DataFrame, length: int = 35, id_col: str = "doc_id", te
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.monotonically_increasing_id().alias("row"))
     texts = stored(texts, "texts")
     places = stored(_stretch_places(texts, length), "stretches")
-    often = places.groupBy("anchor").count().where("count > 1").select("anchor")
-    places = stored(places.join(often, "anchor", "left_semi"), "shared-anchors")
+    often = places.groupBy("anchor").agg(F.count("*").alias("rows")).where("rows > 1")
+    places = stored(_join_keys(places, stored(often, "anchors"), ["anchor"]), "shared-anchors")
     different = places.groupBy("anchor", "stretch").agg(
         F.count("*").alias("times"), F.min(F.struct("row", "start", "windows")).alias("first")
     )
     different = stored(different.select("anchor", "stretch", "times", "first.*"), "different-stretches")
-    surroundings = different.groupBy("anchor").agg(F.count("*").alias("surroundings"))
-    different = stored(different.join(surroundings, "anchor"), "surroundings")
-    alike = different.where("surroundings = 1").select("anchor", "stretch", F.expr("shiftleft(1L, windows) - 1").alias("repeated"))
+    surroundings = different.groupBy("anchor").agg(F.count("*").alias("surroundings"), F.count("*").alias("rows"))
+    different = stored(_join_keys(different, stored(surroundings, "surroundings"), ["anchor"]), "surrounded")
+    whole = F.expr("shiftleft(1L, windows) - 1").alias("repeated")
+    alike = different.where("surroundings = 1").select("anchor", "stretch", whole, F.col("times").alias("rows"))
     with_words = stored(
         _with_findings(
             texts,
@@ -323,7 +337,8 @@ def remove_repeats(docs: DataFrame, length: int = 35, id_col: str = "doc_id", te
     )
     repeated = alike.union(_count_by_automata(with_words.where(F.col("surroundings") <= SURROUNDINGS), length))
     repeated = repeated.union(_count_by_window(with_words.where(F.col("surroundings") > SURROUNDINGS), length))
-    found = places.join(repeated.where("repeated != 0"), ["anchor", "stretch"]).select("row", "start", "repeated")
+    repeated = stored(repeated.where("repeated != 0"), "repeated")
+    found = _join_keys(places, repeated, ["anchor", "stretch"]).select("row", "start", "repeated")
     kind = docs.schema[id_col].dataType.simpleString()
     left = _with_findings(texts, found, lambda batch, own: _kept_words(batch, own, length), f"id {kind}, n_words long, n_removed long, kept string")
     return left.withColumnRenamed("id", id_col)
