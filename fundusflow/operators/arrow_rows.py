@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -42,6 +43,12 @@ def arrow_schema(schema: T.StructType) -> pa.Schema:
     return pa.schema([pa.field(f.name, arrow_type(f.dataType), f.nullable) for f in schema.fields])
 
 
+def list_column(arrays: list[np.ndarray], dtype: type) -> pa.ListArray:
+    """A list column with the values of each array, without a Python object per value."""
+    ends = np.cumsum([0, *(array.size for array in arrays)], dtype=np.int32)
+    return pa.ListArray.from_arrays(ends, np.concatenate([array.ravel() for array in arrays]).astype(dtype, copy=False))
+
+
 def _size(v) -> int:
     if isinstance(v, (bytes, bytearray)):
         return len(v)

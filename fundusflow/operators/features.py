@@ -1,4 +1,4 @@
-"""Model inputs of the image heads, computed in one Python pass per image.
+"""Inputs and scores of the linear image heads, computed in one Python pass per image.
 
 decode -> RGB -> optional seeded affine -> antialiased resize -> normalised channel-first vector.
 Random parameters arrive as Spark columns (seeded hashes), so a recomputed partition gives the
@@ -8,78 +8,30 @@ same features.
 from __future__ import annotations
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundusflow.operators import image_pass
 from fundusflow.operators import pixels as px
 from fundusflow.operators.heads import dense_logits
-from fundusflow.operators.images import PIXEL_FIELDS, affine_parameters
-
-
-def _vector(row_h, row_w, row_c, data, size, applied=None, angle=None, shear=None):
-    img = px.to_rgb(px.as_array(row_h, row_w, row_c, data))
-    if applied:
-        img = px.affine(img, angle, shear)
-    img = px.resize(img, size, size, antialias=True)
-    return px.to_tensor(img).reshape(-1).astype(np.float64)
-
-
-def _arrow_matrix(col: pa.Array, width: int) -> np.ndarray:
-    return col.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
+from fundusflow.operators.images import affine_parameters, resize_to
 
 
 def image_features(images: DataFrame, keep: list[str], size: int = 16, augment_key: str | None = None,
                    seed: int = 42, epoch: int = 0, p: float = 0.5) -> DataFrame:
     """keep columns + x (3*size*size doubles, index c*size*size + y*size + x)."""
-    src = images
-    aug = augment_key is not None
-    if aug:
-        src = src.select("*", *affine_parameters(F.col(augment_key), seed, epoch, p))
-    cols = list(dict.fromkeys(keep + PIXEL_FIELDS + (["applied", "angle", "shear"] if aug else [])))
-    fields = [f for f in src.select(*keep).schema.fields]
-    from fundusflow.operators.arrow_rows import arrow_type
-    out_schema = pa.schema([pa.field(f.name, arrow_type(f.dataType)) for f in fields] + [pa.field("x", pa.list_(pa.float64()))])
-    ddl = ", ".join([f"{f.name} {f.dataType.simpleString()}" for f in fields] + ["x array<double>"])
-
-    def run(batches):
-        for b in batches:
-            if b.num_rows == 0:
-                continue
-            d = {c: b.column(c).to_pylist() for c in cols}
-            xs = []
-            for i in range(b.num_rows):
-                xs.append(_vector(d["height"][i], d["width"][i], d["channels"][i], d["data"][i], size,
-                                  d["applied"][i] if aug else False, d["angle"][i] if aug else None,
-                                  d["shear"][i] if aug else None).tolist())
-            out = {k: d[k] for k in keep}
-            out["x"] = xs
-            yield pa.RecordBatch.from_pydict(out, schema=out_schema)
-
-    return src.select(*cols).mapInArrow(run, ddl)
+    steps = [px.to_rgb, resize_to(size, size), px.to_tensor]
+    if augment_key is not None:
+        images = images.select("*", *affine_parameters(F.col(augment_key), seed, epoch, p))
+        steps.insert(1, image_pass.TURN)
+    return image_pass.scores(images, steps, lambda: lambda tensors: tensors, keep, "x")
 
 
 def score_images(images: DataFrame, keep: list[str], weight: np.ndarray, bias: np.ndarray, size: int = 16) -> DataFrame:
     """keep columns + logits of a linear head over the image features, fused in one pass."""
-    sc = images.sparkSession.sparkContext
-    params = sc.broadcast((weight, bias))
-    from fundusflow.operators.arrow_rows import arrow_type
-    fields = list(images.select(*keep).schema.fields)
-    out_schema = pa.schema([pa.field(f.name, arrow_type(f.dataType)) for f in fields] + [pa.field("logits", pa.list_(pa.float64()))])
-    ddl = ", ".join([f"{f.name} {f.dataType.simpleString()}" for f in fields] + ["logits array<double>"])
-    cols = list(dict.fromkeys(keep + PIXEL_FIELDS))
+    params = images.sparkSession.sparkContext.broadcast((weight, bias))
 
-    def run(batches):
-        w, bb = params.value
-        for b in batches:
-            if b.num_rows == 0:
-                continue
-            d = {c: b.column(c).to_pylist() for c in cols}
-            x = np.stack([_vector(d["height"][i], d["width"][i], d["channels"][i], d["data"][i], size)
-                          for i in range(b.num_rows)])
-            z = dense_logits(x, w, bb)
-            out = {k: d[k] for k in keep}
-            out["logits"] = z.tolist()
-            yield pa.RecordBatch.from_pydict(out, schema=out_schema)
+    def load_head():
+        return lambda tensors: dense_logits(tensors.reshape(len(tensors), -1).astype(np.float64), *params.value)
 
-    return images.select(*cols).mapInArrow(run, ddl)
+    return image_pass.scores(images, [px.to_rgb, resize_to(size, size), px.to_tensor], load_head, keep, "logits")

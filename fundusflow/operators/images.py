@@ -13,14 +13,18 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundusflow.functions.keys import seeded_uniform
+from fundusflow.operators import image_pass
 from fundusflow.operators import pixels as px
-from fundusflow.operators.arrow_rows import map_rows
+from fundusflow.operators.arrow_rows import list_column, map_rows
 
-PIXEL_FIELDS = ["height", "width", "channels", "data"]
+PIXEL_FIELDS = list(image_pass.PIXELS)
+# Tensors turned back at a time; one of 3 x 320 x 320 values has 1.2 MB.
+TENSORS_AT_ONCE = 16
 
 
 def _schema_with(df: DataFrame, keep: list[str], extra: str) -> str:
@@ -143,17 +147,7 @@ def random_affine(images: DataFrame, key: str = "path", seed: int = 42, epoch: i
 def image_tensors(images: DataFrame, keep: list[str] | None = None, mean=px.NORM_MEAN,
                   std=px.NORM_STD) -> DataFrame:
     """Channel-first normalised float tensor: shape [3, h, w], (v/255 - mean[c]) / std[c]."""
-    keep = _keys(images, keep)
-    cols = list(dict.fromkeys(keep + PIXEL_FIELDS))
-    schema = _schema_with(images, keep, "shape array<int>, tensor array<float>")
-
-    def fn(row):
-        t = px.to_tensor(px.to_rgb(_img(row)), mean, std)
-        out = {k: row[k] for k in keep}
-        out.update(shape=list(t.shape), tensor=t.reshape(-1).tolist())
-        return [out]
-
-    return map_rows(images.select(*cols), fn, schema)
+    return apply_steps(images, [px.to_rgb, lambda img: px.to_tensor(img, mean, std)], keep)
 
 
 def resize_to(height: int, width: int, antialias: bool = True) -> Callable:
@@ -165,42 +159,28 @@ MODEL_INPUT_STEPS = (px.to_rgb, resize_to(320, 320), px.to_tensor)
 
 
 def apply_steps(images: DataFrame, steps: Sequence[Callable], keep: list[str] | None = None) -> DataFrame:
-    """Run any image steps in order, in one pass, and return ``shape`` and ``tensor`` (channel-first).
-
-    A step takes and returns a numpy array: an image (height, width, channels) of bytes, or, from
-    ``pixels.to_tensor`` on, a channel-first float tensor. An image that no step turns into a tensor
-    is returned as its bytes / 255.
-    """
-    keep = _keys(images, keep)
-
-    def fn(row):
-        img = _img(row)
-        for step in steps:
-            img = step(img)
-        if img.dtype == np.uint8:
-            img = img.transpose(2, 0, 1) / np.float32(255)
-        return [{**{k: row[k] for k in keep}, "shape": list(img.shape), "tensor": img.reshape(-1).tolist()}]
-
-    schema = _schema_with(images, keep, "shape array<int>, tensor array<float>")
-    return map_rows(images.select(*keep, *PIXEL_FIELDS), fn, schema)
+    """Run any image steps in order, in one pass, and return ``shape`` and ``tensor`` (see ``image_pass.tensors``)."""
+    return image_pass.tensors(images, steps, _keys(images, keep))
 
 
 def denormalize_tensors(tensors: DataFrame, mean=px.NORM_MEAN, std=px.NORM_STD,
                         keep: list[str] | None = None) -> DataFrame:
     """Back to height-width-channel values in [0, 1]: min(1, max(0, std[c] t + mean[c]))."""
     keep = [c for c in tensors.columns if c not in ("shape", "tensor")] if keep is None else list(keep)
-    schema = _schema_with(tensors, keep, "shape array<int>, pixels array<float>")
 
-    def fn(row):
-        import numpy as np
-        shape = row["shape"]
-        t = np.asarray(row["tensor"], dtype=np.float32).reshape(shape)
-        hwc = px.denormalize(t, mean, std)
-        out = {k: row[k] for k in keep}
-        out.update(shape=[shape[1], shape[2], shape[0]], pixels=hwc.reshape(-1).tolist())
-        return [out]
-
-    return map_rows(tensors.select(*keep, "shape", "tensor"), fn, schema)
+    def run(batches):
+        for batch in batches:
+            for start in range(0, batch.num_rows, TENSORS_AT_ONCE):
+                part = batch.slice(start, TENSORS_AT_ONCE)
+                shapes = part.column("shape").to_pylist()
+                values = [t.values.to_numpy(zero_copy_only=False) for t in part.column("tensor")]
+                pixels = [px.denormalize(v.reshape(shape), mean, std) for v, shape in zip(values, shapes)]
+                turned = pa.array([[*shape[1:], shape[0]] for shape in shapes], pa.list_(pa.int32()))
+                yield pa.RecordBatch.from_arrays([*part.select(keep).columns, turned, list_column(pixels, np.float32)],
+                                                 [*keep, "shape", "pixels"])
+
+    schema = _schema_with(tensors, keep, "shape array<int>, pixels array<float>")
+    return tensors.select(*keep, "shape", "tensor").mapInArrow(run, schema)
 
 
 def channel_moments(images: DataFrame, group_cols: list[str] = (), size: tuple[int, int] | None = None,

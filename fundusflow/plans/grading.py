@@ -40,11 +40,16 @@ def usable_images(listed: DataFrame, png_files: DataFrame) -> DataFrame:
     return listed.join(first.select("id_code", "f.*"), "id_code")
 
 
+def with_files(chosen: DataFrame, png_files: DataFrame) -> DataFrame:
+    """The compressed files of chosen images, for a pass that decodes them. They meet by path; pixels are never shuffled."""
+    return png_files.select("path", "length", "content").join(chosen.drop("height", "width", "channels"), "path")
+
+
 def with_pixels(chosen: DataFrame, png_files: DataFrame) -> DataFrame:
-    """Decode the files of chosen images. The compressed files meet them by path; pixels are never shuffled."""
-    keys = chosen.drop("height", "width", "channels")
-    listed = png_files.select("path", "length", "content").join(keys, "path")
-    return fl.decode_attempts(listed, keep=keys.columns, from_scan=False).where("ok").drop("ok", "length")
+    """Decode the files of chosen images."""
+    listed = with_files(chosen, png_files)
+    keep = [name for name in listed.columns if name not in ("length", "content")]
+    return fl.decode_attempts(listed, keep=keep, from_scan=False).where("ok").drop("ok", "length")
 
 
 def usable_labelled(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -58,6 +63,11 @@ def attached_images(spark: SparkSession, tables_dir: str) -> DataFrame:
     return with_pixels(usable_labelled(spark, tables_dir), flat_png_files(spark, tables_dir))
 
 
+def attached_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Manifest rows with the compressed file of their image: path, length, content, id_code, diagnosis."""
+    return with_files(usable_labelled(spark, tables_dir), flat_png_files(spark, tables_dir))
+
+
 def usable_labelled_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(id_code, diagnosis, path) of every manifest id with a decodable training image, checkpointed.
 

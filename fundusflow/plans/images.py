@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from fundusflow.functions.keys import seeded_uniform
+from fundusflow.operators import image_pass
 from fundusflow.operators import images as im
 from fundusflow.operators import pixels as px
 from fundusflow.operators import sampling
@@ -98,12 +99,12 @@ def denormalize_tensors(spark: SparkSession, tables_dir: str, mean=px.NORM_MEAN,
 
 def model_input_tensors(spark: SparkSession, tables_dir: str, size: int = 320, augment: bool = False,
                         seed: int = SEED, epoch: int = 0) -> DataFrame:
-    """RGB, antialiased resize, optional seeded affine augmentation, normalised CHW tensor."""
-    att = grading.attached_images(spark, tables_dir).select("id_code", "diagnosis", *im.PIXEL_FIELDS)
-    resized = im.resize(att, size, size, True, keep=["id_code", "diagnosis"])
+    """RGB, antialiased resize, optional seeded affine augmentation, normalised CHW tensor, all in one Python pass."""
+    files, steps = grading.attached_files(spark, tables_dir), [px.to_rgb, im.resize_to(size, size), px.to_tensor]
     if augment:
-        resized = im.random_affine(resized, "id_code", seed, epoch, keep=["id_code", "diagnosis"])
-    return im.image_tensors(resized, keep=["id_code", "diagnosis"])
+        files = files.select("*", *im.affine_parameters(F.col("id_code"), seed, epoch))
+        steps.insert(2, image_pass.TURN)
+    return im.apply_steps(files, steps, keep=["id_code", "diagnosis"])
 
 
 def contact_sheets(spark: SparkSession, tables_dir: str, per_grade: int = 16, per_row: int = 8, pad: int = 2,

@@ -72,6 +72,26 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("shape", T.ArrayType(T.IntegerType())),
         T.StructField("param_values", T.ArrayType(T.DoubleType())),
     ]),
+    "backbone_layers": T.StructType([
+        T.StructField("layer", T.LongType()),
+        T.StructField("kind", T.StringType()),
+        T.StructField("source", T.LongType()),
+        T.StructField("plus", T.LongType()),
+        T.StructField("relu", T.BooleanType()),
+        T.StructField("stride", T.IntegerType()),
+        T.StructField("padding", T.IntegerType()),
+        T.StructField("shape", T.ArrayType(T.IntegerType())),
+        T.StructField("weight", T.ArrayType(T.FloatType())),
+        T.StructField("bias", T.ArrayType(T.FloatType())),
+    ]),
+    "convnet_units": T.StructType([
+        T.StructField("unit_id", T.LongType()),
+        T.StructField("layer", T.StringType()),
+        T.StructField("unit", T.IntegerType()),
+        T.StructField("bias", T.FloatType()),
+        T.StructField("positions", T.ArrayType(T.IntegerType())),
+        T.StructField("weights", T.ArrayType(T.FloatType())),
+    ]),
 }
 
 
