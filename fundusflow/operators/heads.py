@@ -2,19 +2,19 @@
 
 Two feature kinds are supported: dense vectors (normalised image tensors) and bags of token ids
 (each token adds its weight; padding 0 adds nothing). Parameters are broadcast to the tasks; each
-task returns its partial sums of gradients as (model, index, value) rows, which Spark adds up with
-an ordinary aggregate, so only model-sized vectors ever reach the driver.
+task returns its partial sums as one packed vector; these are added up in groups, so that few model-sized vectors reach
+the driver.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-
 def token_logits(tokens: np.ndarray, weight: np.ndarray, bias: float) -> np.ndarray:
     """z = bias + sum of weight[t] over non-zero tokens (repeats counted). tokens: (n, L)."""
     w = np.concatenate([[0.0], weight[1:]]) if weight.shape[0] > 0 else weight
@@ -90,23 +90,33 @@ def softmax(z: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=1, keepdims=True)
 
 
+#: Tasks whose sums are added up together, on the way to the driver.
+FAN_IN = 32
+PART_SCHEMA = "task int, sums binary"
+
+
 def sum_rows(parts: DataFrame, n_models: int, size: int) -> np.ndarray:
-    """Add up per-task (model, idx, value) rows into a (n_models, size) array on the driver."""
-    totals = parts.groupBy("model", "idx").agg(F.sum("value").alias("value")).collect()
-    out = np.zeros((n_models, size), dtype=np.float64)
-    for r in totals:
-        out[r.model, r.idx] = r.value
-    return out
+    """Add up per-task sums in two steps: packed vectors, one per task, then one for each of at most ``FAN_IN`` groups of tasks.
 
+    Both steps add in the order of the tasks, so that a repeated job gives the same digits.
+    """
+    def added(batches):
+        total, first = np.zeros(n_models * size), None
+        for batch in batches:
+            for task, values in zip(batch.column("task").to_pylist(), batch.column("sums")):
+                total += np.frombuffer(values.as_py())
+                first = task if first is None else first
+        if first is not None:
+            yield pa.RecordBatch.from_pydict({"task": pa.array([first], pa.int32()), "sums": [total.tobytes()]})
 
-PART_SCHEMA = "model int, idx int, value double"
+    grouped = parts.repartition(FAN_IN, F.col("task") % FAN_IN).sortWithinPartitions("task")
+    found = sorted(grouped.mapInArrow(added, PART_SCHEMA).collect(), key=lambda row: row["task"])
+    return sum((np.frombuffer(row["sums"]) for row in found), np.zeros(n_models * size)).reshape(n_models, size)
 
 
 def _emit(sums: np.ndarray):
-    models, idx = np.nonzero(np.ones_like(sums, dtype=bool))
-    return pa.RecordBatch.from_pydict(
-        {"model": models.astype(np.int32), "idx": idx.astype(np.int32), "value": sums.reshape(-1)},
-        schema=pa.schema([("model", pa.int32()), ("idx", pa.int32()), ("value", pa.float64())]))
+    task = pa.array([TaskContext.get().partitionId()], pa.int32())
+    return pa.RecordBatch.from_pydict({"task": task, "sums": [sums.tobytes()]})
 
 
 def dense_softmax_gradients(rows: DataFrame, weight: np.ndarray, bias: np.ndarray,
@@ -199,30 +209,33 @@ def token_bce_gradients(rows: DataFrame, weights: np.ndarray, biases: np.ndarray
 
 
 class Adam:
-    """Adam (Kingma and Ba, 2015) with bias correction, on numpy parameter vectors."""
+    """Adam (Kingma and Ba, 2015) with bias correction. ``slots`` and ``steps`` are its state."""
 
     def __init__(self, lr: float = 3e-5, beta1: float = 0.9, beta2: float = 0.999, eps: float = 1e-8):
         self.lr, self.beta1, self.beta2, self.eps = lr, beta1, beta2, eps
-        self.t = 0
-        self.m = None
-        self.v = None
+        self.steps, self.slots = 0, [np.zeros(1), np.zeros(1)]
 
     def step(self, params: np.ndarray, grad: np.ndarray) -> np.ndarray:
-        if self.m is None:
-            self.m = np.zeros_like(params)
-            self.v = np.zeros_like(params)
-        self.t += 1
-        self.m = self.beta1 * self.m + (1 - self.beta1) * grad
-        self.v = self.beta2 * self.v + (1 - self.beta2) * grad * grad
-        m_hat = self.m / (1 - self.beta1 ** self.t)
-        v_hat = self.v / (1 - self.beta2 ** self.t)
-        return params - self.lr * m_hat / (np.sqrt(v_hat) + self.eps)
+        self.steps += 1
+        mean, square = self.slots
+        mean = self.beta1 * mean + (1 - self.beta1) * grad
+        square = self.beta2 * square + (1 - self.beta2) * grad * grad
+        self.slots = [mean, square]
+        scale = np.sqrt(square / (1 - self.beta2 ** self.steps)) + self.eps
+        return params - self.lr / (1 - self.beta1 ** self.steps) * mean / scale
+
 
-    def state(self) -> dict:
-        return {"t": self.t, "m": self.m, "v": self.v}
+class Momentum:
+    """Gradient descent whose velocity keeps ``momentum`` of itself. ``slots`` and ``steps`` are its state."""
 
-    def restore(self, state: dict) -> None:
-        self.t, self.m, self.v = state["t"], state["m"], state["v"]
+    def __init__(self, lr: float = 0.001, momentum: float = 0.9):
+        self.lr, self.momentum = lr, momentum
+        self.steps, self.slots = 0, [np.zeros(1)]
+
+    def step(self, params: np.ndarray, grad: np.ndarray) -> np.ndarray:
+        self.steps += 1
+        self.slots = [self.momentum * self.slots[0] + grad]
+        return params - self.lr * self.slots[0]
 
 
 def token_confusion(rows: DataFrame, weights: np.ndarray, biases: np.ndarray, fold_col: str = "fold",
@@ -265,3 +278,28 @@ def binary_macro_f1(counts: np.ndarray) -> float:
         if n_true + n_pred > 0:
             scores.append(2.0 * tp_c / (n_true + n_pred))
     return float(np.mean(scores)) if scores else 0.0
+
+
+def softmax_scores(rows: DataFrame, heads: list[tuple[np.ndarray, np.ndarray]], by: str = "split", features: str = "x", label: str = "y") -> dict:
+    """Mean cross-entropy and accuracy of each head (weight, bias) in each group of rows: {(group, head): (loss, accuracy)}."""
+    sent = rows.sparkSession.sparkContext.broadcast(heads)
+
+    def run(batches):
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            x = batch.column(features).flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)
+            y = batch.column(label).to_numpy(zero_copy_only=False)
+            for head, (weight, bias) in enumerate(sent.value):
+                z = dense_logits(x, weight, bias)
+                loss = -np.log(np.maximum(softmax(z)[np.arange(len(y)), y], 1e-300))
+                yield pa.RecordBatch.from_pydict({
+                    by: batch.column(by), "head": np.full(len(y), head, np.int32), "loss": loss.astype(np.float64),
+                    "correct": (z.argmax(axis=1) == y).astype(np.float64)})
+
+    schema = f"{by} {rows.schema[by].dataType.simpleString()}, head int, loss double, correct double"
+    # Decimals add up to the same digits in any order.
+    loss = F.sum(F.col("loss").cast("decimal(28, 12)")).cast("double") / F.count("loss")
+    scored = rows.select(by, features, label).mapInArrow(run, schema).groupBy(by, "head")
+    found = scored.agg(loss.alias("loss"), F.avg("correct").alias("accuracy")).collect()
+    return {(r[by], r["head"]): (r["loss"], r["accuracy"]) for r in found}

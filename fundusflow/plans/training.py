@@ -2,14 +2,15 @@
 the epoch training loop (balanced draws, augmentation, saves on improvement, the stop rule and
 resumption).
 
-The head is linear over the 16 x 16 normalised image (768 values) with 5 outputs. Rows stay on
-executors: every step is one Spark job that returns summed gradients (model-sized) to the
-driver, where Adam updates the parameters.
+The head is linear over the 16 x 16 normalised image (768 values) with 5 outputs. Rows stay on executors. Full-batch
+steps are one Spark job each, which returns summed gradients (model-sized) to the driver; the epoch loop
+updates on small batches inside long tasks.
 """
 
 from __future__ import annotations
 
 import json
+import logging
 
 import numpy as np
 from pyspark import StorageLevel
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from fundusflow.functions.scalar import argmax
 from fundusflow.operators import features as ft
 from fundusflow.operators import heads as hd
-from fundusflow.operators import history as hs
+from fundusflow.operators import learning as ln
 from fundusflow.operators import sampling
 from fundusflow.operators.images import PIXEL_FIELDS
 from fundusflow.plans import grading
@@ -30,6 +31,8 @@ from fundusflow.sources import manifest as mf
 from fundusflow.sources import sinks
 from fundusflow.sources.tables import read_table
 
+logger = logging.getLogger(__name__)
+
 SEED = sampling.DEFAULT_SEED
 SIZE = 16
 N_CLASSES = 5
@@ -160,130 +163,82 @@ def _predict(feats: DataFrame, w: np.ndarray, b: np.ndarray) -> DataFrame:
 
 # ---------------------------------------------------------------- epoch training
 
-def _step_gradients(feats: DataFrame, w, b, step: int):
-    k, d = IMAGE_HEAD_SHAPE
-    rows = feats.where(F.col("step") == step)
-    sums = hd.dense_softmax_gradients(rows, w, b, "x", "y", n_classes=k)
-    return sums
-
+def log_batches(spark: SparkSession, path: str, epoch: int, every: int):
+    """What ``learning.train_epoch`` calls after each round: writes its batches, and a loss report every so many, under ``path``.
 
-def _evaluate(feats: DataFrame, w, b):
-    k, d = IMAGE_HEAD_SHAPE
-    sums = hd.dense_softmax_gradients(feats, w, b, "x", "y", n_classes=k)
-    n = sums[k * d + k + 2]
-    return (sums[k * d + k] / n, sums[k * d + k + 1] / n) if n else (None, None)
-
-
-def _batch_losses(feats: DataFrame, step_params: list, batch_size: int) -> DataFrame:
-    """Loss of every logged 16-row batch under the parameters of the step that used it."""
-    sc = feats.sparkSession.sparkContext
-    params = sc.broadcast(step_params)
-    import pyarrow as pa
-
-    def run(batches):
-        plist = params.value
-        for bt in batches:
-            if bt.num_rows == 0:
-                continue
-            x = bt.column("x").flatten().to_numpy(zero_copy_only=False).reshape(bt.num_rows, -1)
-            y = np.asarray(bt.column("y").to_pylist(), dtype=np.int64)
-            step = np.asarray(bt.column("step").to_pylist(), dtype=np.int64)
-            batch = np.asarray(bt.column("batch").to_pylist(), dtype=np.int64)
-            loss = np.zeros(bt.num_rows)
-            for s in np.unique(step):
-                m = step == s
-                w, b = plist[s]
-                z = hd.dense_logits(x[m], w, b)
-                mx = z.max(axis=1)
-                loss[m] = mx + np.log(np.exp(z - mx[:, None]).sum(axis=1)) - z[np.arange(m.sum()), y[m]]
-            yield pa.RecordBatch.from_pydict({"batch": batch, "loss": loss},
-                                             schema=pa.schema([("batch", pa.int64()), ("loss", pa.float64())]))
-
-    per_row = feats.select("x", "y", "step", "batch").mapInArrow(run, "batch bigint, loss double")
-    return per_row.groupBy("batch").agg(F.count(F.lit(1)).cast("int").alias("n"), F.avg("loss").alias("loss"))
-
-
-def train_image_head(spark: SparkSession, tables_dir: str, out_dir: str, epochs: int = 25, lr: float = 0.005,
-                     steps_per_epoch: int = 4, batch_size: int = 16, seed: int = SEED, early_stop: bool = False,
+    A round that is repeated after an interruption writes the same files again.
+    """
+    done = 0
+
+    def report(model: int, number: int, log: ln.BatchLog) -> None:
+        nonlocal done
+        rows = [(i, log.sizes[i], log.losses[i]) for i in range(done, len(log.losses))]
+        found = ln.loss_reports(log.losses, every, done)
+        for at, _, mean_loss, loss in found:
+            logger.info("Epoch %03d | Batch %04d | Cost: %.4f | Avg Loss: %.4f", epoch + 1, at + 1, loss, mean_loss)
+        for name, values, schema in (
+            ("batch_log", rows, "iteration int, n int, loss double"),
+            ("loss_reports", found, "iteration int, n_batches int, mean_loss double, loss double"),
+        ):
+            spark.createDataFrame(values, schema).coalesce(1).write.mode("overwrite").parquet(f"{path}/{name}/epoch={epoch}/first={done}")
+        done = len(log.losses)
+
+    return report
+
+
+def train_image_head(spark: SparkSession, tables_dir: str, out_dir: str, epochs: int = 25, lr: float = 0.001,
+                     batch_size: int = 16, seed: int = SEED, early_stop: bool = False,
                      report_every: int = 20, lookback: int = 4, stop_after_epoch: int | None = None):
     """The epoch loop shared by both training jobs; returns the history rows.
 
-    Per epoch: balanced draws of n_train rows (seeded by epoch), seeded affine augmentation of
-    each draw, 16 x 16 features, ``steps_per_epoch`` Adam steps over consecutive blocks of
-    draws, then both the draws and the validation split are scored. Parameters are saved under out_dir on each strict improvement of
-    validation accuracy; with ``early_stop`` the four-epoch rule is tested after saving and a
-    16-row batch log with loss reports is written. The full state (parameters, Adam moments,
-    history) is written after every epoch, and a run restarted with the same out_dir continues
-    from it and produces the same later rows.
+    Per epoch: balanced draws of n_train rows (seeded by epoch), seeded affine augmentation of each draw, 16 x 16
+    features, and one Adam update per ``batch_size`` draws (see ``operators.learning``). Then the validation split is
+    scored. The training row of an epoch tells loss and accuracy during its updates; with ``early_stop``, the
+    training split is scored like the validation split, every batch and a loss report every ``report_every`` batches
+    are written as they come, and the four-epoch rule is tested after saving.
+
+    Parameters are saved under out_dir on each strict improvement of validation accuracy. The full state (parameters,
+    Adam moments, history) is written after every epoch, and a run restarted with the same out_dir
+    continues from it and produces the same later rows.
     """
     out = out_dir.rstrip("/")
-    state_path = f"{out}/state"
-    k, d = IMAGE_HEAD_SHAPE
+    width = IMAGE_HEAD_SHAPE[1]
     pngs = grading.flat_png_files(spark, tables_dir)
     split = grading.split_rows(spark, tables_dir, seed=seed).checkpoint(eager=True)
-    val = ft.image_features(grading.with_pixels(split.where(F.col("split") == "val"), pngs), ["id_code", "diagnosis"], SIZE)
-    val = val.withColumnRenamed("diagnosis", "y").persist(StorageLevel.MEMORY_AND_DISK)
+    scored = split if early_stop else split.where(F.col("split") == "val")
+    ft.image_features(grading.with_files(scored, pngs), ["split", "diagnosis"], SIZE).write.mode("overwrite").parquet(f"{out}/features")
+    features = spark.read.parquet(f"{out}/features")
     train_keys = split.where(F.col("split") == "train").select("id_code", "diagnosis", "path")
     n_train = train_keys.count()
+    turns = ln.turns_of(n_train, batch_size)
 
-    w, b = np.zeros((k, d)), np.zeros(k)
-    opt = hd.Adam(lr)
-    history, start = [], 0
-    best_acc = 0.0
-    saved_state = _read_state(spark, state_path)
-    if saved_state is not None:
-        w, b, opt_state, history, best_acc, last_epoch = saved_state
-        opt.restore(opt_state)
-        start = last_epoch + 1
-    if _stopped(history, lookback) if early_stop else False:
+    learner = ln.Learner(np.zeros(N_CLASSES * (width + 1)), hd.Adam(lr))
+    history, start, best_acc = _restore(spark, f"{out}/state", learner)
+    if early_stop and _stopped(history, lookback):
         start = epochs
     for epoch in range(start, epochs):
-        draws = sampling.balanced_sample(train_keys, n=n_train, seed=seed, epochs=[epoch])
-        per_step = -(-n_train // steps_per_epoch)
-        drawn = (draws.select("draw", "id_code").join(train_keys, "id_code")
-                 .withColumn("_aug", F.concat_ws(":", F.col("draw").cast("string"), F.col("id_code"))))
-        # Compressed files are spread by draw and then decoded: an image drawn often keeps no task busy.
-        drawn = pngs.select("path", "length", "content").join(drawn, "path").repartition("draw")
-        drawn = fl.decode_attempts(drawn, keep=["draw", "diagnosis", "_aug"], from_scan=False).where("ok")
-        feats = ft.image_features(drawn, ["draw", "diagnosis"], SIZE, augment_key="_aug", seed=seed, epoch=epoch)
-        feats = (feats.withColumnRenamed("diagnosis", "y")
-                 .withColumn("step", (F.col("draw") / F.lit(per_step)).cast("int"))
-                 .withColumn("batch", (F.col("draw") / F.lit(batch_size)).cast("bigint"))
-                 .persist(StorageLevel.MEMORY_AND_DISK))
-        step_params = []
-        for step in range(steps_per_epoch):
-            step_params.append((w.copy(), b.copy()))
-            sums = _step_gradients(feats, w, b, step)
-            n = sums[k * d + k + 2]
-            if n == 0:
-                continue
-            theta = opt.step(_pack(w, b), sums[:k * d + k] / n)
-            w, b = _unpack(theta)
-        if early_stop:
-            log = _batch_losses(feats, step_params, batch_size).select(
-                F.lit(epoch).alias("epoch"), F.lit("train").alias("phase"),
-                F.col("batch").cast("int").alias("iteration"), "n", "loss")
-            log.write.mode("overwrite").parquet(f"{out}/batch_log/epoch={epoch}")
-        for phase, rows in (("train", feats), ("val", val)):
-            scores = _evaluate(rows, w, b)
-            history.append((epoch, phase, *(None if s is None else float(s) for s in scores)))
+        draws = sampling.balanced_sample(train_keys, n=n_train, seed=seed, epochs=[epoch]).select("draw", "id_code")
+        drawn = draws.join(train_keys, "id_code").withColumn("aug", F.concat_ws(":", F.col("draw").cast("string"), F.col("id_code")))
+        # Compressed files are dealt by turn and then decoded: an image drawn often keeps no task busy.
+        turn = F.floor(F.col("draw") / (batch_size * ln.BATCHES_PER_TURN))
+        drawn = ln.in_turns(pngs.select("path", "content").join(drawn, "path"), turn, F.col("draw"), turns)
+        rows = ft.image_features(drawn, ["model", "turn", "place", "diagnosis"], SIZE, augment_key="aug", seed=seed, epoch=epoch)
+        report = log_batches(spark, out, epoch, report_every) if early_stop else None
+        log = ln.train_epoch(rows.withColumnRenamed("diagnosis", "y"), turns, {0: [learner]}, ln.softmax_gradient, ["x", "y"],
+                             batch_size, report)[0][0]
+        scores = hd.softmax_scores(features, [ln.head_of(learner.theta, width)], label="diagnosis")
+        train = scores.get(("train", 0)) if early_stop else (log.mean_loss(), log.accuracy())
+        for phase, found in (("train", train), ("val", scores.get(("val", 0)))):
+            history.append((epoch, phase, *(found or (None, None))))
         val_acc = history[-1][3]
-        feats.unpersist()
         if val_acc is not None and val_acc > best_acc:
             best_acc = val_acc
-            sinks.write_parameter_table(_params_table(spark, 0, epoch, w, b), f"{out}/checkpoints")
-        _write_state(spark, state_path, w, b, opt.state(), history, best_acc, epoch)
-        if stop_after_epoch is not None and epoch == stop_after_epoch:
+            sinks.write_parameter_table(_params_table(spark, 0, epoch, *ln.head_of(learner.theta, width)), f"{out}/checkpoints")
+        _save(spark, f"{out}/state", learner, history, best_acc, epoch)
+        if epoch == stop_after_epoch or (early_stop and _stopped(history, lookback)):
             break
-        if early_stop and _stopped(history, lookback):
-            break
-    if early_stop and parquet_exists(spark, f"{out}/batch_log"):
-        reports = hs.loss_report(spark.read.parquet(f"{out}/batch_log").withColumn("run_id", F.lit(0).cast("bigint"))
-                                 .withColumn("fold", F.lit(None).cast("int")), report_every)
-        reports.write.mode("overwrite").parquet(f"{out}/loss_reports")
     hist = spark.createDataFrame(history, "epoch int, phase string, loss double, accuracy double")
     hist.write.mode("overwrite").parquet(f"{out}/history")
-    val.unpersist()
     return spark.read.parquet(f"{out}/history")
 
 
@@ -294,40 +249,36 @@ def _stopped(history, lookback=4) -> bool:
     return accs[-1] < min(accs[-1 - lookback:-1])
 
 
-def _write_state(spark, path, w, b, opt_state, history, best_acc, epoch):
-    """Parameters, Adam moments and history after ``epoch``, one folder per epoch."""
-    payload = json.dumps({"w": w.tolist(), "b": b.tolist(), "t": opt_state["t"],
-                          "m": opt_state["m"].tolist(), "v": opt_state["v"].tolist(),
-                          "history": history, "best": best_acc, "epoch": epoch})
-    spark.createDataFrame([(epoch, payload)], "epoch int, state string").write.mode("overwrite").parquet(
-        f"{path}/epoch={epoch}")
+def _save(spark: SparkSession, path: str, learner: ln.Learner, history: list, best: float, epoch: int) -> None:
+    """Parameters, optimiser state and history after ``epoch``, one folder per epoch."""
+    state = {"theta": learner.theta.tolist(), "slots": [slot.tolist() for slot in learner.optimizer.slots],
+             "steps": learner.optimizer.steps, "history": history, "best": best}
+    spark.createDataFrame([(json.dumps(state),)], "state string").write.mode("overwrite").parquet(f"{path}/epoch={epoch}")
 
 
-def _read_state(spark, path):
+def _restore(spark: SparkSession, path: str, learner: ln.Learner) -> tuple[list, int, float]:
+    """Bring a learner to the latest saved state; returns history, next epoch and best accuracy."""
     if not parquet_exists(spark, path):
-        return None
-    df = spark.read.parquet(path)
-    rows = df.orderBy(F.col("epoch").desc()).limit(1).collect()
-    if not rows:
-        return None
-    s = json.loads(rows[0].state)
-    opt_state = {"t": s["t"], "m": np.asarray(s["m"]), "v": np.asarray(s["v"])}
-    history = [tuple(h) for h in s["history"]]
-    return np.asarray(s["w"]), np.asarray(s["b"]), opt_state, history, s["best"], s["epoch"]
-
-
-def train_grade_classifier(spark: SparkSession, tables_dir: str, epochs: int = 25, lr: float = 0.005,
-                           steps_per_epoch: int = 4, seed: int = SEED, out_dir: str | None = None) -> DataFrame:
+        return [], 0, 0.0
+    row = spark.read.parquet(path).orderBy(F.col("epoch").desc()).first()
+    state = json.loads(row["state"])
+    learner.theta = np.array(state["theta"])
+    learner.optimizer.slots, learner.optimizer.steps = [np.array(slot) for slot in state["slots"]], state["steps"]
+    return [tuple(h) for h in state["history"]], row["epoch"] + 1, state["best"]
+
+
+def train_grade_classifier(spark: SparkSession, tables_dir: str, epochs: int = 25, lr: float = 0.001,
+                           batch_size: int = 16, seed: int = SEED, out_dir: str | None = None) -> DataFrame:
     """Loss and accuracy per epoch and phase of the balanced, augmented training of the head."""
     out = out_dir or work_dir(spark, "grade-classifier")
-    return train_image_head(spark, tables_dir, out, epochs, lr, steps_per_epoch, seed=seed)
+    return train_image_head(spark, tables_dir, out, epochs, lr, batch_size, seed)
 
 
-def train_with_early_stop(spark: SparkSession, tables_dir: str, epochs: int = 25, lr: float = 0.005,
-                          steps_per_epoch: int = 4, seed: int = SEED, out_dir: str | None = None) -> DataFrame:
+def train_with_early_stop(spark: SparkSession, tables_dir: str, epochs: int = 25, lr: float = 0.001,
+                          batch_size: int = 16, seed: int = SEED, out_dir: str | None = None) -> DataFrame:
     """As train_grade_classifier, plus batch loss reports, the four-epoch stop rule and resume."""
     out = out_dir or work_dir(spark, "grade-classifier-stop")
-    return train_image_head(spark, tables_dir, out, epochs, lr, steps_per_epoch, seed=seed, early_stop=True)
+    return train_image_head(spark, tables_dir, out, epochs, lr, batch_size, seed, early_stop=True)
 
 
 # ---------------------------------------------------------------- streaming entry points

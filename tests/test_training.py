@@ -2,8 +2,10 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from fundusflow.operators import heads as hd
+from fundusflow.operators import learning as ln
 from fundusflow.plans import training
 
 
@@ -41,6 +43,55 @@ def test_resumed_training_gives_the_same_rows_and_the_stop_rule_holds(spark, sf0
     for ra, rb in zip(a, b):
         assert ra[:2] == rb[:2]
         assert ra[2] == pytest.approx(rb[2], rel=1e-9) and ra[3] == pytest.approx(rb[3], rel=1e-9)
+    # Every batch of 16 draws is logged, and reports cover the batches that were trained on.
+    log = spark.read.parquet(os.path.join(scratch, "a", "batch_log")).where("epoch = 1").orderBy("iteration").collect()
+    n_train = whole.sparkSession.read.parquet(os.path.join(scratch, "a", "features")).where("split = 'train'").count()
+    assert sum(r.n for r in log) == n_train and [r.iteration for r in log] == list(range(-(-n_train // 16)))
+    report = spark.read.parquet(os.path.join(scratch, "a", "loss_reports")).where("epoch = 1").first()
+    assert (report.iteration, report.n_batches, report.mean_loss, report.loss) == (0, 1, log[0].loss, log[0].loss)
     accs = [r.accuracy for r in sorted(whole.where("phase = 'val'").collect(), key=lambda r: r.epoch)]
     for i in range(4, len(accs) - 1):
         assert not accs[i] < min(accs[i - 4:i])
+
+
+def plain_training(batches, theta, lr):
+    opt = hd.Adam(lr)
+    for batch in batches:
+        theta = opt.step(theta, ln.softmax_gradient(theta, batch)[0])
+    return theta
+
+
+def test_turns_update_on_every_batch_and_are_averaged(spark, monkeypatch):
+    monkeypatch.setattr(ln, "BATCHES_PER_TURN", 3)
+    rng = np.random.default_rng(4)
+    x, y = rng.normal(size=(203, 7)), rng.integers(0, 3, 203)
+    rows = spark.createDataFrame([(i, x[i].tolist(), int(y[i])) for i in rng.permutation(203).tolist()], "id int, x array<double>, y int")
+    batches = [{"x": x[i : i + 4], "y": y[i : i + 4]} for i in range(0, 203, 4)]
+    turns = ln.turns_of(203, 4)
+    assert turns == 17
+    for at_once in (64, 5):
+        monkeypatch.setattr(ln, "TURNS_AT_ONCE", at_once)
+        learners = {0: [ln.Learner(np.zeros(24), hd.Adam(0.1)), ln.Learner(np.ones(24), hd.Adam(0.1))]}
+        log = ln.train_epoch(ln.in_turns(rows, F.floor(F.col("id") / 12), F.col("id"), turns), turns, learners, ln.softmax_gradient, ["x", "y"], 4)
+        assert log[0][0].sizes == [4] * 50 + [3] and log[0][0].losses[0] == pytest.approx(np.log(3))
+        if at_once == 64:
+            ends = [plain_training(batches[t : t + 3], np.ones(24), 0.1) for t in range(0, 51, 3)]
+            assert learners[0][1].theta == pytest.approx(np.average(ends, axis=0, weights=[12] * 16 + [11]))
+
+
+def test_slopes_match_finite_differences():
+    rng = np.random.default_rng(5)
+    dense = {"x": rng.normal(size=(6, 4)), "y": rng.integers(0, 3, 6)}
+    tokens = {"tokens": rng.integers(0, 9, (6, 5)), "label": rng.integers(0, 2, 6).astype(float)}
+    for gradient, batch, size in ((ln.softmax_gradient, dense, 15), (ln.token_gradient, tokens, 10)):
+        theta = rng.normal(size=size)
+        slope = gradient(theta, batch)[0]
+        for at in range(size):
+            moved = np.eye(size)[at] * 1e-6
+            assert slope[at] == pytest.approx((gradient(theta + moved, batch)[1] - gradient(theta - moved, batch)[1]) / 2e-6, abs=1e-5)
+
+
+def test_loss_reports_cover_the_batches_since_the_last():
+    losses = [float(i) for i in range(45)]
+    assert ln.loss_reports(losses) == [(0, 1, 0.0, 0.0), (20, 20, 10.5, 20.0), (40, 20, 30.5, 40.0)]
+    assert ln.loss_reports(losses, start=21) == [(40, 20, 30.5, 40.0)]
