@@ -14,6 +14,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundusflow.operators.arrow_rows import list_column
+
 
 def token_logits(tokens: np.ndarray, weight: np.ndarray, bias: float) -> np.ndarray:
     """z = bias + sum of weight[t] over non-zero tokens (repeats counted). tokens: (n, L)."""
@@ -119,6 +121,23 @@ def _emit(sums: np.ndarray):
     return pa.RecordBatch.from_pydict({"task": task, "sums": [sums.tobytes()]})
 
 
+def feature_spread(rows: DataFrame, features: str = "x") -> tuple[np.ndarray, np.ndarray]:
+    """Mean and population deviation of each feature over all rows; empty without rows."""
+    first = rows.select(F.size(features).alias("n")).first()
+    width = first["n"] if first else 0
+
+    def run(batches):
+        sums = np.zeros((3, width))
+        for batch in batches:
+            x = batch.column(0).flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(batch.num_rows, width)
+            sums += np.stack([x.sum(axis=0), (x * x).sum(axis=0), np.full(width, len(x))])
+        yield _emit(sums)
+
+    total, squares, count = sum_rows(rows.select(features).mapInArrow(run, PART_SCHEMA), 3, width)
+    mean = total / count
+    return mean, np.sqrt(np.maximum(squares / count - mean * mean, 0))
+
+
 def dense_softmax_gradients(rows: DataFrame, weight: np.ndarray, bias: np.ndarray,
                             features: str = "x", label: str = "y", sample_weight: str | None = None,
                             n_classes: int = 5) -> np.ndarray:
@@ -164,50 +183,6 @@ def dense_softmax_gradients(rows: DataFrame, weight: np.ndarray, bias: np.ndarra
     return sum_rows(parts, 1, size)[0]
 
 
-def token_bce_gradients(rows: DataFrame, weights: np.ndarray, biases: np.ndarray, fold_col: str = "fold",
-                        label: str = "label", batch_col: str | None = None, batch: int | None = None) -> np.ndarray:
-    """Gradient sums of k binary token heads at once, each over the rows outside its own fold.
-
-    weights: (k, V), biases: (k,). Returns (k, V + 3): [grad_weight (V), grad_bias, loss_sum, n].
-    Rows whose fold equals the model's are its validation rows and are skipped for it, so one
-    scan trains every fold model of a cross-validation.
-    """
-    sc = rows.sparkSession.sparkContext
-    params = sc.broadcast((weights, biases))
-    k, v = weights.shape
-    if batch_col is not None:
-        rows = rows.where(F.col(batch_col) == batch)
-
-    def run(batches):
-        w, b = params.value
-        acc = np.zeros((k, v + 3), dtype=np.float64)
-        for bt in batches:
-            if bt.num_rows == 0:
-                continue
-            toks = np.asarray(bt.column("tokens").to_pylist(), dtype=np.int64)
-            y = np.asarray(bt.column(label).to_pylist(), dtype=np.float64)
-            fold = np.asarray(bt.column(fold_col).to_pylist(), dtype=np.int64)
-            nz = toks > 0
-            for m in range(k):
-                use = fold != m
-                if not use.any():
-                    continue
-                t, yy, mask = toks[use], y[use], nz[use]
-                wm = w[m].copy()
-                wm[0] = 0.0
-                z = b[m] + wm[t].sum(axis=1)
-                p = 1.0 / (1.0 + np.exp(-z))
-                r = p - yy
-                acc[m, :v] += np.bincount(t[mask], weights=np.repeat(r, mask.sum(axis=1)), minlength=v)[:v]
-                acc[m, v] += r.sum()
-                acc[m, v + 1] += float((np.maximum(z, 0) - z * yy + np.log1p(np.exp(-np.abs(z)))).sum())
-                acc[m, v + 2] += len(yy)
-        yield _emit(acc)
-
-    parts = rows.select("tokens", label, fold_col).mapInArrow(run, PART_SCHEMA)
-    return sum_rows(parts, k, v + 3)
-
-
 class Adam:
     """Adam (Kingma and Ba, 2015) with bias correction. ``slots`` and ``steps`` are its state."""
 
@@ -303,3 +278,27 @@ def softmax_scores(rows: DataFrame, heads: list[tuple[np.ndarray, np.ndarray]],
     scored = rows.select(by, features, label).mapInArrow(run, schema).groupBy(by, "head")
     found = scored.agg(loss.alias("loss"), F.avg("correct").alias("accuracy")).collect()
     return {(r[by], r["head"]): (r["loss"], r["accuracy"]) for r in found}
+
+
+def head_logits(rows: DataFrame, weight: np.ndarray, bias: np.ndarray, keep: list[str], features: str = "x",
+                head: str | None = None) -> DataFrame:
+    """``keep`` columns and the ``logits`` of a linear head; with ``head``, that column says which of several scores a row."""
+    sent = rows.sparkSession.sparkContext.broadcast((weight, bias))
+    schema = ", ".join([*(f"`{name}` {rows.schema[name].dataType.simpleString()}" for name in keep), "logits array<double>"])
+
+    def run(batches):
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            x = batch.column(features).flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)
+            weights, biases = sent.value
+            if head is None:
+                z = dense_logits(x, weights, biases)
+            else:
+                own = batch.column(head).to_numpy(zero_copy_only=False)
+                z = np.empty((len(x), biases.shape[1]))
+                for number in np.unique(own):
+                    z[own == number] = dense_logits(x[own == number], weights[number], biases[number])
+            yield pa.RecordBatch.from_arrays([*batch.select(keep).columns, list_column(list(z), np.float64)], [*keep, "logits"])
+
+    return rows.select(*dict.fromkeys([*keep, features])).mapInArrow(run, schema)

@@ -22,6 +22,8 @@ PIXELS = ("height", "width", "channels", "data")
 #: Bytes of prepared images that are held at a time, unless one image is larger.
 BATCH_BYTES = 16 << 20
 
+MOST_TASKS = 20_000
+
 #: Takes images (n, ...) and returns as many rows of numbers.
 Model = Callable[[np.ndarray], np.ndarray]
 _models: dict[str, Model] = {}
@@ -42,6 +44,11 @@ def maybe_turned(image: np.ndarray, applied: bool, angle: float | None, shear: f
 TURN = FromRow(maybe_turned, ("applied", "angle", "shear"))
 
 
+def spread(files: DataFrame, count: int, per_task: int = 64) -> DataFrame:
+    """``count`` compressed files in tasks of about ``per_task``, for steps or models that take long."""
+    return files.repartition(min(-(-count // per_task), MOST_TASKS) or 1, "path")
+
+
 def _source(images: DataFrame) -> list[str]:
     return ["content"] if "content" in images.columns else list(PIXELS)
 

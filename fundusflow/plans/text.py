@@ -5,13 +5,13 @@ and the cross-validated training of binary token heads.
 from __future__ import annotations
 
 import numpy as np
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundusflow.functions.keys import seeded_hash
 from fundusflow.functions.scalar import bce_with_logits, strict_threshold
 from fundusflow.operators import heads as hd
+from fundusflow.operators import learning as ln
 from fundusflow.operators import metrics as mt
 from fundusflow.operators import sampling
 from fundusflow.session import work_dir
@@ -111,50 +111,42 @@ def score_test_questions(spark: SparkSession, tables_dir: str, run_id: int | Non
 def _fold_rows(spark, tables_dir, k, seed):
     tt = tokens(spark, tables_dir).checkpoint(eager=True)
     train = sampling.stratified_folds(tt.where(F.col("split") == "train"), "qid", "label", k, seed)
-    train = train.select("qid", "tokens", "label", "fold").persist(StorageLevel.MEMORY_AND_DISK)
+    train = train.select("qid", "tokens", "label", "fold").checkpoint(eager=True)
     test = tt.where(F.col("split") == "test").select("qid", "tokens")
-    return tt, train, test
+    return train, test
 
 
-def fit_fold_heads(train: DataFrame, k: int = 5, epochs: int = 10, steps_per_epoch: int = 4, lr: float = 0.2,
+def fit_fold_heads(train: DataFrame, k: int = 5, epochs: int = 10, batch_size: int = 16, lr: float = 0.2,
                    seed: int = SEED, vocab: int = tk.VOCAB):
-    """Train k binary token heads at once (model m on the rows outside fold m).
+    """Train k binary token heads side by side (model m on the rows outside fold m).
 
-    Each epoch reshuffles rows into ``steps_per_epoch`` global batches by a seeded hash; each
-    step is one Spark job that returns the summed gradients of all k models. After each epoch,
-    every model is scored on its own fold; its parameters are kept when validation macro F1
-    strictly beats the best so far (which starts at 0). Returns (best heads, history rows).
+    Each epoch shuffles the rows by a seeded hash and makes one Adam update per ``batch_size`` rows of a model (see
+    ``operators.learning``). After it, every model is scored on its own fold; its parameters are kept when validation
+    macro F1 strictly beats the best so far (which starts at 0). Returns (best heads, history rows).
     """
-    w = np.zeros((k, vocab))
-    b = np.zeros(k)
-    opts = [hd.Adam(lr) for _ in range(k)]
-    best = {m: (w[m].copy(), b[m], -1) for m in range(k)}
+    head = ln.TokenHead(vocab)
+    learners = {m: [ln.Learner(np.zeros(head.size), hd.Adam(lr))] for m in range(k)}
+    best = {m: (*head.weights(np.zeros(head.size)), -1) for m in range(k)}
     best_f1 = np.zeros(k)
     history = []
+    others = F.array_remove(F.sequence(F.lit(0), F.lit(k - 1)), F.col("fold"))
+    rows = train.select("qid", "tokens", "label", F.explode(others).alias("model"))
+    turns = ln.turns_of(train.count(), batch_size)
     for epoch in range(epochs):
-        batch = F.pmod(seeded_hash(seed, "text-batch", F.lit(epoch), F.col("qid")), F.lit(steps_per_epoch))
-        rows = train.withColumn("_batch", batch)
-        step_losses = [[] for _ in range(k)]
-        for step in range(steps_per_epoch):
-            sums = hd.token_bce_gradients(rows, w, b, batch_col="_batch", batch=step)
-            for m in range(k):
-                n = sums[m, vocab + 2]
-                if n == 0:
-                    continue
-                theta = np.concatenate([w[m], [b[m]]])
-                grad = np.concatenate([sums[m, :vocab], [sums[m, vocab]]]) / n
-                theta = opts[m].step(theta, grad)
-                w[m], b[m] = theta[:vocab], theta[vocab]
-                step_losses[m].append(sums[m, vocab + 1] / n)
-        conf = hd.token_confusion(train, w, b)
+        order = seeded_hash(seed, "text-batch", F.lit(epoch), F.col("qid"))
+        dealt = ln.in_turns(rows, F.pmod(order, F.lit(turns)), F.struct(order, F.col("qid")), turns, k)
+        logs = ln.train_epoch(dealt, turns, learners, head, ["tokens", "label"], batch_size)
+        weights, biases = zip(*(head.weights(learners[m][0].theta) for m in range(k)))
+        conf = hd.token_confusion(train, np.stack(weights), np.array(biases))
         for m in range(k):
             f1 = hd.binary_macro_f1(conf[m])
             saved = f1 > best_f1[m]
             if saved:
                 best_f1[m] = f1
-                best[m] = (w[m].copy(), b[m], epoch)
-            history.append((m, epoch, float(np.mean(step_losses[m])) if step_losses[m] else None, f1, bool(saved)))
-    heads = {m: (best[m][0].reshape(1, -1), np.array([best[m][1]]), best[m][2]) for m in range(k)}
+                best[m] = (weights[m], biases[m], epoch)
+            losses = logs[m][0].losses
+            history.append((m, epoch, float(np.mean(losses)) if losses else None, f1, bool(saved)))
+    heads = {m: (weight.reshape(1, -1), np.array([bias]), epoch) for m, (weight, bias, epoch) in best.items()}
     return heads, history
 
 
@@ -170,33 +162,31 @@ def _heads_table(spark, heads, run_id=0):
 
 
 def cross_validated_text_predict(spark: SparkSession, tables_dir: str, k: int = 5, epochs: int = 10,
-                                 steps_per_epoch: int = 4, lr: float = 0.2, threshold: float = 0.5,
+                                 batch_size: int = 16, lr: float = 0.2, threshold: float = 0.5,
                                  seed: int = SEED, out_dir: str | None = None) -> DataFrame:
     """Stratified k-fold training, best epoch per fold by macro F1, averaged fold probabilities
     on the test questions, strict threshold. Writes the quarantine, per-fold histories, best heads
     and a CSV submission (qid, prediction) under ``out_dir``."""
     out = (out_dir or work_dir(spark, "text-cv")).rstrip("/")
     tk.bad_token_rows(read_table(spark, tables_dir, "question_rows")).write.mode("overwrite").parquet(f"{out}/quarantine")
-    _, train, test = _fold_rows(spark, tables_dir, k, seed)
-    heads, history = fit_fold_heads(train, k, epochs, steps_per_epoch, lr, seed)
+    train, test = _fold_rows(spark, tables_dir, k, seed)
+    heads, history = fit_fold_heads(train, k, epochs, batch_size, lr, seed)
     spark.createDataFrame(history, HISTORY_SCHEMA).write.mode("overwrite").parquet(f"{out}/history")
     sinks.write_parameter_table(_heads_table(spark, heads), f"{out}/heads")
     scored = hd.score_token_rows(test, heads)
     result = (scored.groupBy("qid").agg((F.sum("prob") / F.lit(k)).alias("mean_prob"))
               .select("qid", strict_threshold(F.col("mean_prob"), threshold).alias("prediction")))
     sinks.write_submission_csv(result, f"{out}/submission", ["qid"])
-    train.unpersist()
     return spark.read.option("header", True).schema("qid string, prediction int").csv(f"{out}/submission")
 
 
 def fold_validation_history(spark: SparkSession, tables_dir: str, k: int = 5, epochs: int = 10,
-                            steps_per_epoch: int = 4, lr: float = 0.2, seed: int = SEED,
+                            batch_size: int = 16, lr: float = 0.2, seed: int = SEED,
                             out_dir: str | None = None) -> DataFrame:
     """Per fold and epoch: mean training batch loss, validation macro F1 and whether it saved."""
     out = (out_dir or work_dir(spark, "text-history")).rstrip("/")
-    _, train, _ = _fold_rows(spark, tables_dir, k, seed)
-    _, history = fit_fold_heads(train, k, epochs, steps_per_epoch, lr, seed)
-    train.unpersist()
+    train, _ = _fold_rows(spark, tables_dir, k, seed)
+    _, history = fit_fold_heads(train, k, epochs, batch_size, lr, seed)
     spark.createDataFrame(history, HISTORY_SCHEMA).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 

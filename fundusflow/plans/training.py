@@ -41,8 +41,8 @@ IMAGE_HEAD_SHAPE = [N_CLASSES, 3 * SIZE * SIZE]
 
 # ---------------------------------------------------------------- scoring
 
-def queue_images(spark: SparkSession, tables_dir: str, queue: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """(queued ids with a decodable test image and its pixels, queued ids without one)."""
+def queue_files(spark: SparkSession, tables_dir: str, queue: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """(queued ids with a decodable test image and its path, checkpointed; queued ids without one)."""
     queue = queue if queue is not None else mf.clean_screening_queue(read_table(spark, tables_dir, "screening_queue"))
     pngs = grading.flat_png_files(spark, tables_dir, fl.FLAT_TEST)
     # Queued files are found by name first, so that a small queue does not check a whole folder.
@@ -50,8 +50,14 @@ def queue_images(spark: SparkSession, tables_dir: str, queue: DataFrame | None =
     usable = grading.usable_images(queue.select("id_code"), pngs)
     ensure_checkpoint_dir(spark)
     usable = usable.checkpoint(eager=True)
-    missing = queue.join(usable, "id_code", "left_anti").select("id_code")
-    return grading.with_pixels(usable, pngs).select("id_code", *PIXEL_FIELDS), missing
+    return usable, queue.join(usable, "id_code", "left_anti").select("id_code")
+
+
+def queue_images(spark: SparkSession, tables_dir: str, queue: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """(queued ids with a decodable test image and its pixels, queued ids without one)."""
+    usable, missing = queue_files(spark, tables_dir, queue)
+    images = grading.with_pixels(usable, grading.flat_png_files(spark, tables_dir, fl.FLAT_TEST))
+    return images.select("id_code", *PIXEL_FIELDS), missing
 
 
 def load_image_head(spark: SparkSession, tables_dir: str, run_id: int | None = None):
@@ -164,24 +170,24 @@ def _predict(feats: DataFrame, w: np.ndarray, b: np.ndarray) -> DataFrame:
 # ---------------------------------------------------------------- epoch training
 
 def log_batches(spark: SparkSession, path: str, epoch: int, every: int):
-    """What ``learning.train_epoch`` calls after each round: writes its batches, and a loss report every so many, under ``path``.
+    """What ``learning.train_epoch`` calls after each round: writes its batches under ``path``, with loss reports among them.
 
-    A round that is repeated after an interruption writes the same files again.
+    Rows are head, iteration, n, loss and, at every ``every``-th batch, the report: n_batches and mean_loss since the last
+    one. A round that is repeated after an interruption writes the same file again.
     """
     done = 0
 
-    def report(model: int, number: int, log: ln.BatchLog) -> None:
+    def report(logs: dict[int, list[ln.BatchLog]]) -> None:
         nonlocal done
-        rows = [(i, log.sizes[i], log.losses[i]) for i in range(done, len(log.losses))]
-        found = ln.loss_reports(log.losses, every, done)
-        for at, _, mean_loss, loss in found:
-            logger.info("Epoch %03d | Batch %04d | Cost: %.4f | Avg Loss: %.4f", epoch + 1, at + 1, loss, mean_loss)
-        for name, values, schema in (
-            ("batch_log", rows, "iteration int, n int, loss double"),
-            ("loss_reports", found, "iteration int, n_batches int, mean_loss double, loss double"),
-        ):
-            spark.createDataFrame(values, schema).coalesce(1).write.mode("overwrite").parquet(f"{path}/{name}/epoch={epoch}/first={done}")
-        done = len(log.losses)
+        rows = []
+        for head, log in enumerate(logs[0]):
+            reports = {at: (covered, mean) for at, covered, mean, _ in ln.loss_reports(log.losses, every, done)}
+            for at, (_, mean) in reports.items():
+                logger.info("Head %d | Epoch %03d | Batch %04d | Cost: %.4f | Avg Loss: %.4f", head, epoch + 1, at + 1, log.losses[at], mean)
+            rows += [(head, i, log.sizes[i], log.losses[i], *reports.get(i, (None, None))) for i in range(done, len(log.losses))]
+        schema = "head int, iteration int, n int, loss double, n_batches int, mean_loss double"
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("overwrite").parquet(f"{path}/epoch={epoch}/first={done}")
+        done = len(logs[0][0].losses)
 
     return report
 
@@ -223,7 +229,7 @@ def train_image_head(spark: SparkSession, tables_dir: str, out_dir: str, epochs:
         turn = F.floor(F.col("draw") / (batch_size * ln.BATCHES_PER_TURN))
         drawn = ln.in_turns(pngs.select("path", "content").join(drawn, "path"), turn, F.col("draw"), turns)
         rows = ft.image_features(drawn, ["model", "turn", "place", "diagnosis"], SIZE, augment_key="aug", seed=seed, epoch=epoch)
-        report = log_batches(spark, out, epoch, report_every) if early_stop else None
+        report = log_batches(spark, f"{out}/batch_log", epoch, report_every) if early_stop else None
         log = ln.train_epoch(rows.withColumnRenamed("diagnosis", "y"), turns, {0: [learner]}, ln.softmax_gradient, ["x", "y"],
                              batch_size, report)[0][0]
         scores = hd.softmax_scores(features, [ln.head_of(learner.theta, width)], label="diagnosis")

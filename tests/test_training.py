@@ -47,8 +47,7 @@ def test_resumed_training_gives_the_same_rows_and_the_stop_rule_holds(spark, sf0
     log = spark.read.parquet(os.path.join(scratch, "a", "batch_log")).where("epoch = 1").orderBy("iteration").collect()
     n_train = whole.sparkSession.read.parquet(os.path.join(scratch, "a", "features")).where("split = 'train'").count()
     assert sum(r.n for r in log) == n_train and [r.iteration for r in log] == list(range(-(-n_train // 16)))
-    report = spark.read.parquet(os.path.join(scratch, "a", "loss_reports")).where("epoch = 1").first()
-    assert (report.iteration, report.n_batches, report.mean_loss, report.loss) == (0, 1, log[0].loss, log[0].loss)
+    assert [(r.iteration, r.n_batches, r.mean_loss) for r in log if r.n_batches] == [(0, 1, log[0].loss)]
     accs = [r.accuracy for r in sorted(whole.where("phase = 'val'").collect(), key=lambda r: r.epoch)]
     for i in range(4, len(accs) - 1):
         assert not accs[i] < min(accs[i - 4:i])
