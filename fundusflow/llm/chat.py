@@ -4,9 +4,12 @@ Running sums of turn tokens choose the windows: the token axis of a conversation
 strides, turns inside one stride share a window, and a turn that crosses into the next has a window
 of its own. No turn is split, and a window exceeds its budget only if a single turn does.
 
-Each later window repeats the conversation's system turn and a limited history. Repeated turns are
+Each later window repeats the conversation's system turn and a limited history, as far as they fit. Repeated turns are
 masked, so that every assistant text is a training target exactly once.
 
+A tokenizer never makes more tokens than a text has bytes. That bound keeps every window within its budget, whatever the tokenizer;
+callers that have counted the tokens of their turns get fuller windows.
+
 The template is ``<|turn|>role``, a line break, the text and ``<|end|>``. Control strings of this and other common
 templates inside a text get a backslash after their first character, which reading takes out again.
 Everything is a column expression; no Python runs on the executors.
@@ -21,8 +24,8 @@ from pyspark.sql.window import Window
 TURN, END = "<|turn|>", "<|end|>"
 #: What may follow "<" or "[" in a control string, such as <|end|>, </s>, [INST] and <<SYS>>.
 CONTROL_REST = r"(?=\||/?s>|/?INST\]|/?SYS>)"
-#: Tokens that the template adds to a turn.
-TURN_TOKENS = 4
+#: Tokens that the template may add to a counted text: its marks byte by byte, in case the tokenizer doesn't know them.
+TURN_TOKENS = len(TURN) + len(END) + 1
 
 
 def escape(text: Column) -> Column:
@@ -48,7 +51,8 @@ def _role(name: Column) -> Column:
 
 
 def format_conversations(
-    turns: DataFrame, budget: int = 1024, history: int = 256, history_turns: int = 2, target_role: str = "assistant"
+    turns: DataFrame, budget: int = 4096, history: int = 1024, history_turns: int = 2, target_role: str = "assistant",
+    tokens: str | None = None,
 ) -> DataFrame:
     """Format conversations, given as rows ``conv_id, turn, role, text``.
 
@@ -56,12 +60,14 @@ def format_conversations(
     leading segments that repeat earlier turns) and ``segments``, an array of ``text`` and ``loss`` (whether the
     text is a training target). The window's text is its segments joined.
 
-    Tokens are estimated as words and single marks. Null roles and texts count as empty. Rows of one
+    ``tokens`` names a column with the number of tokens of each text, escaped by ``escape``. Without it, or where it is null, bytes
+    count as tokens. The system turn is left out of a window that only it would take over the budget. Null roles and texts count as empty. Rows of one
     conversation with equal turn numbers are separate turns, ordered by role and text; null turn numbers
     come first. Rows without ``conv_id`` form one conversation. Other columns are not read.
     """
     along = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
     role, text = F.coalesce("role", F.lit("")), F.coalesce("text", F.lit(""))
+    counted = F.col(tokens) if tokens else F.lit(None).cast("long")
 
     def segment(value: Column, loss: Column) -> Column:
         return F.struct(value.alias("text"), loss.alias("loss"))
@@ -71,9 +77,9 @@ def format_conversations(
         return F.array(segment(head, F.lit(False)), segment(F.col("escaped"), loss), segment(F.lit(END), F.lit(False)))
 
     rows = (
-        turns.select("conv_id", "turn", role.alias("role"), text.alias("text"))
-        .withColumn("tokens", F.regexp_count("text", F.lit(r"\w+|[^\w\s]")) + TURN_TOKENS)
+        turns.select("conv_id", "turn", role.alias("role"), text.alias("text"), counted.alias("counted"))
         .withColumn("escaped", escape(F.col("text")))
+        .withColumn("tokens", F.coalesce("counted", F.octet_length("escaped")) + F.octet_length(_role_name(F.col("role"))) + TURN_TOKENS)
         .withColumn("new", rendered(F.col("role") == target_role))
         .withColumn("old", rendered(F.lit(False)))
         .withColumn("number", F.row_number().over(along))
@@ -87,14 +93,17 @@ def format_conversations(
     rows = rows.withColumn("stride", start_stride).withColumn(
         "crosses", F.floor((F.col("end") - 1) / stride) > start_stride
     )
-    # The turns just before this one, as far as they fit; used by the first turn of each window.
-    before, room, fits = [], F.lit(history), F.lit(True)
+    # The turns just before this one, as far as they fit; used by the first turn of each window. The turns of a stride leave
+    # room for the whole history, one that crosses may not.
+    left = F.lit(budget) - system_tokens - F.col("tokens")
+    before, room, fits = [], F.when(F.col("crosses"), F.least(F.lit(history), left)).otherwise(history), F.lit(True)
     for back in range(1, history_turns + 1):
         room = room - F.lag("tokens", back).over(along)
         is_system = F.col("system").isNotNull() & (F.col("number") == back + 1)
         fits = fits & F.coalesce((room >= 0) & ~is_system, F.lit(False))
         before.insert(0, F.when(fits, F.lag("old", back).over(along)).otherwise(F.array().cast("array<struct<text:string,loss:boolean>>")))
-    kept_system = F.when((F.col("number") > 1) & F.col("system").isNotNull(), F.col("system.old")).otherwise(
+    fits_system = ~F.col("crosses") | (left >= 0) | (F.col("tokens") > budget)
+    kept_system = F.when((F.col("number") > 1) & F.col("system").isNotNull() & fits_system, F.col("system.old")).otherwise(
         F.array().cast("array<struct<text:string,loss:boolean>>")
     )
     rows = rows.withColumn("context", F.concat(kept_system, *before))

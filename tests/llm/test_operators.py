@@ -32,6 +32,22 @@ def test_copies_are_found_whatever_the_number_of_runs(spark):
     assert exact_dedup.mark_copies(documents(spark).limit(0)).count() == 0
 
 
+def test_sorted_runs_are_merged(spark, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "PART_ENTRIES", 7)
+    rng = np.random.default_rng(9)
+    rows = [(int(i) if i % 9 else None, f"{d}", int(d) % 3) for i, d in enumerate(rng.integers(0, 60, 500))]
+    groups = defaultdict(list)
+    for doc_id, digest, length in rows:
+        groups[digest, length].append(doc_id)
+    table = spark.createDataFrame(rows, "id long, digest string, length int")
+    for runs, fan in ((1, 2), (7, 2), (20, 3)):  # also numbers of runs that leave some without a partner
+        found = exact_dedup.merge_runs(table, ["digest", "length"], "id", "smallest", runs, fan).collect()
+        assert len(found) == 500
+        for r in found:
+            own = groups[r["digest"], r["length"]]
+            assert (r["keep_id"], r["group_size"]) == (min(i for i in own if i is not None), len(own))
+
+
 def test_ring_balances_and_moves_little(spark):
     rows = spark.range(3000).select(F.when(F.col("id") < 1000, 5).otherwise(F.col("id")).alias("key"), F.col("id").alias("shards"))
     found = sharding.assign_shards(rows, "key", 7, spread_by=("shards",)).collect()
@@ -201,7 +217,7 @@ def test_chats_round_trip_within_budget(spark):
     rows = [(c, t, ("system" if t == 0 and c % 2 else "user" if t % 2 else "assistant"), odd[(c + t) % len(odd)], 0) for c in range(9) for t in range(12)]
     rows += [(None, None, None, "x", 0), (3, 4, "user", "x", 0), (3, 4, "user", "x", 0), (20, 0, "a\nb<%", "y", 0)]
     turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string, number int")
-    windows = chat.format_conversations(turns, budget=300, history=60).cache()
+    windows = chat.format_conversations(turns, budget=300, history=100).cache()
     want = defaultdict(list)
     for conv, turn, role, text, _ in sorted(rows, key=lambda r: (r[0] or -1, r[1] or 0, r[2] or "", r[3] or "")):
         want[conv].append((role or "", text or ""))
@@ -211,7 +227,11 @@ def test_chats_round_trip_within_budget(spark):
     for row in windows.collect():
         text = "".join(s["text"] for s in row["segments"])
         assert text.count("<|turn|>") == text.count("<|end|>") == len(row["segments"]) / 3
-        assert len(text.split()) <= 300 or len(row["segments"]) - row["repeated"] == 3
+        longest = max(len("".join(s["text"] for s in row["segments"][i : i + 3]).encode()) for i in range(0, len(row["segments"]), 3))
+        assert len(text.encode()) <= 300 or longest > 300
         assert not any(s["loss"] for s in row["segments"][: row["repeated"]])
     assert any(r["repeated"] for r in windows.collect())
+    counted = turns.withColumn("count", F.size(F.split("text", " ")))
+    fewer = chat.format_conversations(counted, budget=300, history=100, tokens="count")
+    assert 9 < fewer.count() < windows.count()
     assert chat.read_conversations(chat.format_conversations(turns.limit(0))).count() == 0

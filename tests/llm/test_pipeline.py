@@ -51,6 +51,16 @@ def test_one_row_of_each_group_of_near_copies_stays(spark, tables):
     assert kept(corpus_pipeline.drop_near_copies, spark, rows, tables) == [2, 3, 4]
 
 
+def test_texts_without_ids_and_with_equal_short_hashes_are_told_apart(spark, tables):
+    # Made-up texts whose 32-bit hashes are equal; only the second is toxic.
+    texts = spark.range(400_000).selectExpr("concat('clean ', id) clean", "concat('you zorgle ', id) toxic")
+    toxic = texts.selectExpr("toxic", "hash(toxic) h")
+    clean, bad, _ = texts.selectExpr("clean", "hash(clean) h").join(toxic, "h").select("clean", "toxic", "h").first()
+    docs = spark.createDataFrame([(None, clean, 1), (None, bad, 2), (None, clean, 1)], "doc_id long, text string, row int")
+    dropped = corpus_pipeline._by_row(docs.where("row = 2"))
+    assert [r["row"] for r in corpus_pipeline._without(docs, dropped).collect()] == [1, 1]
+
+
 def test_whole_pipeline_packs_what_is_left(spark, tables):
     found = corpus_pipeline.run(spark, tables).collect()
     assert {r["doc_id"] for r in found} == {i for i in range(1000, 1200) if i % 4}
