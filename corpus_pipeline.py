@@ -48,8 +48,8 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, tables: str) -> DataFra
 
 
 def _row(docs: DataFrame) -> Column:
-    """What tells rows apart: the id with a hash of the text, as ids may be missing or stand for several texts."""
-    return F.struct(docs["doc_id"], F.hash(docs["text"]).alias("text_hash"))
+    """What tells rows apart: the id with a digest of the text, as ids may be missing or stand for several texts."""
+    return F.struct(docs["doc_id"], F.unhex(F.sha2(docs["text"], 256)).alias("text_sha256"))
 
 
 def _by_row(docs: DataFrame) -> DataFrame:
