@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundusflow.llm.common import column_bytes, stored
+from fundusflow.llm.common import column_bytes, in_slices, stored
 from fundusflow.session import work_dir
 from fundusflow.sources.storage import open_filesystem, qualified
 
@@ -33,7 +33,8 @@ ANCHOR_WORDS = 16
 #: Words of an automaton, and different stretches with one anchor that share it.
 SHARD_WORDS = 50_000
 SURROUNDINGS = 1000
-#: Text handled at a time, unless one document is longer.
+#: Rows, and text, handled at a time, unless one document is longer.
+SLICE_ROWS = 1000
 SLICE_BYTES = 2 << 20
 REMEMBERED_WORDS = 200_000
 
@@ -169,7 +170,7 @@ def _join_keys(rows: DataFrame, keys: DataFrame, on: list[str]) -> DataFrame:
 def _stretch_places(texts: DataFrame, length: int) -> DataFrame:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, names = _WordHashes(), ["anchor", "stretch", "row", "start", "windows"]
-        for batch in batches:
+        for batch in in_slices(batches, SLICE_ROWS):
             rows, waiting, size = batch.column("row").to_numpy(), [], 0
             for at, text in enumerate(column_bytes(batch, "text"), 1):
                 waiting.append(text.split())
@@ -205,7 +206,7 @@ def _with_findings(
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, found, rows = None, empty, np.zeros(0, np.int64)
-        for batch in batches:
+        for batch in in_slices(batches, SLICE_ROWS):
             own = []
             for row in batch.column("row").to_pylist():
                 if row >> 33 != current:
