@@ -13,10 +13,10 @@ import ast
 import inspect
 import sys
 
-from fundusflow.plans import grading, history, image_heads, images, scores, text, training, transfer
+from fundusflow.plans import grading, history, image_folders, image_heads, images, scores, text, training, transfer
 from fundusflow.session import build_session
 
-MODULES = (grading, images, history, scores, text, training, image_heads, transfer)
+MODULES = (grading, images, history, scores, text, training, image_heads, image_folders, transfer)
 
 
 def jobs() -> dict:

@@ -6,7 +6,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from fundusflow.operators import sampling
 from fundusflow.session import ensure_checkpoint_dir, work_dir
@@ -215,24 +214,21 @@ def sort_images_by_grade(spark: SparkSession, tables_dir: str, out_dir: str | No
     run changes nothing, and after a regrade no old copy stands beside the new ones. The table
     <out>/_current names the folder of the latest run.
     """
-    from fundusflow.sources.sinks import write_files_by_class
+    from fundusflow.sources.sinks import version_of, write_files_by_class
 
     out = (out_dir or work_dir(spark, "sorted-images")).rstrip("/")
     manifest = grading_manifest(spark, tables_dir).where(F.col("diagnosis").isin(*classes))
-    files = read_table(spark, tables_dir, "fundus_files")
-    pngs = (fl.files_in_folder(files, fl.FLAT_TRAIN).where(fl.is_png_name(F.col("path")))
-            .select(fl.id_of(F.col("path")).alias("id_code"), F.col("path").alias("source_path"), "content"))
-    first = Window.partitionBy("id_code").orderBy("source_path")
-    rows = (pngs.join(manifest.select("id_code", "diagnosis"), "id_code")
-            .withColumn("_n", F.row_number().over(first)).where(F.col("_n") == 1).drop("_n")
-            .select("id_code", "diagnosis", "source_path", "content"))
-    rows = rows.checkpoint(eager=True)
-    digest = F.hex(F.bit_xor(F.xxhash64("id_code", "diagnosis", "content")))
-    version = rows.agg(F.concat(F.lit("v"), F.lower(F.coalesce(digest, F.lit("0")))).alias("version"))
-    folder = f"{out}/{version.first()['version']}"
+    pngs = flat_png_files(spark, tables_dir).select("id_code", F.col("path").alias("source_path"), "content")
+    # Which file of an id is copied is settled on names; contents then meet the chosen ones once, on their way to the copy.
+    first = pngs.groupBy("id_code").agg(F.min("source_path").alias("source_path"))
+    ensure_checkpoint_dir(spark)
+    chosen = manifest.select("id_code", "diagnosis").join(first, "id_code").checkpoint(eager=True)
+    rows = pngs.drop("id_code").join(chosen, "source_path").select("id_code", "diagnosis", "source_path", "content")
+    hashes = pngs.select("source_path", F.xxhash64("content").alias("hash"))
+    folder = f"{out}/{version_of(hashes.join(chosen, 'source_path'))}"
     write_files_by_class(rows, folder, "diagnosis", "id_code", "content", suffix=".png")
     spark.createDataFrame([(folder,)], "folder string").write.mode("overwrite").parquet(f"{out}/_current")
-    (manifest.join(rows.select("id_code"), "id_code", "left_anti").select("id_code", "diagnosis")
+    (manifest.join(chosen, "id_code", "left_anti").select("id_code", "diagnosis")
      .write.mode("overwrite").parquet(f"{out}/_listed_without_file"))
     return rows
 
