@@ -48,8 +48,12 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, tables: str) -> DataFra
 
 
 def _row(docs: DataFrame) -> Column:
-    """What tells rows apart: the id with a digest of the text, as ids may be missing or stand for several texts."""
-    return F.struct(docs["doc_id"], F.unhex(F.sha2(docs["text"], 256)).alias("text_sha256"))
+    """What tells rows apart: the id with a hash of the text, as an id may stand for several texts.
+
+    Rows without an id are told apart by their text alone, for which a short hash would not do.
+    """
+    digest = F.when(docs["doc_id"].isNull(), F.unhex(F.sha2(docs["text"], 256)))
+    return F.struct(docs["doc_id"], F.xxhash64(docs["text"]).alias("text_hash"), digest.alias("text_sha256"))
 
 
 def _by_row(docs: DataFrame) -> DataFrame:
@@ -57,8 +61,11 @@ def _by_row(docs: DataFrame) -> DataFrame:
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` but for the rows named in the ``doc_id`` of ``dropped``, which comes from ``_by_row``."""
-    dropped = stored(dropped.select("doc_id"), "dropped")
+    """``docs`` but for the rows named in the ``doc_id`` of ``dropped``, which comes from ``_by_row``.
+
+    That list grows with the corpus, so both sides are sorted by row and never sent to every task.
+    """
+    dropped = stored(dropped.select("doc_id"), "dropped").hint("merge")
     return docs.join(dropped, _row(docs) == dropped["doc_id"], "left_anti")
 
 
