@@ -67,12 +67,13 @@ def assign_shards(
     No shard holds more than ``1 + slack`` times the mean number of rows, rounded up; without slack, counts
     differ by one at most. Null keys share one place on the ring, as rows with equal keys do.
     ``spread_by`` names further columns that tell such rows apart, and ranks them in parallel.
-    An empty table gives an empty result.
+    An empty table gives an empty result. Columns of the input named ``shard`` or ``slot`` are replaced, also
+    where one of them is the key; names that start with ``_ring_`` are reserved.
     """
     cell = F.pmod(F.xxhash64(F.col(key).cast("string")), F.lit(CELLS))
     part = F.pmod(F.xxhash64(key, *spread_by), F.lit(PARTS))
-    placed = rows.withColumn("_unit", (cell * PARTS + part).cast("int"))
-    counts = {r["_unit"]: r["count"] for r in placed.groupBy("_unit").count().collect()}
+    placed = rows.withColumn("_ring_unit", (cell * PARTS + part).cast("int"))
+    counts = {r["_ring_unit"]: r["count"] for r in placed.groupBy("_ring_unit").count().collect()}
     total = sum(counts.values())
     if slack:
         capacity = [int(-(-total * (1 + slack) // shards))] * shards
@@ -80,14 +81,15 @@ def assign_shards(
         capacity = [total // shards + (shard < total % shards) for shard in range(shards)]
     plan = rows.sparkSession.createDataFrame(
         plan_ring(counts, ring(shards, virtual_nodes), capacity),
-        "_unit int, _first long, _end long, shard int, _slot long",
+        "_ring_unit int, _ring_first long, _ring_end long, shard int, _ring_slot long",
     )
-    ranked = placed.withColumn("_rank", F.row_number().over(Window.partitionBy("_unit").orderBy(key, *spread_by)) - 1)
-    inside = (F.col("_rank") >= F.col("_first")) & (F.col("_rank") < F.col("_end"))
+    ranked = placed.withColumn("_ring_rank", F.row_number().over(Window.partitionBy("_ring_unit").orderBy(key, *spread_by)) - 1)
+    inside = (F.col("_ring_rank") >= F.col("_ring_first")) & (F.col("_ring_rank") < F.col("_ring_end"))
     # The plan has one row per unit and a few more where shards fill up.
     return (
-        ranked.join(F.broadcast(plan), "_unit")
+        ranked.drop("shard", "slot")
+        .join(F.broadcast(plan), "_ring_unit")
         .where(inside)
-        .withColumn("slot", F.col("_slot") + F.col("_rank") - F.col("_first"))
-        .drop("_unit", "_rank", "_first", "_end", "_slot")
+        .withColumn("slot", F.col("_ring_slot") + F.col("_ring_rank") - F.col("_ring_first"))
+        .drop("_ring_unit", "_ring_rank", "_ring_first", "_ring_end", "_ring_slot")
     )

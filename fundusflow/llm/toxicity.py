@@ -208,7 +208,8 @@ def fit(labelled: DataFrame, docs: DataFrame, sample_rows: int = 10_000, most_te
     """Learn lexicon and weights from a bounded sample of labelled documents.
 
     ``labelled``: ``doc_id, toxic`` (0 or 1; others are left out). The sample holds the ``sample_rows`` rows with the smallest hash of their
-    id. Without toxic or without clean documents in it, every text scores the same: their share.
+    id. Without toxic or without clean documents in it, every text scores the same: their share. The lexicon holds the ``most_terms``
+    terms with the strongest evidence in the sample, since every scoring task gets a copy of it.
     """
     chosen = labelled.where("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(sample_rows)

@@ -60,6 +60,16 @@ def test_ring_balances_and_moves_little(spark):
     assert sharding.assign_shards(rows.limit(0), "key").count() == 0
 
 
+@pytest.mark.parametrize("name", ["shard", "slot", "Slot"])
+def test_shard_columns_replace_input_columns_of_the_same_name(spark, name):
+    rows = spark.range(50).select("id", (F.col("id") + 100).alias(name))
+    for key in ("id", name):
+        found = sharding.assign_shards(rows, key, 5)
+        assert found.columns == ["id", "shard", "slot"]
+        places = sorted((r["shard"], r["slot"]) for r in found.collect())
+        assert places == [(shard, slot) for shard in range(5) for slot in range(10)]
+
+
 def test_ring_overflow_continues_clockwise():
     nodes = [(10, 0), (20, 1), (30, 2)]
     # Cell 5 belongs to shard 0, which has room for 2; the rest goes to 1, then 2.
