@@ -17,6 +17,9 @@ NORM_STD = (0.249, 0.138, 0.081)
 # Integer weights of the grey conversion (per mille of R, G, B).
 GRAY_WEIGHTS = (299, 587, 114)
 
+# Rows or columns that a resize makes in one matrix product.
+BAND = 32
+
 
 def as_array(height: int, width: int, channels: int, data: bytes) -> np.ndarray:
     return np.frombuffer(data, dtype=np.uint8).reshape(height, width, channels)
@@ -57,29 +60,38 @@ def crop_dark(img: np.ndarray, tol: int = 7) -> np.ndarray:
 
 
 @lru_cache(maxsize=256)
-def resize_weights(n_in: int, n_out: int, antialias: bool) -> np.ndarray:
-    """(n_out, n_in) triangle-filter weights at half-pixel centres, rows summing to 1.
+def resize_bands(n_in: int, n_out: int, antialias: bool) -> tuple[tuple[slice, slice, np.ndarray], ...]:
+    """Triangle-filter weights at half-pixel centres as (outputs, inputs, weights) blocks.
 
     s = n_in / n_out; the filter half-width is max(s, 1) when antialiased (widened when
-    shrinking) and 1 for plain bilinear interpolation.
+    shrinking) and 1 for plain bilinear interpolation. The weights of an output sum to 1. A block
+    covers ``BAND`` outputs and only the inputs near them, so large photos need no full matrix.
     """
     s = n_in / n_out
     f = max(s, 1.0) if antialias else 1.0
-    centres = (np.arange(n_out) + 0.5) * s
-    j = np.arange(n_in) + 0.5
-    w = np.maximum(0.0, 1.0 - np.abs(j[None, :] - centres[:, None]) / f)
-    return w / w.sum(axis=1, keepdims=True)
+    bands = []
+    for start in range(0, n_out, BAND):
+        centres = (np.arange(start, min(start + BAND, n_out)) + 0.5) * s
+        low, high = max(0, int(centres[0] - f)), min(n_in, int(centres[-1] + f) + 1)
+        j = np.arange(low, high) + 0.5
+        w = np.maximum(0.0, 1.0 - np.abs(j[None, :] - centres[:, None]) / f)
+        bands.append((slice(start, start + len(centres)), slice(low, high), w / w.sum(axis=1, keepdims=True)))
+    return tuple(bands)
 
 
 def resize(img: np.ndarray, out_h: int, out_w: int, antialias: bool = True) -> np.ndarray:
     """Separable resize: rows then columns, no rounding between, round half up once, clip."""
-    wy = resize_weights(img.shape[0], out_h, antialias)
-    wx = resize_weights(img.shape[1], out_w, antialias)
     h, w, c = img.shape
-    rows = wy @ img.reshape(h, w * c).astype(np.float64)            # (out_h, w*c)
-    cols = rows.reshape(out_h, w, c).transpose(0, 2, 1) @ wx.T       # (out_h, c, out_w)
-    out = cols.transpose(0, 2, 1)
-    return np.clip(np.floor(out + 0.5), 0, 255).astype(np.uint8)
+    rows = np.empty((out_h, w * c))
+    for made, used, weights in resize_bands(h, out_h, antialias):
+        rows[made] = weights @ img[used].reshape(-1, w * c).astype(np.float64)
+    across = np.ascontiguousarray(rows.reshape(out_h, w, c).transpose(0, 2, 1)).reshape(out_h * c, w)
+    cols = np.empty((out_h * c, out_w))
+    for made, used, weights in resize_bands(w, out_w, antialias):
+        cols[:, made] = across[:, used] @ weights.T
+    out = cols.reshape(out_h, c, out_w).transpose(0, 2, 1)
+    # Sums of fractions may end just below an exact half.
+    return np.clip(np.floor(out + 0.5 + 1e-9), 0, 255).astype(np.uint8)
 
 
 def affine_matrix(angle_deg: float, shear_deg: float) -> np.ndarray:

@@ -1,9 +1,12 @@
+from fractions import Fraction
+
 import numpy as np
 import pytest
 
 from fundusflow.operators import images as im
 from fundusflow.operators import pixels as px
 from fundusflow.operators.png import decode_png, encode_png
+from fundusflow.plans import images as jobs
 
 
 def test_resize_laws():
@@ -15,6 +18,57 @@ def test_resize_laws():
     assert px.resize(np.repeat(row, 3, 2), 1, 2, False)[0, :, 0].tolist() == [0, 100]
 
 
+def exact_weights(n_in, n_out, i, antialias):
+    scale = Fraction(n_in, n_out)
+    reach = max(scale, Fraction(1)) if antialias else Fraction(1)
+    found = {j: 1 - abs(j + Fraction(1, 2) - (i + Fraction(1, 2)) * scale) / reach for j in range(n_in)}
+    total = sum(v for v in found.values() if v > 0)
+    return {j: v / total for j, v in found.items() if v > 0}
+
+
+@pytest.mark.parametrize("antialias", [True, False])
+@pytest.mark.parametrize("size", [(1, 1, 3, 5), (90, 7, 40, 9), (12, 80, 6, 70), (8, 8, 4, 4), (5, 200, 2, 3)])
+def test_resize_equals_exact_fractions(size, antialias):
+    h, w, out_h, out_w = size
+    img = np.random.default_rng(h).integers(0, 256, (h, w, 1), dtype=np.uint8)
+    down = [exact_weights(h, out_h, i, antialias) for i in range(out_h)]
+    across = [exact_weights(w, out_w, i, antialias) for i in range(out_w)]
+    want = [[int(sum(a * b * int(img[y, x, 0]) for y, a in wy.items() for x, b in wx.items()) + Fraction(1, 2))
+             for wx in across] for wy in down]
+    assert px.resize(img, out_h, out_w, antialias)[:, :, 0].tolist() == want
+
+
+def test_affine_turns_clockwise_and_shears_rows():
+    img = np.random.default_rng(1).integers(1, 256, (5, 5, 3), dtype=np.uint8)
+    assert (px.affine(img, 90.0, 0.0) == np.rot90(img, -1)).all()
+    assert (px.affine(img, 180.0, 0.0) == img[::-1, ::-1]).all()
+    sheared = np.zeros_like(img)
+    for y in range(5):
+        for x in range(5):
+            if 0 <= x + y - 2 < 5:
+                sheared[y, x] = img[y, x + y - 2]
+    assert (px.affine(img, 0.0, 45.0) == sheared).all()
+
+
+def test_augmentation_flips_crops_brightens_and_shifts(spark, sf001):
+    same = dict(crop_fraction=1.0, brightness=(1.0, 1.0), contrast=(1.0, 1.0), saturation=(1.0, 1.0), translate=(0.0, 0.0))
+    plain = {r.path: px.as_array(r.height, r.width, 3, r.data) for r in jobs.to_rgb(spark, sf001).limit(400).collect()}
+
+    def made(**changed):
+        rows = jobs.flip_crop_jitter_augment(spark, sf001, **{"p_flip": 0.0, **same, **changed}).collect()
+        return [(plain[r.path], px.as_array(r.height, r.width, 3, r.data)) for r in rows if r.path in plain]
+
+    turned = made(p_flip=1.0)
+    assert turned and all((new == old[::-1, ::-1]).all() for old, new in turned)
+    assert all((new == np.minimum(2 * old.astype(int), 255)).all() for old, new in made(brightness=(2.0, 2.0)) if old.max() < 128)
+    for old, new in made(crop_fraction=0.5):
+        h, w = new.shape[:2]
+        assert (h, w) == (max(1, round(old.shape[0] / 2)), max(1, round(old.shape[1] / 2)))
+        windows = np.lib.stride_tricks.sliding_window_view(old[:, :, 0], (h, w))[:, :, 0, 0]
+        starts = np.argwhere(windows == new[0, 0, 0])
+        assert any((old[y:y + h, x:x + w] == new).all() for y, x in starts)
+
+
 def test_gray_crop_and_tensor_laws():
     assert px.to_gray(np.array([[[255, 0, 0]]], dtype=np.uint8))[0, 0, 0] == 76
     grey = np.array([[0, 0, 0, 0], [0, 9, 0, 8], [0, 7, 0, 0], [0, 20, 0, 0]], dtype=np.uint8)[:, :, None]
