@@ -24,7 +24,11 @@ def grading_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def flat_png_files(spark: SparkSession, tables_dir: str, folder: str = fl.FLAT_TRAIN) -> DataFrame:
     """'.png' files (any case) directly in one flat folder, with their id."""
-    files = fl.files_in_folder(read_table(spark, tables_dir, "fundus_files"), folder)
+    return with_ids(fl.files_in_folder(read_table(spark, tables_dir, "fundus_files"), folder))
+
+
+def with_ids(files: DataFrame) -> DataFrame:
+    """The '.png' files (any case) of a listing, with their id."""
     return files.where(fl.is_png_name(F.col("path"))).withColumn("id_code", fl.id_of(F.col("path")))
 
 

@@ -41,10 +41,14 @@ IMAGE_HEAD_SHAPE = [N_CLASSES, 3 * SIZE * SIZE]
 
 # ---------------------------------------------------------------- scoring
 
-def queue_files(spark: SparkSession, tables_dir: str, queue: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """(queued ids with a decodable test image and its path, checkpointed; queued ids without one)."""
+def queue_files(spark: SparkSession, tables_dir: str, queue: DataFrame | None = None,
+                pngs: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """(queued ids with a decodable test image and its path, checkpointed; queued ids without one).
+
+    ``pngs`` are the files to look in, by default the whole test folder.
+    """
     queue = queue if queue is not None else mf.clean_screening_queue(read_table(spark, tables_dir, "screening_queue"))
-    pngs = grading.flat_png_files(spark, tables_dir, fl.FLAT_TEST)
+    pngs = pngs if pngs is not None else grading.flat_png_files(spark, tables_dir, fl.FLAT_TEST)
     # Queued files are found by name first, so that a small queue does not check a whole folder.
     pngs = pngs.join(queue.select("id_code"), "id_code", "left_semi")
     usable = grading.usable_images(queue.select("id_code"), pngs)
@@ -53,11 +57,12 @@ def queue_files(spark: SparkSession, tables_dir: str, queue: DataFrame | None =
     return usable, queue.join(usable, "id_code", "left_anti").select("id_code")
 
 
-def queue_images(spark: SparkSession, tables_dir: str, queue: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+def queue_images(spark: SparkSession, tables_dir: str, queue: DataFrame | None = None,
+                 pngs: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """(queued ids with a decodable test image and its pixels, queued ids without one)."""
-    usable, missing = queue_files(spark, tables_dir, queue)
-    images = grading.with_pixels(usable, grading.flat_png_files(spark, tables_dir, fl.FLAT_TEST))
-    return images.select("id_code", *PIXEL_FIELDS), missing
+    pngs = pngs if pngs is not None else grading.flat_png_files(spark, tables_dir, fl.FLAT_TEST)
+    usable, missing = queue_files(spark, tables_dir, queue, pngs)
+    return grading.with_pixels(usable, pngs).select("id_code", *PIXEL_FIELDS), missing
 
 
 def load_image_head(spark: SparkSession, tables_dir: str, run_id: int | None = None):

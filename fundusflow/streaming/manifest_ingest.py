@@ -1,15 +1,19 @@
 """Keep the current grading manifest up to date while delivery rows stream in.
 
-State is the set of candidate rows per id: its valid distinct rows tied at the current
-(graded_at, delivered_at). Merging a batch into it is idempotent (union, keep the rows at the
-latest key), which is what makes a re-run of a batch after a failure harmless. Late rows are
-never dropped by age: there is no watermark, because a row graded long ago can still be the
-current grade.
+Per id, the manifest keeps the latest (graded_at, delivered_at) and the lowest and highest grade given at that time; where
+they differ, the id is in conflict and readers do not see it. Such rows can be merged in any order and more
+than once. So a micro-batch only writes a small delta with its own ids, without reading what is stored, and a batch that is
+run again after a failure changes nothing. Late rows are never dropped by age: a row graded long ago can still be
+the current grade.
 
-Both tables are partitioned by a hash bucket of id_code; a micro-batch rewrites only the
-buckets its ids fall in (dynamic partition overwrite), which is the upsert. The manifest table also
-holds the ids whose current rows disagree, marked as conflicts, so that an id that leaves the
-manifest is overwritten like any other. Readers see the rows without a conflict.
+Readers merge the base table with its deltas. Once the deltas have grown to half the size of the base, or there are many
+of them, they are merged into a new base:
+
+    manifest/<version>/base                   all ids up to that version
+    manifest/<version>/deltas/batch_id=<n>    what later batches delivered
+
+A version counts once its base is complete (``_SUCCESS``). Earlier versions stay for readers that have begun with them, and can
+be cleared at any time. Together they are at most a few times as large as the deliveries.
 
 All delivered rows are kept by batch, since a later batch can turn an id's earlier rows into
 conflicts; the quarantine is read from them.
@@ -20,65 +24,61 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundusflow.sources import manifest as mf
 from fundusflow.session import parquet_exists
+from fundusflow.sources import manifest as mf
+from fundusflow.sources.storage import folder_size, matching_paths
 from fundusflow.sources.tables import stream_rows
 
-BUCKETS = 64
-STATE_COLS = ["id_code", "diagnosis", "graded_at", "delivered_at"]
-
+STATE = "id_code string, graded_at timestamp, delivered_at timestamp, lowest int, highest int"
 
-def _bucket(col="id_code", buckets=BUCKETS):
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
 
+def merge_grades(rows: DataFrame) -> DataFrame:
+    """One row per id: its latest (graded_at, delivered_at), with the lowest and highest grade given at that time."""
+    key = F.struct(F.col("graded_at").isNotNull().alias("has_time"), "graded_at", "delivered_at").alias("k")
+    latest = rows.groupBy("id_code").agg(
+        F.max(F.struct(key, F.col("highest").alias("g"))).alias("hi"),
+        F.max(F.struct(key, (-F.col("lowest")).alias("g"))).alias("lo"))
+    return latest.select("id_code", "hi.k.graded_at", "hi.k.delivered_at", (-F.col("lo.g")).alias("lowest"),
+                         F.col("hi.g").alias("highest"))
 
-def merge_candidates(candidates: DataFrame) -> DataFrame:
-    """Keep, per id, the distinct rows tied at the latest (graded_at, delivered_at)."""
-    key = F.struct(F.col("graded_at").isNotNull().alias("has_time"), F.col("graded_at"), F.col("delivered_at"))
-    rows = candidates.dropDuplicates(STATE_COLS).withColumn("_k", key)
-    top = rows.groupBy("id_code").agg(F.max("_k").alias("_k"))
-    return rows.join(top, ["id_code", "_k"]).select(*STATE_COLS)
 
+def _version(spark: SparkSession, out: str) -> int:
+    """The last batch in the newest complete base; -1 before the first."""
+    complete = matching_paths(spark, f"{out}/manifest/*/base/_SUCCESS")
+    return max((int(path.split("/")[-3]) for path in complete), default=-1)
 
-def manifest_from_candidates(candidates: DataFrame) -> DataFrame:
-    agg = candidates.groupBy("id_code").agg(
-        F.min("diagnosis").alias("lo"), F.max("diagnosis").alias("hi"),
-        F.max("graded_at").alias("graded_at"), F.max("delivered_at").alias("delivered_at"))
-    return agg.select("id_code", F.col("hi").alias("diagnosis"), "graded_at", "delivered_at",
-                      (F.col("lo") != F.col("hi")).alias("conflict"))
 
+def _current(spark: SparkSession, out: str) -> DataFrame:
+    """All ids with their latest grades, those in conflict included."""
+    folder = f"{out}/manifest/{_version(spark, out)}"
+    base, deltas = f"{folder}/base", f"{folder}/deltas"
+    rows = spark.read.schema(STATE).parquet(base) if parquet_exists(spark, base) else spark.createDataFrame([], STATE)
+    if not parquet_exists(spark, deltas):
+        return rows  # A base holds each id once.
+    return merge_grades(rows.union(spark.read.parquet(deltas).select(rows.columns)))
 
-def _overwrite_buckets(df: DataFrame, path: str) -> None:
-    spark = df.sparkSession
-    prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        df.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
 
+def upsert_batch(batch: DataFrame, batch_id: int, out_dir: str, share: float = 0.5, most_deltas: int = 200) -> None:
+    """Add one micro-batch of raw grading rows to the deliveries and the manifest.
 
-def upsert_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
-    """Merge one micro-batch of raw grading rows into the state and the manifest tables."""
+    A new base is written once the deltas hold ``share`` as many bytes as the base, or number ``most_deltas``.
+    """
     spark = batch.sparkSession
     out = out_dir.rstrip("/")
     mf.with_problems(batch).write.mode("overwrite").parquet(f"{out}/deliveries/batch_id={batch_id}")
     delivered = spark.read.parquet(f"{out}/deliveries/batch_id={batch_id}").where(F.col("reason").isNull())
-    valid = (delivered.select(F.col("_nid").alias("id_code"), "diagnosis", "graded_at", "delivered_at")
-             .withColumn("bucket", _bucket()))
-    touched = [r.bucket for r in valid.select("bucket").distinct().collect()]  # at most BUCKETS values
-    if not touched:
-        return
-    state_path = f"{out}/state"
-    merged = valid.drop("bucket")
-    if parquet_exists(spark, state_path):
-        old = spark.read.parquet(state_path).where(F.col("bucket").isin(touched)).select(*STATE_COLS)
-        merged = merged.unionByName(old)
-    # Cut the lineage to the state files before overwriting them.
-    new_state = merge_candidates(merged).withColumn("bucket", _bucket()).checkpoint(eager=True)
-    _overwrite_buckets(new_state, state_path)
-    _overwrite_buckets(manifest_from_candidates(new_state.drop("bucket")).withColumn("bucket", _bucket()),
-                       f"{out}/manifest")
+    grades = delivered.select(F.col("_nid").alias("id_code"), "graded_at", "delivered_at",
+                              F.col("diagnosis").alias("lowest"), F.col("diagnosis").alias("highest"))
+    newest = _version(spark, out)
+    if newest == batch_id:
+        return  # The base holds this batch already: it ran before, and only its progress was lost.
+    version = f"{out}/manifest/{newest}"
+    merge_grades(grades).write.mode("overwrite").parquet(f"{version}/deltas/batch_id={batch_id}")
+    base_bytes, _ = folder_size(spark, f"{version}/base")
+    delta_bytes, folders = folder_size(spark, f"{version}/deltas")
+    if delta_bytes >= share * base_bytes or folders > most_deltas:
+        (_current(spark, out).repartitionByRange("id_code").sortWithinPartitions("id_code")
+         .write.mode("overwrite").parquet(f"{out}/manifest/{batch_id}/base"))
 
 
 def start_manifest_stream(spark: SparkSession, source: str, out_dir: str, max_files_per_trigger: int | None = None,
@@ -93,20 +93,16 @@ def start_manifest_stream(spark: SparkSession, source: str, out_dir: str, max_fi
 
 
 def read_manifest(spark: SparkSession, out_dir: str) -> DataFrame:
-    path = f"{out_dir.rstrip('/')}/manifest"
-    if not parquet_exists(spark, path):
-        return spark.createDataFrame([], "id_code string, diagnosis int, graded_at timestamp, delivered_at timestamp")
-    return spark.read.parquet(path).where(~F.col("conflict")).select(*STATE_COLS)
+    """The current manifest: one row per id whose latest grades agree."""
+    return (_current(spark, out_dir.rstrip("/")).where(F.col("lowest") == F.col("highest"))
+            .select("id_code", F.col("highest").alias("diagnosis"), "graded_at", "delivered_at"))
 
 
 def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
     """The delivered rows that cannot be used so far, with the reason, as bad_manifest_rows gives them."""
     out = out_dir.rstrip("/")
-    tagged = spark.read.parquet(f"{out}/deliveries")
-    if not parquet_exists(spark, f"{out}/manifest"):
-        return tagged.where(F.col("reason").isNotNull()).select(*mf.RAW_COLUMNS, "reason")
-    conflicts = spark.read.parquet(f"{out}/manifest").where("conflict").select(F.col("id_code").alias("_nid"))
-    return mf.rejected(tagged, conflicts)
+    conflicts = _current(spark, out).where(F.col("lowest") != F.col("highest")).select(F.col("id_code").alias("_nid"))
+    return mf.rejected(spark.read.parquet(f"{out}/deliveries"), conflicts)
 
 
 def ingest_manifest(spark: SparkSession, source: str, out_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:

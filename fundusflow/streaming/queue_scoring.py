@@ -4,6 +4,9 @@ Each micro-batch writes its own partition (batch_id=N) of three tables with over
 queue rows seen, the predictions of ids not scored by an earlier batch, and the ids without a
 decodable image. A batch that is re-run after a failure rewrites exactly its own partitions,
 so no id is lost or scored twice.
+
+Each start first indexes the test images by id, so that a batch reads only the part files that hold its images.
+Images that arrive later are found from the next start on.
 """
 
 from __future__ import annotations
@@ -14,11 +17,18 @@ from pyspark.sql import functions as F
 
 from fundusflow.functions.keys import is_valid_id, normalise_id
 from fundusflow.session import parquet_exists
-from fundusflow.sources.tables import stream_rows
+from fundusflow.sources import files as fl
+from fundusflow.sources.image_index import files_of, write_image_index
+from fundusflow.sources.tables import read_table, stream_rows
+
+
+def images_to_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fl.files_in_folder(read_table(spark, tables_dir, "fundus_files"), fl.FLAT_TEST)
 
 
 def score_batch(batch: DataFrame, batch_id: int, out_dir: str, tables_dir: str, weight: np.ndarray,
                 bias: np.ndarray) -> None:
+    from fundusflow.plans.grading import with_ids
     from fundusflow.plans.training import queue_images, score_queue_rows
 
     spark = batch.sparkSession
@@ -32,7 +42,8 @@ def score_batch(batch: DataFrame, batch_id: int, out_dir: str, tables_dir: str,
         earlier = spark.read.parquet(scored_path).where(F.col("batch_id") < batch_id).select("id_code")
         ids = ids.join(earlier, "id_code", "left_anti")
     ids = ids.checkpoint(eager=True)
-    images, missing = queue_images(spark, tables_dir, queue=ids)
+    pngs = with_ids(files_of(ids, f"{out}/image_index", images_to_score(spark, tables_dir)))
+    images, missing = queue_images(spark, tables_dir, queue=ids, pngs=pngs)
     score_queue_rows(images, weight, bias).write.mode("overwrite").parquet(f"{scored_path}/batch_id={batch_id}")
     missing.write.mode("overwrite").parquet(f"{out}/without_image/batch_id={batch_id}")
 
@@ -42,6 +53,7 @@ def start_queue_stream(spark: SparkSession, source: str, tables_dir: str, out_di
     """Start scoring queue rows from ``source``: a Parquet file, or a folder of them."""
     stream = stream_rows(spark, "screening_queue", source, max_files_per_trigger)
     out = out_dir.rstrip("/")
+    write_image_index(images_to_score(spark, tables_dir), f"{out}/image_index")
     return (stream.writeStream.option("checkpointLocation", f"{out}/_progress")
             .foreachBatch(lambda df, bid: score_batch(df, bid, out, tables_dir, weight, bias))
             .trigger(availableNow=True).start())

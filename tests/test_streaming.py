@@ -3,8 +3,9 @@ import os
 
 from fundusflow.plans import grading, training
 from fundusflow.sources import manifest as mf
+from fundusflow.sources.image_index import files_of, write_image_index
 from fundusflow.sources.tables import SCHEMAS, read_table
-from fundusflow.streaming.manifest_ingest import ingest_manifest, read_quarantine
+from fundusflow.streaming.manifest_ingest import ingest_manifest, read_manifest, read_quarantine, upsert_batch
 from fundusflow.streaming.queue_scoring import score_queue_incrementally
 
 
@@ -42,3 +43,37 @@ def test_queue_table_in_part_files_is_scored_once_per_id(spark, sf001, scratch):
     found = score_queue_incrementally(spark, source, sf001, out, max_files_per_trigger=2)
     want = training.score_screening_queue(spark, sf001)
     assert found.count() > 0 and same(found.select("id_code", "diagnosis"), want.select("id_code", "diagnosis"))
+
+
+def test_small_deliveries_write_small_deltas(spark, scratch):
+    def deliver(number, ids, grade):
+        time = dt.datetime(2026, 1, 1 + number)
+        rows = [(f"{i:012x}", grade, "f", time, time) for i in ids]
+        upsert_batch(spark.createDataFrame(rows, SCHEMAS["grading_rows"]), number, scratch)
+        return {name for name in os.listdir(os.path.join(scratch, "manifest")) if name != "-1"}
+
+    def counts():
+        return dict(read_manifest(spark, scratch).groupBy("diagnosis").count().collect())
+
+    assert deliver(0, range(5000), 1) == {"0"}
+    assert deliver(1, range(10), 2) == {"0"} and counts() == {1: 4990, 2: 10}
+    assert deliver(1, range(10), 2) == {"0"} and counts() == {1: 4990, 2: 10}  # run again after a failure
+    assert deliver(2, range(5000), 3) == {"0", "2"} and counts() == {3: 5000}
+    assert deliver(2, range(5000), 3) == {"0", "2"} and counts() == {3: 5000}
+    assert deliver(3, [], 0) == {"0", "2"} and counts() == {3: 5000}
+
+
+def test_few_images_are_read_from_their_part_files_only(spark, scratch):
+    listing, index = os.path.join(scratch, "files"), os.path.join(scratch, "index")
+    time = dt.datetime(2026, 1, 1)
+    rows = [(f"file:/images/{i:03d}.png", time, 1, bytes([i])) for i in range(200)]
+    spark.createDataFrame(rows, SCHEMAS["fundus_files"]).repartitionByRange(8, "path").write.parquet(listing)
+    files = spark.read.schema(SCHEMAS["fundus_files"]).parquet(listing)
+    write_image_index(files, index)
+    wanted = spark.createDataFrame([("003",), ("004",), ("none",)], "id_code string")
+    found = files_of(wanted, index, files)
+    assert len(found.inputFiles()) == 1 < len(files.inputFiles())
+    assert sorted(bytes(r["content"])[0] for r in found.collect()) == [3, 4]
+    assert files_of(wanted, index, files, most=1).count() == 200
+    assert files_of(wanted.where("id_code = 'none'"), index, files).count() == 0
+    assert files_of(wanted.limit(0), index, files).count() == 0
