@@ -13,7 +13,7 @@ counts (32-bit, one per block of 512 bits and one more) and the packed bits.
 from __future__ import annotations
 
 import uuid
-import zlib
+from bisect import bisect_right
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -105,13 +105,25 @@ class WaveletMatrix:
 
     def select(self, token: int, n: int) -> int:
         """The place of a token's n-th occurrence, from 0."""
-        if not 0 <= n < self.rank(token):
+        start, end = self._range(token, self.length) if 0 <= token < 1 << len(self.planes) else (0, 0)
+        if not 0 <= n < end - start:
             raise IndexError(n)
-        low, high = 0, self.length  # the first end before which the token occurs n + 1 times
-        while low < high:
-            middle = (low + high) // 2
-            low, high = (low, middle) if self.rank(token, middle) > n else (middle + 1, high)
-        return low - 1
+        place = start + n  # among the ids as the last plane leaves them; each plane leads one order back
+        for plane in reversed(range(len(self.planes))):
+            bit = token >> (len(self.planes) - 1 - plane) & 1
+            place = self._place(plane, bit, place - self.zeros[plane] if bit else place)
+        return place
+
+    def _place(self, plane: int, bit: int, n: int) -> int:
+        """The place of the n-th set (or unset) bit, from 0: its block by the running counts, then the bit in it."""
+        counts = self.counts[plane]
+
+        def before(block: int) -> int:
+            return int(counts[block]) if bit else block * BLOCK - int(counts[block])
+
+        block = bisect_right(range(len(counts)), n, key=before) - 1
+        bits = np.unpackbits(self.planes[plane][block * BLOCK // 8 : (block + 1) * BLOCK // 8], bitorder="little")
+        return block * BLOCK + int(np.flatnonzero(bits == bit)[n - before(block)])
 
     def tokens(self) -> np.ndarray:
         """All ids in order, undoing one plane after the other."""
