@@ -2,12 +2,13 @@
 
 A shard file holds the ids of consecutive documents as a wavelet matrix: one plane of bits per binary
 digit of the ids, each plane ordered stably by the digits before it. With the running counts of set
-bits stored beside the planes, one file that is as small as the packed ids answers which token stands
+bits stored beside the planes, one compressed file answers which token stands
 at a place, how often a token occurs before it, and where its n-th occurrence is.
 
 Layout, little-endian: magic, then unsigned 64-bit numbers of tokens, planes and documents; documents'
-first token (64-bit each, one more than documents); for each plane its zeros (64-bit), the running
-counts (32-bit, one per block of 512 bits and one more) and the packed bits.
+first token (64-bit each, one more than documents); for each plane its zeros and the size of its compressed bits
+(64-bit each), the running counts (32-bit, one per block of 512 bits and one more) and the packed bits as a Zstandard frame.
+Frequent tokens give long runs of bits in the later planes, which compress well.
 """
 
 from __future__ import annotations
@@ -27,8 +28,9 @@ from fundusflow.llm.common import column_bytes, in_slices, stored
 from fundusflow.session import work_dir
 from fundusflow.sources.storage import open_filesystem, qualified
 
-MAGIC = b"WAVELET1"
+MAGIC = b"WAVELET2"
 BLOCK = 512
+CODEC = pa.Codec("zstd")
 
 
 class WaveletMatrix:
@@ -52,7 +54,10 @@ class WaveletMatrix:
 
     def to_bytes(self) -> bytes:
         head = np.array([self.length, len(self.planes), len(self.starts) - 1], "<u8").tobytes()
-        planes = (np.uint64(z).tobytes() + c.tobytes() + p.tobytes() for z, c, p in zip(self.zeros, self.counts, self.planes, strict=True))
+        planes = []
+        for zeros, counts, bits in zip(self.zeros, self.counts, self.planes, strict=True):
+            packed = CODEC.compress(bits.tobytes(), asbytes=True)
+            planes += [np.array([zeros, len(packed)], "<u8").tobytes(), counts.tobytes(), packed]
         return b"".join([MAGIC, head, self.starts.tobytes(), *planes])
 
     @classmethod
@@ -64,10 +69,12 @@ class WaveletMatrix:
         blocks = -(-length // BLOCK)
         planes, counts, zeros = [], [], []
         for _ in range(digits):
-            zeros.append(int(np.frombuffer(data, "<u8", 1, at)[0]))
-            counts.append(np.frombuffer(data, "<u4", blocks + 1, at + 8))
-            planes.append(np.frombuffer(data, np.uint8, blocks * BLOCK // 8, at + 12 + 4 * blocks))
-            at += 12 + 4 * blocks + blocks * BLOCK // 8
+            zero, size = np.frombuffer(data, "<u8", 2, at).tolist()
+            zeros.append(zero)
+            counts.append(np.frombuffer(data, "<u4", blocks + 1, at + 16))
+            at += 20 + 4 * blocks
+            planes.append(np.frombuffer(CODEC.decompress(data[at : at + size], blocks * BLOCK // 8), np.uint8))
+            at += size
         return cls(planes, counts, zeros, length, starts)
 
     def _ones(self, plane: int, end: int) -> int:
