@@ -49,7 +49,7 @@ class WaveletMatrix:
             planes.append(packed)
             counts.append(np.concatenate([[0], np.cumsum(in_block)]).astype("<u4"))
             zeros.append(len(bits) - int(counts[-1][-1]))
-            ids = np.concatenate([ids[~bits], ids[bits]])
+            ids = np.concatenate([np.compress(~bits, ids), np.compress(bits, ids)])
         return cls(planes, counts, zeros, len(ids), np.asarray(starts, "<u8"))
 
     def to_bytes(self) -> bytes:
@@ -138,7 +138,8 @@ class WaveletMatrix:
         for digit, plane in enumerate(reversed(range(len(self.planes)))):
             bits = np.unpackbits(self.planes[plane], count=self.length, bitorder="little").astype(bool)
             before = np.empty_like(ids)
-            before[~bits], before[bits] = ids[: self.zeros[plane]], ids[self.zeros[plane] :] | np.uint32(1 << digit)
+            unset, set_ = np.flatnonzero(~bits), np.flatnonzero(bits)  # faster than masks
+            before[unset], before[set_] = ids[: self.zeros[plane]], ids[self.zeros[plane] :] | np.uint32(1 << digit)
             ids = before
         return ids
 
