@@ -7,7 +7,8 @@ import zlib
 import numpy as np
 import pytest
 
-from fundusflow.operators.png import PASSES, decode_png, png_shape
+from fundusflow.operators import pixels as px
+from fundusflow.operators.png import PASSES, decode_png, encode_png, png_shape
 
 
 def chunk(kind, body):
@@ -73,3 +74,11 @@ def test_a_full_size_photo_decodes_in_seconds():
     start = time.perf_counter()
     assert decode_png(blob)[:3] == (2000, 3000, 3)
     assert time.perf_counter() - start < 10
+
+
+def test_resized_photos_are_stored_without_repeating_rows():
+    rng = np.random.default_rng(4)
+    image = px.resize(rng.integers(0, 256, (50, 60, 3), dtype=np.uint8), 320, 320, antialias=False)
+    stored = encode_png(*image.shape, image.tobytes())
+    assert decode_png(stored) == (*image.shape, image.tobytes())
+    assert len(stored) < 0.65 * image.size
