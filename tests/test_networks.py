@@ -91,3 +91,12 @@ def test_models_may_be_the_callers(spark):
     assert max(calls for _, calls in found.values()) == 20  # neighbours differ in shape; one model saw them all
     with pytest.raises(Exception, match="returned 9 rows"):
         image_pass.scores(df, [px.to_rgb], lambda: lambda x: np.zeros((9, 5)), ["id"]).collect()
+
+
+@pytest.mark.parametrize("height", [5, 12, 13, 21])
+def test_convolution_in_bands_equals_a_plain_loop(height):
+    rng = np.random.default_rng(height)
+    images, weight = rng.normal(size=(2, 3, height, 9)), rng.normal(size=(4, 3, 5, 5))
+    found = networks.convolve_in_bands(images.transpose(0, 2, 3, 1), weight, np.arange(4.0))
+    for image, one in zip(images, found):
+        assert one.transpose(2, 0, 1) == pytest.approx(plain_convolution(image, weight, np.arange(4.0), 1, 0))
