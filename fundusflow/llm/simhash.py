@@ -125,6 +125,8 @@ def links(distinct: DataFrame, max_bits: int = 2) -> DataFrame:
     cells = distinct.select("fp", F.explode(_cells(F.col("fp"), max_bits)).alias("cell")).select("fp", "cell.*")
     shared = stored(cells.groupBy("choice", "counts").count().where("count > 1"), "cells")
     large = shared.where(F.col("count") > LARGEST_CELL)
+    # Spark takes exploded rows for as few as there were before. The hints to sort and merge keep it from sending them to every task.
+    small = shared.where(F.col("count") <= LARGEST_CELL).drop("count").hint("merge")
 
     def compared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def out(choice: np.ndarray, counts: np.ndarray, fp: np.ndarray) -> pa.RecordBatch:
@@ -147,7 +149,7 @@ def links(distinct: DataFrame, max_bits: int = 2) -> DataFrame:
             yield out(*rest)
 
     in_tasks = (
-        cells.join(shared.where(F.col("count") <= LARGEST_CELL).drop("count"), ["choice", "counts"])
+        cells.join(small, ["choice", "counts"])
         .repartition("choice", "counts")
         .sortWithinPartitions("choice", "counts")
         .select("choice", "counts", "fp")
@@ -164,9 +166,9 @@ def links(distinct: DataFrame, max_bits: int = 2) -> DataFrame:
     if max_bits == 0 or large.isEmpty():  # distinct fingerprints differ
         return in_tasks.distinct()
     if max_bits == 1:
-        members = around.where("flip = 0").select(F.col("fp").alias("b"))
+        members = around.where("flip = 0").select(F.col("fp").alias("b")).hint("merge")
         return in_tasks.union(around.join(members, F.col("at") == F.col("b")).where("fp < b").select(F.col("fp").alias("a"), "b")).distinct()
-    nearest = around.groupBy("at").agg(F.min("fp").alias("b"))
+    nearest = around.groupBy("at").agg(F.min("fp").alias("b")).hint("merge")
     across = around.join(nearest, "at").where("fp != b").select(F.col("fp").alias("a"), "b")
     return in_tasks.union(across).distinct()
 

@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from fundusflow.llm import simhash
 
@@ -61,6 +62,13 @@ def test_large_cells_are_linked_across_tasks(spark, monkeypatch, bits):
     assert [values.index(found.get(v, v)) for v in values] == brute_groups(values, bits)
 
 
+@pytest.mark.parametrize("bits", [1, 2])
+def test_exploded_cells_are_not_sent_to_every_task(spark, bits):
+    values = spark.range(200).select(F.xxhash64("id").alias("fp"))
+    plan = simhash.links(values, bits)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_odd_rows(spark):
     rows = [(5, None, 1), (3, "", 1), (9, " ", 1), (None, "a b c", 2), (7, "A b\nc", 2), (7, "A b\nc", 2), (1, "x y z w", 3)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, fp int")
