@@ -32,7 +32,8 @@ import tiktoken
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from fundusflow.llm.common import column_bytes, in_slices
+from fundusflow.llm.common import column_bytes
+from fundusflow.operators.arrow_rows import in_slices
 
 WORD_END = "</w>"
 WHITE_SPACE = b" \t\n\r\x0b\x0c"

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -26,10 +24,3 @@ def column_bytes(batch: pa.RecordBatch, name: str) -> list[bytes]:
     column = batch.column(batch.schema.get_field_index(name))
     kind = pa.large_binary() if pa.types.is_large_string(column.type) else pa.binary()
     return [value or b"" for value in column.cast(kind).to_pylist()]
-
-
-def in_slices(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
-    """Cut record batches into smaller ones, so that what is built from each stays small."""
-    for batch in batches:
-        for start in range(0, batch.num_rows, rows):
-            yield batch.slice(start, rows)

@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fundusflow.llm.bpe import encoder, read_tokenizer
-from fundusflow.llm.common import column_bytes, in_slices, stored
+from fundusflow.llm.common import column_bytes, stored
+from fundusflow.operators.arrow_rows import in_slices
 
 PIECE_COLUMNS = "doc_id {kind}, piece int, start long, length long, ids_crc32 long"
 

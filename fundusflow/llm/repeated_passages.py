@@ -25,7 +25,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundusflow.llm.common import column_bytes, in_slices, stored
+from fundusflow.llm.common import column_bytes, stored
+from fundusflow.operators.arrow_rows import in_slices
 from fundusflow.session import work_dir
 from fundusflow.sources.storage import open_filesystem, qualified
 

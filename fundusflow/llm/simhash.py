@@ -26,7 +26,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundusflow.llm.common import column_bytes, in_slices, stored
+from fundusflow.llm.common import column_bytes, stored
+from fundusflow.operators.arrow_rows import in_slices
 
 SEED = 42
 SEGMENTS = 16

@@ -27,7 +27,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundusflow.llm.common import in_slices, stored
+from fundusflow.llm.common import stored
+from fundusflow.operators.arrow_rows import in_slices
 
 WORD = re.compile(r"\w+")
 #: Terms with fewer letters than this must be spelled right: most short words are one letter apart.

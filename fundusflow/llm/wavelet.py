@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from fundusflow.llm.bpe import encoder, read_tokenizer
-from fundusflow.llm.common import column_bytes, in_slices, stored
+from fundusflow.llm.common import column_bytes, stored
+from fundusflow.operators.arrow_rows import in_slices
 from fundusflow.session import work_dir
 from fundusflow.sources.storage import open_filesystem, qualified
 
