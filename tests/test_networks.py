@@ -100,3 +100,14 @@ def test_convolution_in_bands_equals_a_plain_loop(height):
     found = networks.convolve_in_bands(images.transpose(0, 2, 3, 1), weight, np.arange(4.0))
     for image, one in zip(images, found):
         assert one.transpose(2, 0, 1) == pytest.approx(plain_convolution(image, weight, np.arange(4.0), 1, 0))
+
+
+@pytest.mark.parametrize("outputs", [8, 24, 48])
+def test_products_for_neighbouring_places_equal_a_plain_loop(outputs, monkeypatch):
+    rng = np.random.default_rng(outputs)
+    image, weight, bias = rng.normal(size=(3, 7, 16)), rng.normal(size=(outputs, 3, 5, 5)), rng.normal(size=outputs)
+    widths, matmul = [], np.matmul
+    monkeypatch.setattr(np, "matmul", lambda a, b, out: widths.append(b.shape[1]) or matmul(a, b, out=out))
+    found = networks.convolve_in_bands(image.transpose(1, 2, 0)[None], weight, bias)[0]
+    assert found.transpose(2, 0, 1) == pytest.approx(plain_convolution(image, weight, bias, 1, 0))
+    assert min(widths) >= 48  # narrow products take about as long as wide ones
