@@ -78,6 +78,28 @@ def test_turns_update_on_every_batch_and_are_averaged(spark, monkeypatch):
             assert learners[0][1].theta == pytest.approx(np.average(ends, axis=0, weights=[12] * 16 + [11]))
 
 
+@pytest.mark.parametrize("turns", [1, 5])
+def test_drawn_rows_stay_in_the_partition_of_their_turn(spark, turns):
+    rows = spark.createDataFrame([(str(i), float(i), 3 if i == 7 else 1) for i in range(50)], "id string, x double, n int")
+    kept = ln.keep_by_turn(rows, "id", F.least("n", F.lit(turns)), turns)
+    drawn = [(draw, "7" if draw % 2 else str(draw * 13 % 50)) for draw in range(203)]
+    draws = spark.createDataFrame(drawn, "draw long, id string").withColumn("copies", F.when(F.col("id") == "7", min(3, turns)).otherwise(1))
+    dealt, found_turns = ln.drawn_by_turn(kept, draws, "id", turns, 4)
+    found = dealt.withColumn("task", F.spark_partition_id()).collect()
+    assert sorted((r.place, r.id, r.x) for r in found) == sorted((draw, key, float(key)) for draw, key in drawn)
+    by_turn = {}
+    for row in found:
+        by_turn.setdefault(row.turn, []).append(row)
+    assert set(by_turn) == set(range(found_turns))
+    for turn, own in by_turn.items():
+        assert len({r.task for r in own}) == 1 and [r.place for r in own] == sorted(r.place for r in own)
+        assert len(own) % 4 == 0 or turn == found_turns - 1
+    assert turns == 1 or len({r.turn for r in found if r.id == "7"}) > 1
+    # Only the few rows that fill no batch leave the partition in which they are kept.
+    assert turns == 1 or all(r.task == r.turn for r in found)
+    kept.unpersist()
+
+
 def test_slopes_match_finite_differences():
     rng = np.random.default_rng(5)
     dense = {"x": rng.normal(size=(6, 4)), "y": rng.integers(0, 3, 6)}
