@@ -179,15 +179,16 @@ def components(edges: DataFrame) -> DataFrame:
 
     In each round a node takes the smallest label among its neighbours, and then the label that this
     label has itself, so that the rounds grow with the logarithm of the longest path rather than its length.
+    Links and labels grow with the rows they come from, so both sides of a join are sorted and never sent to every task.
     """
     both = stored(edges.union(edges.select("b", "a")), "edges")
     state = stored(both.groupBy(F.col("a").alias("node")).agg(F.least("node", F.min("b")).alias("label")), "labels")
     while True:
-        near = both.join(state, both["b"] == state["node"]).groupBy("a").agg(F.min("label").alias("near"))
-        spread = state.join(near, state["node"] == near["a"]).select(
+        near = both.join(state.hint("merge"), both["b"] == state["node"]).groupBy("a").agg(F.min("label").alias("near"))
+        spread = state.join(near.hint("merge"), state["node"] == near["a"]).select(
             "node", F.col("label").alias("before"), F.least("label", "near").alias("label")
         )
-        jump = state.select(F.col("node").alias("label"), F.col("label").alias("onward"))
+        jump = state.select(F.col("node").alias("label"), F.col("label").alias("onward")).hint("merge")
         state = stored(spread.join(jump, "label").select("node", "before", F.col("onward").alias("label")), "labels")
         if state.where("label < before").isEmpty():
             return state.select("node", "label")
@@ -207,8 +208,9 @@ def near_duplicates(
     distinct = stored(marked.groupBy("fp").agg(F.min("doc_id").alias("first")), "distinct")
     edges = stored(links(distinct, max_bits), "links")
     grouped = components(edges)
-    named = distinct.join(grouped, distinct["fp"] == grouped["node"], "left").select(
+    named = distinct.join(grouped.hint("merge"), distinct["fp"] == grouped["node"], "left").select(
         "fp", "first", F.coalesce("label", "fp").alias("label")
     )
-    smallest = named.groupBy("label").agg(F.min("first").alias("component_id"))
-    return marked.join(named.join(smallest, "label").select("fp", "component_id"), "fp").select("doc_id", "fp", "component_id")
+    smallest = named.groupBy("label").agg(F.min("first").alias("component_id")).hint("merge")
+    groups = named.join(smallest, "label").select("fp", "component_id").hint("merge")
+    return marked.join(groups, "fp").select("doc_id", "fp", "component_id")

@@ -69,6 +69,20 @@ def test_exploded_cells_are_not_sent_to_every_task(spark, bits):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_links_and_labels_are_not_sent_to_every_task(spark, monkeypatch):
+    joins, stored = [], simhash.stored
+
+    def noted(df, name):
+        joins.append(df._jdf.queryExecution().executedPlan().toString())
+        return stored(df, name)
+
+    monkeypatch.setattr(simhash, "stored", noted)
+    docs = spark.createDataFrame([(1, "a b c"), (2, "a b c"), (3, "x y z")], "doc_id long, text string")
+    noted(simhash.near_duplicates(docs), "grouped")
+    assert any("SortMergeJoin" in plan for plan in joins)
+    assert not any("Broadcast" in plan for plan in joins)
+
+
 def test_odd_rows(spark):
     rows = [(5, None, 1), (3, "", 1), (9, " ", 1), (None, "a b c", 2), (7, "A b\nc", 2), (7, "A b\nc", 2), (1, "x y z w", 3)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, fp int")
