@@ -100,6 +100,16 @@ def test_drawn_rows_stay_in_the_partition_of_their_turn(spark, turns):
     kept.unpersist()
 
 
+def test_rows_of_a_single_turn_are_not_shuffled_again(spark):
+    rows = spark.createDataFrame([(str(i), float(i)) for i in range(9)], "id string, x double")
+    draws = spark.createDataFrame([(i, str(i * 2 % 9), 1) for i in range(9)], "draw long, id string, copies int")
+    kept = ln.keep_by_turn(rows, "id", F.lit(1), 1)
+    dealt, _ = ln.drawn_by_turn(kept, draws, "id", 1, 4)
+    after_reading = dealt._jdf.queryExecution().executedPlan().toString().split("InMemoryTableScan")[0]
+    assert "Exchange" not in after_reading
+    kept.unpersist()
+
+
 def test_slopes_match_finite_differences():
     rng = np.random.default_rng(5)
     dense = {"x": rng.normal(size=(6, 4)), "y": rng.integers(0, 3, 6)}
