@@ -24,7 +24,6 @@ import re
 import struct
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -80,9 +79,9 @@ class WordEncoder:
             self.ids[rank], self.last[rank] = vocabulary[token], token.endswith(WORD_END)
         self.coding = tiktoken.Encoding("words", pat_str=r"[^\x00]+\x00", mergeable_ranks=ranks, special_tokens={})
 
-    def encode(self, words: list[str]) -> list[bytes]:
-        """Each word's ids, as little-endian unsigned 32-bit integers."""
-        ranks = np.array(self.coding.encode_ordinary("\0".join(words).lower() + "\0"))
+    def encode(self, words: list[bytes]) -> list[bytes]:
+        """Each word's ids, as little-endian unsigned 32-bit integers. Words are UTF-8."""
+        ranks = np.array(self.coding.encode_ordinary(b"\0".join([*words, b""]).decode().lower()))
         ends = (4 * np.flatnonzero(self.last[ranks]) + 4).tolist()
         ids = self.ids[ranks].tobytes()
         return [ids[start:end] for start, end in zip([0, *ends], ends, strict=False)]
@@ -98,7 +97,10 @@ class FragmentEncoder:
         self.tokenizer.no_padding()
         if self._library([" a "]) != self._library(["a"]) or self._library([" \n"]) != [[]]:
             raise ValueError("forced boundaries are cut for tokenizers that drop white space")
-        self.cut = self._certain_cuts()
+        self.visible = np.ones(256, bool)
+        self.visible[list(WHITE_SPACE)] = False
+        #: Whether a fragment begins with the second byte of a pair.
+        self.begin = (self._certain_cuts() | ~self.visible[:, None]) & self.visible
         self.known: dict[bytes, bytes] = {}
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
         self.words = WordEncoder(json.loads(tokenizer_json)["model"]["merges"], vocabulary)
@@ -126,31 +128,43 @@ class FragmentEncoder:
             cut[a, b] = ids == alone[a] + alone[b]
         return cut
 
-    def fragments(self, text: bytes) -> list[bytes]:
-        """Cut a UTF-8 text at white space and between every certain pair."""
-        codes = np.frombuffer(text, np.uint8)
-        pairs = codes[:-1].astype(np.uint16) * 256 + codes[1:]
-        cuts = np.flatnonzero(self.cut.ravel().take(pairs)) + 1
-        # White space is dropped by the tokenizer, so a space can mark each cut.
-        return (np.insert(codes, cuts, 32).tobytes() if len(cuts) else text).split()
+    def fragments(self, texts: list[bytes]) -> tuple[pa.LargeBinaryArray, np.ndarray]:
+        """UTF-8 texts cut at white space and between every certain pair, and how many fragments end with each text."""
+        codes = np.frombuffer(b"\n".join([b"", *texts, b""]), np.uint8)
+        begins = np.zeros(len(codes), bool)
+        self.begin.ravel().take(codes[:-1].astype(np.uint16) * 256 + codes[1:], out=begins[1:], mode="clip")
+        ends = np.searchsorted(np.flatnonzero(begins), np.cumsum([len(text) + 1 for text in texts]))
+        used = np.flatnonzero(self.visible.take(codes))
+        codes, begins = codes.take(used), begins.take(used)
+        offsets = np.append(np.flatnonzero(begins), len(codes))
+        return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(codes)]), ends
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         """The ids of each text (UTF-8), as little-endian unsigned 32-bit integers."""
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        cut = [self.fragments(text) for text in texts]
-        ids = iter(self._encoded([f for fragments in cut for f in fragments]))
-        return [np.frombuffer(b"".join(islice(ids, len(fragments))), "<u4") for fragments in cut]
+        fragments, ends = self.fragments(texts)
+        if not len(fragments):
+            return [np.zeros(0, "<u4") for _ in texts]
+        # Each distinct fragment is looked up once; its ids are then laid out wherever it stands.
+        distinct = fragments.dictionary_encode()
+        found = pa.array(self._encoded(distinct.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.large_binary()).take(distinct.indices)
+        _, offsets, ids = found.buffers()
+        places = np.frombuffer(offsets, np.int64)[np.concatenate([[0], ends])] // 4
+        return np.split(np.frombuffer(ids, "<u4", places[-1]), places[1:-1])
 
     def _encoded(self, fragments: list[bytes]) -> list[bytes]:
+        """The ids of distinct fragments."""
         found = list(map(self.known.get, fragments))
         if missing := [at for at, ids in enumerate(found) if ids is None]:
-            new = {fragments[at]: fragments[at].decode() for at in missing}
-            words = {f: text for f, text in new.items() if self.words.PLAIN.fullmatch(text)}
+            words, others = [], []
+            for at in missing:
+                fragment = fragments[at]
+                plain = fragment.isalpha() or self.words.PLAIN.fullmatch(fragment.decode())
+                (words if plain else others).append(fragment)
             if words:
-                self.known.update(zip(words, self.words.encode(list(words.values())), strict=True))
-            others = {f: text for f, text in new.items() if f not in words}
-            for fragment, ids in zip(others, self._library(list(others.values())), strict=True):
+                self.known.update(zip(words, self.words.encode(words), strict=True))
+            for fragment, ids in zip(others, self._library([f.decode() for f in others]), strict=True):
                 self.known[fragment] = struct.pack(f"<{len(ids)}I", *ids)
             for at in missing:
                 found[at] = self.known[fragments[at]]

@@ -43,14 +43,15 @@ class WaveletMatrix:
     @classmethod
     def build(cls, ids: np.ndarray, starts: np.ndarray, digits: int) -> WaveletMatrix:
         planes, counts, zeros = [], [], []
+        ids = np.asarray(ids).astype("<u2" if digits <= 16 else "<u4")
         for digit in reversed(range(digits)):
-            bits = (ids >> digit & 1).astype(bool)
+            bits = ids & ids.dtype.type(1 << digit) != 0
             packed = np.packbits(np.pad(bits, (0, -len(bits) % BLOCK)), bitorder="little")
             in_block = np.bitwise_count(packed.view("<u8")).reshape(-1, BLOCK // 64).sum(axis=1, dtype=np.int64)
             planes.append(packed)
             counts.append(np.concatenate([[0], np.cumsum(in_block)]).astype("<u4"))
             zeros.append(len(bits) - int(counts[-1][-1]))
-            ids = np.concatenate([np.compress(~bits, ids), np.compress(bits, ids)])
+            ids = ids.take(np.concatenate([np.flatnonzero(~bits), np.flatnonzero(bits)]))  # faster than masks
         return cls(planes, counts, zeros, len(ids), np.asarray(starts, "<u8"))
 
     def to_bytes(self) -> bytes:

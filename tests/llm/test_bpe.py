@@ -67,3 +67,11 @@ def test_fragments_are_remembered_within_a_bound(encoder, library, monkeypatch):
     monkeypatch.setattr(bpe, "REMEMBERED", 10)
     check(encoder, library, [f"word{i} other" for i in range(50)])
     check(encoder, library, ["again", "word1 other"])
+
+
+def test_a_repeated_fragment_is_looked_up_once(encoder, library, monkeypatch):
+    looked_up = []
+    encoded = encoder._encoded
+    monkeypatch.setattr(encoder, "_encoded", lambda fragments: looked_up.extend(fragments) or encoded(fragments))
+    check(encoder, library, ["one word, one word\n" * 50, "", " \t", "word"])
+    assert sorted(looked_up) == [b",", b"one", b"word"]
