@@ -137,7 +137,8 @@ class FragmentEncoder:
         used = np.flatnonzero(self.visible.take(codes))
         codes, begins = codes.take(used), begins.take(used)
         offsets = np.append(np.flatnonzero(begins), len(codes))
-        return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(codes)]), ends
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(codes)]
+        return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers), ends
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         """The ids of each text (UTF-8), as little-endian unsigned 32-bit integers."""
@@ -148,8 +149,8 @@ class FragmentEncoder:
             return [np.zeros(0, "<u4") for _ in texts]
         # Each distinct fragment is looked up once; its ids are then laid out wherever it stands.
         distinct = fragments.dictionary_encode()
-        found = pa.array(self._encoded(distinct.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.large_binary()).take(distinct.indices)
-        _, offsets, ids = found.buffers()
+        found = self._encoded(distinct.dictionary.to_numpy(zero_copy_only=False).tolist())
+        _, offsets, ids = pa.array(found, pa.large_binary()).take(distinct.indices).buffers()
         places = np.frombuffer(offsets, np.int64)[np.concatenate([[0], ends])] // 4
         return np.split(np.frombuffer(ids, "<u4", places[-1]), places[1:-1])
 
